@@ -19,6 +19,7 @@ from lotclock.features.vocabulary import count_values, index_categories
 from lotclock.fields import CATEGORIES, DAILY_MEASURES, MEASURES
 from lotclock.functions.holdout import side
 from lotclock.operators.bounded import broadcast_if_small, collect_bounded
+from lotclock.storage.scratch import checkpoint
 from lotclock.warehouse import Warehouse
 
 # MLlib holds a description of every slot in one process, which bounds what it can learn from.
@@ -29,8 +30,9 @@ def assemble_features(
     listings: DataFrame, vocabularies: DataFrame, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Add ``vector_size``, the non-zero ``slots``, their ``slot_values`` and ``n_unseen``."""
-    vocabularies = broadcast_if_small(vocabularies)
-    counts = vocabularies.groupBy("category_name").count()
+    stored = checkpoint(vocabularies)
+    vocabularies = broadcast_if_small(stored)
+    counts = stored.groupBy("category_name").count()
     sizes = dict(collect_bounded(counts, len(CATEGORIES), "categories"))
     widths = [max(sizes.get(name, 0) - 1, 0) for name in CATEGORIES]
     *starts, first_measure = accumulate(widths, initial=0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotclock.operators.bounded import broadcast_if_small
 from lotclock.operators.ranking import median, rank_values
+from lotclock.storage.scratch import checkpoint
 from lotclock.warehouse import Warehouse
 
 NATIONAL = ["make_model_id", "model_year"]
@@ -24,7 +25,7 @@ def median_prices(sales: DataFrame) -> DataFrame:
 
 def with_price_ratio(listings: DataFrame, train: DataFrame, min_comparables: int = 5) -> DataFrame:
     """Compare each price with its market's sales in ``train`` or, if too few, the nation's."""
-    medians = broadcast_if_small(median_prices(train))
+    medians = broadcast_if_small(checkpoint(median_prices(train)))
     local = medians.where(F.isnotnull("dma_code") & (F.col("n") >= min_comparables))
     national = medians.where(F.isnull("dma_code"))
 
@@ -35,12 +36,13 @@ def with_price_ratio(listings: DataFrame, train: DataFrame, min_comparables: int
         national.select(*NATIONAL, figures("_national")), NATIONAL, "left"
     )
     comparable = F.coalesce("_market", "_national")
+    ratio = F.when(F.col("price") > 0, F.try_divide("price", comparable["median"]))
     return joined.select(
         *listings.columns,
         F.when(F.isnull("_market"), "national").otherwise("market").alias("scope_name"),
         F.zeroifnull(comparable["n"]).alias("n_comparables"),
         comparable["median"].alias("comparable_price"),
-        F.when(F.col("price") > 0, F.try_divide("price", comparable["median"])).alias("price_ratio"),
+        ratio.alias("price_ratio"),
     )
 
 

@@ -61,13 +61,15 @@ class CurrentListings:
         for name in OFFER:
             ranking += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
         winner = F.min(F.struct(*ranking))
+        # A merge sees two lists of dates per vehicle at most: the stored one and the extract's.
+        seen_on = F.array_union(F.min("seen_on"), F.max("seen_on"))
         return (
             rows.where(F.isnotnull("vehicle_id"))
             .groupBy("vehicle_id")
             .agg(
                 F.max("last_seen").alias("last_seen"),
                 *(winner[name].alias(name) for name in OFFER),
-                F.array_distinct(F.flatten(F.collect_set("seen_on"))).alias("seen_on"),
+                seen_on.alias("seen_on"),
             )
         )
 

@@ -10,7 +10,7 @@ from lotclock.fields import FEATURES, MEASURES
 from lotclock.functions.dates import clamp_days
 from lotclock.functions.holdout import on_train_side
 from lotclock.operators.bounded import broadcast_if_small
-from lotclock.storage.scratch import cached
+from lotclock.storage.scratch import cached, checkpoint
 from lotclock.warehouse import Warehouse
 
 # Groups of comparable sales, the most specific first.
@@ -35,20 +35,18 @@ def predict_segment_means(train: DataFrame, listings: DataFrame, min_support: in
         F.count("*").alias("n_support"),
         F.avg("days").alias("prediction"),
     )
-    means = broadcast_if_small(
-        train.groupingSets([*SEGMENTS.values(), []], *keys).agg(estimate.alias("estimate"))
-    )
-
-    def at_level(name: str) -> DataFrame:
-        return means.where(F.col("estimate.level_name") == name)
+    levels = train.groupingSets([*SEGMENTS.values(), []], *keys)
+    means = checkpoint(levels.agg(estimate.alias("estimate")))
+    supported = broadcast_if_small(means.where(F.col("estimate.n_support") >= min_support))
 
     matched = listings
     for name, segment in SEGMENTS.items():
-        supported = at_level(name).where(F.col("estimate.n_support") >= min_support)
-        estimates = supported.select(*segment, F.col("estimate").alias(f"_{name}"))
+        at_level = supported.where(F.col("estimate.level_name") == name)
+        estimates = at_level.select(*segment, F.col("estimate").alias(f"_{name}"))
         matched = matched.join(estimates, segment, "left")
 
-    overall = at_level("all").select("estimate.*").first() or ("all", 0, None)
+    of_all = means.select("estimate.*").where("level_name = 'all'")
+    overall = of_all.first() or ("all", 0, None)
     last_resort = F.struct(*map(F.lit, overall)).cast(means.schema["estimate"].dataType)
     chosen = F.coalesce(*(f"_{name}" for name in SEGMENTS), last_resort)
     return matched.withColumn("_chosen", chosen).select(*listings.columns, "_chosen.*")

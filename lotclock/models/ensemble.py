@@ -9,6 +9,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,9 @@ class Node(NamedTuple):
 # Nodes by number. A listing that passes the test of node n moves to 2n, any other to 2n + 1.
 Tree = Mapping[int, Node]
 
+# Gives the SQL for what a walk yields when it ends at a node, from the node and its number.
+Outcome = Callable[[int, Node], str]
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -100,7 +104,7 @@ class TreeEnsemble:
         """
         rows, total = self._with_inputs(listings), "0D"
         for step, trees in enumerate(self._steps()):
-            terms = [_walk(tree, lambda _, node: _double(node.weighted_value)) for tree in trees]
+            terms = [_walk(tree, _weighted_value) for tree in trees]
             rows = compute_once(rows, {f"_total_{step}": F.expr(" + ".join([total, *terms]))})
             total = f"_total_{step}"
         return rows.select(*listings.columns, F.col(total).alias(output))
@@ -113,14 +117,21 @@ class TreeEnsemble:
         """Add an array with the number of the node at which each tree's walk ends."""
         return self._per_tree(listings, output, lambda number, _: str(number))
 
+    def with_stages(self, listings: DataFrame, output: str = "stages") -> DataFrame:
+        """Add an array with the prediction of the first tree, of the first two, and so on."""
+        return self._per_tree(listings, output, _weighted_value, cumulative=True)
+
     def _per_tree(
-        self, listings: DataFrame, output: str, outcome: Callable[[int, Node], str]
+        self, listings: DataFrame, output: str, outcome: Outcome, cumulative: bool = False
     ) -> DataFrame:
         rows, names = self._with_inputs(listings), []
         for trees in self._steps():
             numbered = enumerate(trees, start=len(names))
             walks = {f"_tree_{no}": F.expr(_walk(tree, outcome)) for no, tree in numbered}
             rows = compute_once(rows, walks)
+            if cumulative:
+                terms = [*names[-1:], *walks]
+                rows = rows.withColumns(dict(zip(terms, accumulate(map(F.col, terms)))))
             names.extend(walks)
         return rows.select(*listings.columns, F.array(*names).alias(output))
 
@@ -156,7 +167,7 @@ def ensembles_from_table(nodes: DataFrame) -> dict[str, TreeEnsemble]:
     }
 
 
-def _walk(tree: Tree, outcome: Callable[[int, Node], str], number: int = ROOT) -> str:
+def _walk(tree: Tree, outcome: Outcome, number: int = ROOT) -> str:
     """SQL for the ``outcome`` at the node where there is no test or no next node."""
     node = tree[number]
     if node.feature is None:
@@ -168,6 +179,10 @@ def _walk(tree: Tree, outcome: Callable[[int, Node], str], number: int = ROOT) -
     return f"if({_test(node)}, {passed}, {failed})"
 
 
+def _weighted_value(_: int, node: Node) -> str:
+    return _double(node.weighted_value)
+
+
 def _test(node: Node) -> str:
     if node.feature in CATEGORIES and node.category is not None:
         # In hexadecimal, any text is a safe literal under any parser setting.

@@ -117,7 +117,7 @@ def training_set(sales: DataFrame, features: Sequence[str] = FEATURES) -> Iterat
         )
         # MLlib draws its samples by position. In a fixed order, a partition that is recomputed
         # after an executor's loss gets the draws it had before.
-        spread = rows.repartition(n_partitions).sortWithinPartitions(*rows.columns)
+        spread = rows.repartition(n_partitions).sortWithinPartitions(F.xxhash64(*rows.columns))
         with cached(encoder.transform(spread).select("features", "days")) as vectors:
             yield TrainingSet(vectors, encoder, tuple(features), n_records, mean_days)
 

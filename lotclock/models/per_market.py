@@ -5,22 +5,19 @@ its own would fail on the largest. So all trees grow together, a level at a time
 finds the best split of every open node, and one join moves every sale down its own tree.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotclock.errors import ModelError
-from lotclock.features.bins import N_BINS, bin_cuts, bin_number
 from lotclock.features.splits import candidate_splits
 from lotclock.fields import FEATURES, MEASURES
 from lotclock.functions.holdout import on_train_side
 from lotclock.models.ensemble import ROOT, TreeEnsemble, ensembles_from_table
-from lotclock.operators.bounded import broadcast_if_small, collect_bounded
+from lotclock.operators.bounded import broadcast_if_small
 from lotclock.operators.reshape import compute_once, keep_greatest, rows_of, union_all
 from lotclock.sources import schemas
 from lotclock.storage.folders import replace_folder
-from lotclock.storage.scratch import cached, scratch_folder
+from lotclock.storage.scratch import cached, checkpoint, scratch_folder
 from lotclock.warehouse import Warehouse
 
 SHARED = "shared"
@@ -34,21 +31,22 @@ def fit_market_trees(
     sales: DataFrame, min_sales: int = 200, max_depth: int = 3, min_leaf: int = 20
 ) -> DataFrame:
     """The nodes of the shared tree and of each market's own, laid out like any saved model."""
-    with cached(sales.select(*FEATURES, "days")) as rows:
-        names = F.explode(F.array(_own_model(), F.lit(SHARED)))
-        assigned = _rounded_up_to_cuts(rows).withColumn("model_name", names)
-        roots = broadcast_if_small(
+    rounded = sales.withColumns({name: _rounded_up(F.col(name)) for name in MEASURES})
+    with cached(rounded.select(*FEATURES, "days")) as rows:
+        assigned = rows.withColumn("model_name", F.explode(F.array(_own_model(), F.lit(SHARED))))
+        roots = checkpoint(
             assigned.groupBy("model_name")
             .agg(F.count("*").alias("n"), F.avg("days").alias("node_value"))
             .where((F.col("n") >= min_sales) | (F.col("model_name") == SHARED))
             .select("model_name", F.lit(ROOT).alias("node_no"), "node_value")
         )
 
-        placed, levels = assigned.join(roots.select(*NODE), "model_name"), []
+        placed, levels = assigned.join(broadcast_if_small(roots.select(*NODE)), "model_name"), []
         for depth in range(max_depth):
-            moving = placed.where(F.col("node_no") >= 2**depth)
-            levels.append(broadcast_if_small(_best_splits(moving, min_leaf)))
-            placed = _descend(moving, levels[-1])
+            if levels:
+                moved = _descend(placed, broadcast_if_small(levels[-1]))
+                placed = moved.where(F.col("node_no") >= 2**depth)
+            levels.append(checkpoint(_best_splits(placed, min_leaf)))
 
     splits = union_all(levels)
     children = rows_of(
@@ -62,8 +60,8 @@ def fit_market_trees(
 
 def score_by_market(listings: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the ``prediction`` of the market's own tree or the shared one, and ``model_scope``."""
-    nodes = broadcast_if_small(nodes)
     last_node = nodes.agg(F.max("node_no")).first()[0] or ROOT
+    nodes = broadcast_if_small(nodes)
 
     owners = nodes.where(F.col("node_no") == ROOT).select(F.col("model_name").alias("_own"))
     placed = listings.join(owners, _own_model() == F.col("_own"), "left").withColumns(
@@ -102,18 +100,13 @@ def _own_model() -> Column:
     return F.concat(F.lit(MARKET_PREFIX), "dma_code")
 
 
-def _rounded_up_to_cuts(sales: DataFrame) -> DataFrame:
-    """Replace each measure by its bin's upper cut, which keeps the sums per node few and small."""
-    cuts = {name: set() for name in MEASURES}
-    for row in collect_bounded(bin_cuts(sales), len(MEASURES) * N_BINS, "cuts"):
-        cuts[row.measure_name].add(row.cut_value)
+def _rounded_up(measure: Column) -> Column:
+    """The next whole number with two significant digits, such as 28,000 for 27,895.
 
-    def upper_cut(name: str) -> Column:
-        ordered = sorted(cuts[name])
-        return F.lit([*ordered, math.inf])[bin_number(F.col(name), ordered)]
-
-    rounded = compute_once(sales, {f"_{name}": upper_cut(name) for name in MEASURES})
-    return rounded.drop(*MEASURES).withColumnsRenamed({f"_{name}": name for name in MEASURES})
+    These are the thresholds that the trees choose from, which keeps the sums per node few.
+    """
+    unit = F.pow(10, F.greatest(F.floor(F.log10(F.abs(measure))) - 1, F.lit(0)))
+    return F.ceil(measure / unit) * unit
 
 
 def _best_splits(placed: DataFrame, min_leaf: int) -> DataFrame:
@@ -125,11 +118,10 @@ def _descend(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each row from its node to the child that the node's test picks, if it has a test."""
     passes = F.coalesce(*(F.when(F.col("feature") == n, _test(n)) for n in TREE_FEATURES))
     child = 2 * F.col("node_no") + F.when(passes, 0).otherwise(1)
-    return (
-        placed.join(nodes.select(*NODE, *TEST), NODE, "left")
-        .withColumn("node_no", F.when(F.isnull("feature"), F.col("node_no")).otherwise(child))
-        .drop(*TEST)
-    )
+    next_node = F.when(F.isnull("feature"), F.col("node_no")).otherwise(child)
+    tested = placed.join(nodes.select(*NODE, *TEST), NODE, "left")
+    moved = compute_once(tested, {"_next": next_node}).drop("node_no", *TEST)
+    return moved.withColumnRenamed("_next", "node_no")
 
 
 def _test(feature: str) -> Column:

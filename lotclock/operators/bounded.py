@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from lotclock.errors import SizeLimitError
 from lotclock.storage.scratch import checkpoint
@@ -38,21 +38,20 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Prepare a derived table for joining: compute it, measure it, and broadcast it if it fits.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a checkpointed or written table, and mark it for broadcast joins if it fits.
 
-    A larger table is joined by shuffle. Computing it first matters then too: Spark splits the hot
-    keys of a join only if neither side comes straight out of an aggregation on the join keys.
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys. It can do that
+    only because the table is stored, and doesn't come straight out of an aggregation on those keys.
     """
-    table = checkpoint(table)
-    width = F.lit(8 * (len(table.columns) + 1))
-    for field in table.schema:
+    width = F.lit(8 * (len(stored.columns) + 1))
+    for field in stored.schema:
         if field.dataType.typeName() in ("string", "binary", "array", "map", "struct"):
-            width += F.coalesce(F.octet_length(F.col(field.name).cast(StringType())), F.lit(0))
-    size = table.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
+            width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    size = stored.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``table``, which has one row per key; null where it has none."""
-    return rows.join(broadcast_if_small(table), list(keys), "left")
+    return rows.join(broadcast_if_small(checkpoint(table)), list(keys), "left")

@@ -6,6 +6,8 @@ a slice, and each slice then takes over what the earlier slices of its group add
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,65 +17,90 @@ from lotclock.storage.scratch import checkpoint
 Order = Sequence[str | Column]
 
 
-def _scan(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Order,
-    columns: Sequence[str],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    # Slice borders come from a sample, so both uses below must read one stored copy.
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    keys = ["_slice", *by]
-
-    group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys)
-        .agg(*(aggregate(name).alias(name) for name in columns))
-        .select(
-            *(F.col(key).alias(f"_key_{key}") for key in keys),
-            *(aggregate(name).over(earlier_slices).alias(f"_before_{name}") for name in columns),
-            *(aggregate(name).over(group).alias(f"_total_{name}") for name in columns),
-            F.count("*").over(group).alias("_n_slices"),
+@dataclass(frozen=True)
+class SlicedGroups:
+    """Ordered groups of rows, cut into slices. ``order`` must tell a group's rows apart."""
+
+    sliced: DataFrame
+    by: Sequence[str]
+    order: Order
+    n_slices: int
+
+    @classmethod
+    def cut(cls, rows: DataFrame, by: Sequence[str], order: Order) -> Self:
+        """Slice ``rows``. The borders come from a sample, so the outcome is stored."""
+        ranges = rows.repartitionByRange(*by, *order)
+        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, by, order, sliced.rdd.getNumPartitions())
+
+    def rows(self) -> DataFrame:
+        """The rows, with all columns added so far."""
+        return self.sliced.drop("_slice")
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Filter rows or add columns between two scans, without slicing again."""
+        return replace(self, sliced=step(self.sliced))
+
+    def running_totals(self, amounts: Sequence[str]) -> Self:
+        """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``."""
+        return self._scan(amounts, F.sum, lambda *parts: sum(map(F.zeroifnull, parts)))
+
+    def running_max(self, column: str) -> Self:
+        """Add ``<column>_before``: the greatest value in the group's earlier rows, if any."""
+        scanned = self._scan([column], F.max, F.greatest)
+        return scanned.transform(lambda rows: rows.drop(f"{column}_total"))
+
+    def _scan(
+        self,
+        columns: Sequence[str],
+        aggregate: Callable[[str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> Self:
+        keys = ["_slice", *self.by]
+        rows = self.sliced
+        if self.n_slices > 1:
+            same_piece = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys]
+            rows = rows.join(F.broadcast(self._carried(columns, aggregate)), same_piece, "left")
+
+        def carried(name: str) -> Column:
+            return F.col(name) if self.n_slices > 1 else F.lit(None)
+
+        piece = Window.partitionBy(*keys).orderBy(*self.order)
+        earlier_rows = piece.rowsBetween(Window.unboundedPreceding, -1)
+        all_rows = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added = []
+        for name in columns:
+            before = combine(carried(f"_before_{name}"), aggregate(name).over(earlier_rows))
+            total = F.coalesce(carried(f"_total_{name}"), aggregate(name).over(all_rows))
+            added += [before.alias(f"{name}_before"), total.alias(f"{name}_total")]
+        return replace(self, sliced=rows.select(*self.sliced.columns, *added))
+
+    def _carried(self, columns: Sequence[str], aggregate: Callable[[str], Column]) -> DataFrame:
+        """What each piece of a group that spans slices takes over from the group's other pieces.
+
+        Only a slice's first and last group can reach into another: two rows per slice at most.
+        """
+        keys = ["_slice", *self.by]
+        group = Window.partitionBy(*self.by)
+        earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            self.sliced.groupBy(*keys)
+            .agg(*(aggregate(name).alias(name) for name in columns))
+            .select(
+                *(F.col(key).alias(f"_key_{key}") for key in keys),
+                *(aggregate(name).over(earlier).alias(f"_before_{name}") for name in columns),
+                *(aggregate(name).over(group).alias(f"_total_{name}") for name in columns),
+                F.count("*").over(group).alias("_n_pieces"),
+            )
+            .where("_n_pieces > 1")
         )
-        .where("_n_slices > 1")
-    )
-
-    piece = Window.partitionBy(*keys).orderBy(*order)
-    earlier_rows = piece.rowsBetween(Window.unboundedPreceding, -1)
-    all_rows = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = {}
-    for name in columns:
-        local = aggregate(name)
-        added[f"{name}_before"] = combine(F.col(f"_before_{name}"), local.over(earlier_rows))
-        added[f"{name}_total"] = F.coalesce(f"_total_{name}", local.over(all_rows))
-
-    # Only a slice's first and last group can reach into another: two rows per slice at most.
-    same_piece = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys]
-    joined = sliced.join(F.broadcast(carried), same_piece, "left")
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
 
 
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
-
-    ``order`` must tell all rows of a group apart.
-    """
-    return _scan(rows, by, order, amounts, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
-
-
-def running_max(rows: DataFrame, by: Sequence[str], order: Order, column: str) -> DataFrame:
-    """Add ``<column>_before``: the greatest value in the group's earlier rows, null in its first.
-
-    ``order`` must tell all rows of a group apart.
-    """
-    return _scan(rows, by, order, [column], F.max, F.greatest).drop(f"{column}_total")
+    """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``."""
+    return SlicedGroups.cut(rows, by, order).running_totals(amounts).rows()
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
@@ -90,10 +117,6 @@ def rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_totals(counts, by, ["value"], ["n"])
 
 
-def _value_at(rank: str) -> Column:
-    return F.max(F.when(F.expr(f"{rank} BETWEEN n_before + 1 AND n_before + n"), F.col("value")))
-
-
 def median() -> Column:
     """The middle value, or the mean of the middle two."""
     return _value_at("(n_total + 1) div 2") / 2 + _value_at("n_total div 2 + 1") / 2
@@ -102,3 +125,7 @@ def median() -> Column:
 def decile(k: int) -> Column:
     """The value at rank ``ceil(k * n / 10)`` of a group's ``n`` values, counted from 1."""
     return _value_at(f"({k} * n_total + 9) div 10")
+
+
+def _value_at(rank: str) -> Column:
+    return F.expr(f"max(value) FILTER (WHERE {rank} BETWEEN n_before + 1 AND n_before + n)")

@@ -1,10 +1,10 @@
 """A quick look at a large feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotclock.fields import CATEGORIES, NUMERIC_FIELDS
-from lotclock.functions.text import to_number
 from lotclock.operators.eligibility import SALES_OF_ANY_YEAR
 from lotclock.warehouse import Warehouse
 
@@ -12,12 +12,6 @@ from lotclock.warehouse import Warehouse
 def preview_history_records(spark: SparkSession, data_dir: str, n_records: int = 20) -> DataFrame:
     """The first history records that pass the training filters, with their fields as they came."""
     warehouse = Warehouse(spark, data_dir)
-    return (
-        warehouse.history.text_records()
-        .withColumns({"days_text": F.col("days"), "days": to_number(F.col("days"))})
-        .where(SALES_OF_ANY_YEAR.condition(warehouse.codes))
-        .withColumn("days", F.col("days_text"))
-        .select("line_id", "vehicle_id", *CATEGORIES, *NUMERIC_FIELDS)
-        .orderBy("line_id")
-        .limit(n_records)
-    )
+    eligible = warehouse.sales(SALES_OF_ANY_YEAR).select("line_id", "line")
+    first_lines = replace(warehouse.history, lines=eligible.orderBy("line_id").limit(n_records))
+    return first_lines.text_records().select("line_id", "vehicle_id", *CATEGORIES, *NUMERIC_FIELDS)

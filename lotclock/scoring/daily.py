@@ -1,17 +1,17 @@
 """Advice for sellers, from the newest state of each listing in the daily feed."""
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotclock.fields import DAILY_FEATURES
 from lotclock.functions.dates import whole_days
 from lotclock.models.ensemble import ROOT, Tree, TreeEnsemble
-from lotclock.operators.bounded import lookup
+from lotclock.operators.bounded import local_table, lookup
 from lotclock.operators.ranking import running_totals
-from lotclock.operators.reshape import keep_greatest, rows_of
+from lotclock.operators.reshape import keep_greatest
 from lotclock.storage.scratch import checkpoint
 from lotclock.warehouse import Warehouse
 
@@ -70,33 +70,30 @@ def feature_contributions(listings: DataFrame, model: TreeEnsemble) -> DataFrame
     Every step down a tree credits the feature it tested with the change in value. The credits
     depend only on where the walk ends, so they are worked out per node and merely looked up.
     """
-    credits: dict[str, list[Column]] = defaultdict(list)
-    for position, tree in enumerate(model.trees):
-        for feature, by_node in _credits_by_node(tree).items():
-            table = F.map_from_arrays(F.lit(list(by_node)), F.lit(list(by_node.values())))
-            credits[feature].append(table[F.col("leaves")[position]])
-
-    base = sum(tree[ROOT].weighted_value for tree in model.trees)
-    parts = [{"feature_name": "base", "credits": F.array(F.lit(base))}]
-    parts += [{"feature_name": name, "credits": F.array(*found)} for name, found in credits.items()]
-    total = F.aggregate("credits", F.lit(0.0), lambda so_far, credit: so_far + credit)
+    rows = [
+        (tree_no, node_no, feature, credit)
+        for tree_no, tree in enumerate(model.trees)
+        for node_no in tree
+        for feature, credit in _credits(tree, node_no).items()
+    ]
+    # A few rows per node of a model that is already in memory, so safe to broadcast.
+    schema = "tree_no int, node_no int, feature_name string, credit double"
+    credits = F.broadcast(local_table(listings.sparkSession, rows, schema))
     return (
         model.with_leaves(listings)
-        .select("vehicle_id", rows_of(parts))
-        .withColumn("credits", F.array_compact("credits"))
-        .where(F.size("credits") > 0)
-        .select("vehicle_id", "feature_name", total.alias("contribution"))
+        .select("vehicle_id", F.posexplode("leaves").alias("tree_no", "node_no"))
+        .join(credits, ["tree_no", "node_no"])
+        .groupBy("vehicle_id", "feature_name")
+        .agg(F.sum("credit").alias("contribution"))
     )
 
 
-def _credits_by_node(tree: Tree) -> dict[str, dict[int, float]]:
-    """For each feature, what a walk that ends at each node has credited to it, if it tested it."""
-    credits: dict[str, dict[int, float]] = defaultdict(lambda: defaultdict(float))
-    for end in tree:
-        number = end
-        while number > ROOT and (parent := tree.get(number // 2)) and parent.feature:
-            credits[parent.feature][end] += tree[number].weighted_value - parent.weighted_value
-            number //= 2
+def _credits(tree: Tree, number: int) -> Counter:
+    """What a walk that ends at this node has credited to the base and to each feature."""
+    credits = Counter(base=tree[ROOT].weighted_value)
+    while number > ROOT and (parent := tree.get(number // 2)) and parent.feature:
+        credits[parent.feature] += tree[number].weighted_value - parent.weighted_value
+        number //= 2
     return credits
 
 

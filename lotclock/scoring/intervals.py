@@ -7,6 +7,7 @@ from lotclock.functions.dates import clamp_days
 from lotclock.functions.holdout import on_train_side
 from lotclock.operators.bounded import broadcast_if_small
 from lotclock.operators.ranking import decile, rank_values
+from lotclock.storage.scratch import checkpoint
 from lotclock.warehouse import Warehouse
 
 
@@ -23,15 +24,15 @@ def residual_ranges(past: DataFrame) -> DataFrame:
 
 def with_intervals(scored: DataFrame, past: DataFrame, min_sales: int = 50) -> DataFrame:
     """Add an 80% range from the market's ``past`` residuals or, if too few, from all of them."""
-    ranges = broadcast_if_small(residual_ranges(past))
+    ranges = checkpoint(residual_ranges(past))
     overall = ranges.where(F.isnull("dma_code")).first() or {"low": None, "high": None}
     bounds = (
         clamp_days(F.col("prediction") + F.coalesce(end, F.lit(overall[end]))).alias(f"{end}_days")
         for end in ("low", "high")
     )
     scope = F.when(F.isnull("n_sales"), "all").otherwise("market").alias("scope_name")
-    matched = scored.join(ranges.where(F.col("n_sales") >= min_sales), "dma_code", "left")
-    return matched.select(*scored.columns, scope, *bounds)
+    own_ranges = broadcast_if_small(ranges.where(F.col("n_sales") >= min_sales))
+    return scored.join(own_ranges, "dma_code", "left").select(*scored.columns, scope, *bounds)
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

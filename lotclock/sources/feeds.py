@@ -4,7 +4,7 @@ Spark's CSV reader doesn't fit them: their headers recur inside files, quotes me
 empty field differs from an absent one. So lines are read as text and split by position.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -118,21 +118,24 @@ class Feed:
 
     def text_records(self) -> DataFrame:
         """The readable lines with every field as stripped text, which may be empty."""
-        return self._select({name: self._text(name) for name in self.layout.positions})
+        return self._records(numeric=())
 
     def records(self) -> DataFrame:
         """The readable lines with the numeric fields as doubles, null where they aren't numbers."""
-        return self._select(
-            {
-                name: to_number(self._raw(name)) if name in NUMERIC_FIELDS else self._text(name)
-                for name in self.layout.positions
-            }
-        )
-
-    def _select(self, fields: Mapping[str, Column]) -> DataFrame:
-        readable = self._split().where(~self._is_header() & ~self._is_short())
-        named = (value.alias(name) for name, value in fields.items())
-        return readable.select(*self.lines.columns, *named).where("vehicle_id != ''")
+        return self._records(NUMERIC_FIELDS)
+
+    def _records(self, numeric: Sequence[str]) -> DataFrame:
+        fields = {
+            name: to_number(self._raw(name)) if name in numeric else self._text(name)
+            for name in self.layout.positions
+        }
+        # Nearly every job filters on the days and the id, so these are worth computing once. The
+        # other fields stay a plain projection, and Spark parses only those that a job reads.
+        days, vehicle_id = fields.pop("days"), fields.pop("vehicle_id")
+        rows = self._split().where(~self._is_header() & ~self._is_short())
+        rows = compute_once(rows, {"days": days}).withColumns(fields)
+        rows = compute_once(rows, {"vehicle_id": vehicle_id}).where("vehicle_id != ''")
+        return rows.select(*self.lines.columns, *self.layout.positions)
 
     def _split(self) -> DataFrame:
         return compute_once(self.lines, {"_fields": F.split("line", ",", self.layout.width + 1)})

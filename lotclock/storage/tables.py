@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from lotclock.operators.bounded import distinct_dates, local_table
 from lotclock.storage import files
+from lotclock.storage.scratch import cached
 
 COMMIT_FILE = "_commit.json"
 
@@ -114,8 +115,10 @@ class AppendTable(_NumberedFolders):
 
         Copies collapse before the shuffle, so a row that is repeated very often costs little.
         """
-        fresh = rows.distinct()
-        if any(number < batch_id for number in self.committed()):
+        if not any(number < batch_id for number in self.committed()):
+            self.append(rows.distinct(), batch_id)
+            return
+        with cached(rows):
             stored = self.read_before(batch_id, distinct_dates(rows, self.date_column))
-            fresh = fresh.join(stored, [self.date_column, *identity], "left_anti")
-        self.append(fresh, batch_id)
+            unseen = rows.distinct().join(stored, [self.date_column, *identity], "left_anti")
+            self.append(unseen, batch_id)

@@ -7,7 +7,7 @@ from lotclock.fields import DAILY_MEASURES
 from lotclock.functions.dates import predicted_date, whole_days
 from lotclock.models.ensemble import TreeEnsemble
 from lotclock.operators.eligibility import DAILY_LISTINGS, Eligibility
-from lotclock.operators.ranking import running_max
+from lotclock.operators.ranking import SlicedGroups
 from lotclock.operators.reshape import keep_greatest, union_all
 from lotclock.sources.codes import DEFAULT_CODES, AllowedCodes
 from lotclock.storage.scratch import cached, scratch_folder
@@ -61,7 +61,6 @@ class ForecastAlerts(StreamJob):
 
     RULES = Eligibility(listed_year=False, required_measures=DAILY_MEASURES)
     ARRIVAL = ("batch_id", "line_id")
-    RECORD = ("vehicle_id", *ARRIVAL, "feed_date", "days", "price")
     RECORD_SCHEMA = """
         vehicle_id string, batch_id bigint, line_id bigint, feed_date date, days int, price double
     """
@@ -95,9 +94,10 @@ class ForecastAlerts(StreamJob):
             return
         with cached(batch):
             arrivals = batch.withColumn("batch_id", F.lit(batch_id))
-            steps = self._accepted_steps(union_all([self.last_accepted.read(), arrivals]))
+            known = union_all([self.last_accepted.read(), arrivals])
+            records = SlicedGroups.cut(known, ["vehicle_id"], self.ARRIVAL)
 
-        alerts = steps.select(
+        alerts = self._accepted_steps(records).select(
             "line_id",
             "vehicle_id",
             "feed_date",
@@ -109,20 +109,24 @@ class ForecastAlerts(StreamJob):
         # Alerts go first. If the job stops between the two, the replay starts from the same state.
         gain = F.col("old_days") - F.col("new_days")
         self.alerts.append(alerts.where(gain >= self.min_gain), batch_id)
-        last = keep_greatest(steps.select(*self.RECORD), ["vehicle_id"], self.ARRIVAL)
+        last = keep_greatest(records.rows(), ["vehicle_id"], ["feed_date", *self.ARRIVAL])
         self.last_accepted.publish(last, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _accepted_steps(self, records: DataFrame) -> DataFrame:
+    def _accepted_steps(self, records: SlicedGroups) -> DataFrame:
         """The records that aren't stale, each with its vehicle's ``previous`` such record."""
-        dated = running_max(records, ["vehicle_id"], self.ARRIVAL, "feed_date")
-        accepted = dated.where("feed_date_before IS NULL OR feed_date >= feed_date_before")
+        fresh = "feed_date_before IS NULL OR feed_date >= feed_date_before"
         # A step leads with its arrival, so the greatest earlier step is the previous one.
-        step = F.struct(*self.ARRIVAL, "days", "price").alias("step")
-        steps = running_max(accepted.select(*self.RECORD, step), ["vehicle_id"], self.ARRIVAL, "step")
-        return steps.withColumnRenamed("step_before", "previous")
+        step = F.struct(*self.ARRIVAL, "days", "price")
+        return (
+            records.running_max("feed_date")
+            .transform(lambda rows: rows.where(fresh).withColumn("step", step))
+            .running_max("step")
+            .rows()
+            .withColumnRenamed("step_before", "previous")
+        )
 
 
 def stream_score_daily_feed(

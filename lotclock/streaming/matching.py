@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from lotclock.evaluation.outcomes import identified_sales
 from lotclock.operators.reshape import union_all
 from lotclock.sources.scores import active_forecasts
-from lotclock.storage.scratch import cached, scratch_folder
+from lotclock.storage.scratch import scratch_folder
 from lotclock.storage.tables import AppendTable
 from lotclock.streaming.job import StreamJob
 from lotclock.warehouse import Warehouse
 
-SCORE = ("score_id", "model_name", "vehicle_id", "predicted_days", "run_date")
-SALE = ("line_id", "vehicle_id", "days", "feed_date")
+SCORE = ("score_id", "model_name", "vehicle_id", "predicted_days")
+SALE = ("line_id", "vehicle_id", "days")
 
 
 def scores_and_sales(log: DataFrame, history: DataFrame) -> DataFrame:
     """The two streams as the one that :class:`ScoreSaleMatcher` reads."""
-    return union_all([active_forecasts(log).select(*SCORE), identified_sales(history).select(*SALE)])
+    scores = active_forecasts(log).select(*SCORE, F.col("run_date").alias("event_date"))
+    sales = identified_sales(history).select(*SALE, F.col("feed_date").alias("event_date"))
+    return union_all([scores, sales])
 
 
 class ScoreSaleMatcher(StreamJob):
@@ -31,10 +33,10 @@ class ScoreSaleMatcher(StreamJob):
     Unlike a join inside the stream, these joins let Spark split a frequent vehicle over tasks.
     """
 
-    SCORE_SCHEMA = """
-        score_id bigint, model_name string, vehicle_id string, predicted_days int, run_date date
+    EVENT_SCHEMA = """
+        score_id bigint, model_name string, vehicle_id string, predicted_days int,
+        line_id bigint, days double, event_date date
     """
-    SALE_SCHEMA = "line_id bigint, vehicle_id string, days double, feed_date date"
     PAIR_SCHEMA = """
         score_id bigint, line_id bigint, model_name string, vehicle_id string, predicted_days int,
         actual_days double, error_days double, run_date date
@@ -43,37 +45,31 @@ class ScoreSaleMatcher(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, horizon_days: int = 28):
         super().__init__(spark, folder)
         self.delays = range(1, horizon_days + 1)
-        self.scores = AppendTable(spark, f"{folder}/scores", self.SCORE_SCHEMA, "run_date")
-        self.sales = AppendTable(spark, f"{folder}/sales", self.SALE_SCHEMA, "feed_date")
+        self.events = AppendTable(spark, f"{folder}/events", self.EVENT_SCHEMA, "event_date")
         self.pairs = AppendTable(spark, f"{folder}/pairs", self.PAIR_SCHEMA, "run_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.scores.append(batch.where(F.isnotnull("score_id")).select(*SCORE), batch_id)
-            self.sales.append(batch.where(F.isnotnull("line_id")).select(*SALE), batch_id)
-
-        sale_dates = _shifted(self.scores.dates_of(batch_id), self.delays)
-        run_dates = _shifted(self.sales.dates_of(batch_id), [-days for days in self.delays])
-        of_new_scores = self._pair(
-            self.scores.read_batch(batch_id), self.sales.read_before(batch_id + 1, sale_dates)
-        )
-        of_earlier_scores = self._pair(
-            self.scores.read_before(batch_id, run_dates), self.sales.read_batch(batch_id)
-        )
-        self.pairs.append(of_new_scores.union(of_earlier_scores), batch_id)
+        self.events.append(batch, batch_id)
+        arrived, dates = self.events.read_batch(batch_id), self.events.dates_of(batch_id)
+        later = self.events.read_before(batch_id + 1, _shifted(dates, self.delays))
+        earlier = self.events.read_before(batch_id, _shifted(dates, [-n for n in self.delays]))
+        self.pairs.append(self._pair(arrived, later).union(self._pair(earlier, arrived)), batch_id)
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("run_date")
 
-    def _pair(self, scores: DataFrame, sales: DataFrame) -> DataFrame:
+    def _pair(self, with_scores: DataFrame, with_sales: DataFrame) -> DataFrame:
+        day = F.col("event_date")
+        scores = with_scores.where(F.isnotnull("score_id")).select(*SCORE, day.alias("run_date"))
+        sales = with_sales.where(F.isnotnull("line_id")).select(*SALE, day.alias("feed_date"))
         in_reach = F.datediff("feed_date", "run_date").between(self.delays[0], self.delays[-1])
         return (
             scores.join(sales, "vehicle_id")
             .where(in_reach)
-            .select(*SCORE, "line_id", F.col("days").alias("actual_days"))
+            .select(*SCORE, "run_date", "line_id", F.col("days").alias("actual_days"))
             .withColumn("error_days", F.col("predicted_days") - F.col("actual_days"))
         )
 

@@ -24,6 +24,7 @@ from lotclock.storage import files
 from lotclock.storage.tables import AppendTable
 from lotclock.streaming.job import StreamJob
 from lotclock.streaming.training_table import TrainingTable
+from lotclock.warehouse import Warehouse
 
 
 class Retrainer(TrainingTable):
@@ -130,3 +131,14 @@ class ForecastService:
             scoring = self.scorer.start(daily, interval)
             queries.callback(scoring.stop)
             yield training, scoring
+
+
+def serve_forecasts(
+    spark: SparkSession, data_dir: str, path: str, interval: str = "1 minute"
+) -> None:
+    """Keep scoring the daily feed and retraining on new sales, until either stream is stopped."""
+    warehouse = Warehouse(spark, data_dir)
+    service = ForecastService(spark, path, codes=warehouse.codes)
+    with service.running(warehouse.history_stream(), warehouse.daily_stream(), interval) as queries:
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            continue
