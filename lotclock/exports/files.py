@@ -47,7 +47,7 @@ def read_line_folders(spark: SparkSession, path: str, key_schema: str) -> DataFr
 
 
 def verify_key_values(listings: DataFrame, path: str) -> dict[str, int]:
-    """Count the vehicles in ``listings`` and the documents at ``path``, and raise if they differ."""
+    """Count the vehicles in ``listings`` and the documents at ``path``; raise if they differ."""
     n_vehicles = listings.where(fits_in_key()).agg(F.count_distinct("vehicle_id")).first()[0]
     keys = split_key_values(read_lines(listings.sparkSession, path))
     n_documents = keys.where(F.col("doc_key").endswith('"')).count()

@@ -104,7 +104,9 @@ def key_value_lines(
     return documents.select(*by, F.concat_ws("\t", key, _json("part", "prediction")).alias("line"))
 
 
-def flat_lines(forecasts: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+def flat_lines(
+    forecasts: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()
+) -> DataFrame:
     """A flat JSON line per forecast, with its ``run_date`` and any ``extra`` columns at the end."""
     line = _json(
         "vehicle_id",

@@ -167,6 +167,15 @@ def ensembles_from_table(nodes: DataFrame) -> dict[str, TreeEnsemble]:
     }
 
 
+def steps_to(tree: Tree, number: int) -> list[tuple[Node, int]]:
+    """The way from the root down to a node: each tested node, with the number it leads to."""
+    steps = []
+    while (parent := tree.get(number // 2)) and parent.feature and number > ROOT:
+        steps.insert(0, (parent, number))
+        number //= 2
+    return steps
+
+
 def _walk(tree: Tree, outcome: Outcome, number: int = ROOT) -> str:
     """SQL for the ``outcome`` at the node where there is no test or no next node."""
     node = tree[number]

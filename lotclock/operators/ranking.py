@@ -42,7 +42,7 @@ class SlicedGroups:
         return replace(self, sliced=step(self.sliced))
 
     def running_totals(self, amounts: Sequence[str]) -> Self:
-        """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``."""
+        """Add ``<amount>_before``, the sum of the group's earlier rows, and ``<amount>_total``."""
         return self._scan(amounts, F.sum, lambda *parts: sum(map(F.zeroifnull, parts)))
 
     def running_max(self, column: str) -> Self:

@@ -67,7 +67,10 @@ def backfill(
     def receipt_file(day: date) -> str:
         return f"{partition_path(path, ['run_date'], [day])}/{RECEIPT_FILE}"
 
-    pending = [day for day in receipts if files.read_json(spark, receipt_file(day)) != receipts[day]]
+    def is_done(day: date) -> bool:
+        return files.read_json(spark, receipt_file(day)) == receipts[day]
+
+    pending = [day for day in receipts if not is_done(day)]
     scored = model.score(DAILY_LISTINGS.prepare(archive.records(), codes))
     forecasts = scored.withColumnRenamed("feed_date", "run_date").withColumns(forecast_columns())
     lines = flat_lines(forecasts, by=["run_date"], extra=["line_id"])

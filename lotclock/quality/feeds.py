@@ -68,6 +68,16 @@ def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(audit_files, (warehouse.history, warehouse.daily)))
 
 
+def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unreadable line of both feeds, with its file and the reason, to send back."""
+    warehouse = Warehouse(spark, data_dir)
+    rejects = union_all(
+        feed.rejects().withColumn("feed_name", F.lit(feed.layout.name))
+        for feed in (warehouse.history, warehouse.daily)
+    )
+    return rejects.select("feed_name", "line_id", *FILE, "reason", "line")
+
+
 def profile_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank, malformed, zero and negative values of each numeric field, before any filter."""
     warehouse = Warehouse(spark, data_dir)

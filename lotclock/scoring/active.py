@@ -71,7 +71,7 @@ def forecast_active_listings(
 def soonest_to_sell_by_market(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The ten vehicles per market in the newest extract that the saved forest expects to go first."""
+    """Each market's ten vehicles in the newest extract that the forest expects to go first."""
     warehouse = Warehouse(spark, data_dir)
     newest = F.col("snapshot_date") == warehouse.latest("active_listings", "snapshot_date")
     stock = warehouse.active_listings(COMPLETE_ACTIVE_LISTINGS).where(newest)

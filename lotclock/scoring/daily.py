@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotclock.fields import DAILY_FEATURES
 from lotclock.functions.dates import whole_days
-from lotclock.models.ensemble import ROOT, Tree, TreeEnsemble
+from lotclock.models.ensemble import ROOT, Tree, TreeEnsemble, steps_to
 from lotclock.operators.bounded import local_table, lookup
 from lotclock.operators.ranking import running_totals
 from lotclock.operators.reshape import keep_greatest
@@ -19,7 +19,7 @@ CUT_PERCENTS = (2, 5, 10)
 
 
 def newest_per_vehicle(daily: DataFrame) -> DataFrame:
-    """Each vehicle's record of its last feed date. Among several, the last line corrects the rest."""
+    """Each vehicle's record of its last feed date. The last line corrects any before it."""
     order = ["feed_date", "line_id"]
     records = daily.select("vehicle_id", *order, *DAILY_FEATURES, "days")
     return keep_greatest(records, ["vehicle_id"], order)
@@ -91,9 +91,8 @@ def feature_contributions(listings: DataFrame, model: TreeEnsemble) -> DataFrame
 def _credits(tree: Tree, number: int) -> Counter:
     """What a walk that ends at this node has credited to the base and to each feature."""
     credits = Counter(base=tree[ROOT].weighted_value)
-    while number > ROOT and (parent := tree.get(number // 2)) and parent.feature:
-        credits[parent.feature] += tree[number].weighted_value - parent.weighted_value
-        number //= 2
+    for parent, child_no in steps_to(tree, number):
+        credits[parent.feature] += tree[child_no].weighted_value - parent.weighted_value
     return credits
 
 

@@ -4,7 +4,9 @@ WITH RECURSIVE offers AS (
         SELECT *, unnest([2, 5, 10]) AS cut_percent
         FROM scored
         WHERE source = 'daily' AND model_name = 'gbt' AND price > 0
-        QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY feed_date DESC, line_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY vehicle_id ORDER BY feed_date DESC, line_id DESC
+        ) = 1
     )
 ),
 new_walks AS (
