@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_line_folders(spark: SparkSession, path: str, key_schema: str) -> DataFrame:
     """The lines of all folders under ``path``, with the columns that name each folder."""
     schema = f"line string, {key_schema}"
-    if not any("=" in name for name in files.list_names(spark, path)):
+    # Spark finds the folders' columns only if there is a file in any of them.
+    if not files.exists(spark, path) or read_lines(spark, path).columns == ["line"]:
         return local_table(spark, [], schema)
     # Spark names the folder of an empty text like that of a null, and reads both as null.
     return spark.read.schema(schema).text(path).fillna("")

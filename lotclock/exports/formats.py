@@ -4,12 +4,16 @@ Renderers take forecasts with ``vehicle_id``, ``predicted_days`` and ``predicted
 a ``line`` column beside the columns ``by``. The same forecasts always give the same lines.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotclock.errors import ExportError
+
 KEY_PREFIX = "veh::"
+_SEPARATORS = r"[\t\n\r]"
 
 # The fields of a document's entries, in their published order: name in the file, source column.
 ENTRY = {
@@ -85,7 +89,7 @@ def document_lines(
 
 def fits_in_key() -> Column:
     """Whether an id can stand in a key/value line, where nothing is escaped."""
-    return ~F.col("vehicle_id").rlike(r"[\t\n\r]")
+    return ~F.col("vehicle_id").rlike(_SEPARATORS)
 
 
 def key_value_lines(
@@ -99,6 +103,8 @@ def key_value_lines(
 
     Ids with a tab or a line break would corrupt the file, and are left out.
     """
+    if re.search(_SEPARATORS, prefix):
+        raise ExportError(f"the key prefix {prefix!r} holds a tab or a line break")
     documents = collect_predictions(forecasts.where(fits_in_key()), by, entry, max_entries)
     key = F.concat_ws("#", F.concat(F.lit(f'"{prefix}'), "vehicle_id", F.lit('"')), "part")
     return documents.select(*by, F.concat_ws("\t", key, _json("part", "prediction")).alias("line"))

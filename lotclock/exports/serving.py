@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotclock.operators.incremental import merge_by_date
 from lotclock.sources.scores import active_forecasts
 from lotclock.storage.scratch import scratch_folder
-from lotclock.storage.tables import SnapshotTable
+from lotclock.storage.tables import KeyedTable
 from lotclock.warehouse import Warehouse
 
 
@@ -22,14 +22,14 @@ class LatestPredictions:
     FORECAST = ("run_date", "score_id", "predicted_days", "predicted_date")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, self.SCHEMA)
+        self.table = KeyedTable(spark, path, self.SCHEMA, self._combine)
 
     def apply(self, log: DataFrame) -> None:
         """Merge each run that is new, or has late scores. A failed score replaces nothing."""
         changes = active_forecasts(log).select(
             *self.KEY, *self.FORECAST, F.col("run_date").alias("first_run_date")
         )
-        merge_by_date(self.table, changes, "run_date", self._combine)
+        merge_by_date(self.table, changes, "run_date")
 
     def read(self) -> DataFrame:
         """The table as of its last complete merge."""

@@ -27,9 +27,15 @@ MAX_SLOTS = 1_000_000
 
 
 def assemble_features(
-    listings: DataFrame, vocabularies: DataFrame, measures: Sequence[str] = MEASURES
+    listings: DataFrame,
+    vocabularies: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    refuse_unseen: bool = False,
 ) -> DataFrame:
-    """Add ``vector_size``, the non-zero ``slots``, their ``slot_values`` and ``n_unseen``."""
+    """Add ``vector_size``, the non-zero ``slots``, their ``slot_values`` and ``n_unseen``.
+
+    With ``refuse_unseen``, the first value that its vocabulary lacks fails the job instead.
+    """
     stored = checkpoint(vocabularies)
     vocabularies = broadcast_if_small(stored)
     counts = stored.groupBy("category_name").count()
@@ -46,11 +52,14 @@ def assemble_features(
         index = F.col(f"_{name}_index")
         slots.append(F.when(index < width, start + index).otherwise(-1))
         values.append(F.when(index < width, 1.0).otherwise(0.0))
-        unseen.append(F.when(index.isNull() & (F.col(name) != ""), 1).otherwise(0))
+        counted = F.raise_error(F.concat(F.lit(f"unseen {name}: "), name)) if refuse_unseen else 1
+        unseen.append(F.when(index.isNull() & (F.col(name) != ""), counted).otherwise(0))
     for slot, name in enumerate(measures, start=first_measure):
         slots.append(F.when(F.col(name) != 0, slot).otherwise(-1))
         values.append(F.coalesce(name, F.lit(0.0)))
 
+    if refuse_unseen:
+        indexed = indexed.where(sum(unseen) == 0)
     return indexed.select(
         *listings.columns,
         F.lit(first_measure + len(measures)).alias("vector_size"),

@@ -11,17 +11,17 @@ SEED = 42
 TRAIN_PERCENT = 70
 
 
-def bucket(seed: int = SEED) -> Column:
-    """A number from 0 to 99: the leading 32 bits of the seeded id's MD5, modulo 100."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), "vehicle_id"))
+def bucket(seed: int = SEED, key: str = "vehicle_id") -> Column:
+    """A number from 0 to 99: the leading 32 bits of the seeded key's MD5, modulo 100."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
 
 
-def on_train_side(train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Column:
+def on_train_side() -> Column:
     """Whether the vehicle is one that models may learn from."""
-    return bucket(seed) < train_percent
+    return bucket() < TRAIN_PERCENT
 
 
-def side(train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Column:
-    """``'train'`` or ``'test'``."""
-    return F.when(on_train_side(train_percent, seed), "train").otherwise("test")
+def side(train_percent: int = TRAIN_PERCENT, seed: int = SEED, key: str = "vehicle_id") -> Column:
+    """``'train'`` or ``'test'``. A unique ``key``, such as the line id, splits row by row."""
+    return F.when(bucket(seed, key) < train_percent, "train").otherwise("test")

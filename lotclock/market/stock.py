@@ -7,7 +7,7 @@ from lotclock.fields import ALL
 from lotclock.operators.incremental import merge_by_date, merged_dates
 from lotclock.storage.folders import replace_folder
 from lotclock.storage.scratch import scratch_folder
-from lotclock.storage.tables import SnapshotTable
+from lotclock.storage.tables import KeyedTable
 from lotclock.warehouse import Warehouse
 
 OFFER = ("price", "mileage", "dma_code")
@@ -30,7 +30,7 @@ class CurrentListings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, self.SCHEMA)
+        self.table = KeyedTable(spark, path, self.SCHEMA, self._combine)
 
     def apply(self, extracts: DataFrame) -> None:
         """Merge each extract that is new, or has changed, in a step of its own."""
@@ -40,7 +40,7 @@ class CurrentListings:
             *OFFER,
             F.array("snapshot_date").alias("seen_on"),
         )
-        merge_by_date(self.table, changes, "last_seen", self._combine)
+        merge_by_date(self.table, changes, "last_seen")
 
     def read(self) -> DataFrame:
         """Every vehicle's last offer, and whether it is in the newest extract."""
@@ -61,15 +61,13 @@ class CurrentListings:
         for name in OFFER:
             ranking += [F.isnull(name).alias(f"no_{name}"), F.col(name)]
         winner = F.min(F.struct(*ranking))
-        # A merge sees two lists of dates per vehicle at most: the stored one and the extract's.
-        seen_on = F.array_union(F.min("seen_on"), F.max("seen_on"))
         return (
             rows.where(F.isnotnull("vehicle_id"))
             .groupBy("vehicle_id")
             .agg(
                 F.max("last_seen").alias("last_seen"),
                 *(winner[name].alias(name) for name in OFFER),
-                seen_on.alias("seen_on"),
+                F.array_distinct(F.flatten(F.collect_set("seen_on"))).alias("seen_on"),
             )
         )
 

@@ -1,13 +1,12 @@
 """Working through dated input so that a rerun repeats only what changed."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotclock.operators.bounded import MAX_DATES, collect_bounded
-from lotclock.storage.tables import SnapshotTable
+from lotclock.storage.tables import KeyedTable
 
 
 def fingerprints_by_date(rows: DataFrame, date_column: str) -> dict[date, str]:
@@ -19,27 +18,22 @@ def fingerprints_by_date(rows: DataFrame, date_column: str) -> dict[date, str]:
     return {day: f"{n_rows}:{checksum}" for day, n_rows, checksum in sorted(found)}
 
 
-def merge_by_date(
-    table: SnapshotTable,
-    changes: DataFrame,
-    date_column: str,
-    combine: Callable[[DataFrame], DataFrame],
-) -> list[date]:
+def merge_by_date(table: KeyedTable, changes: DataFrame, date_column: str) -> list[date]:
     """Merge ``changes`` into ``table`` one date at a time, and return the dates that were merged.
 
-    Each version records the dates it contains. A date is skipped if it is there with the same
-    rows, and merged again if late rows have come, so ``combine`` must ignore repeats.
+    Each merge records the dates merged so far. A date is skipped if it is there with the same
+    rows, and merged again if late rows have come, so the table must ignore repeats.
     """
     merged = table.notes().get("merged", {})
     done = []
     for day, fingerprint in fingerprints_by_date(changes, date_column).items():
         if merged.get(day.isoformat()) != fingerprint:
             merged[day.isoformat()] = fingerprint
-            table.merge(changes.where(F.col(date_column) == day), combine, merged=merged)
+            table.merge(changes.where(F.col(date_column) == day), merged=merged)
             done.append(day)
     return done
 
 
-def merged_dates(table: SnapshotTable) -> list[date]:
+def merged_dates(table: KeyedTable) -> list[date]:
     """The dates that :func:`merge_by_date` has put into ``table`` so far, ascending."""
     return sorted(map(date.fromisoformat, table.notes().get("merged", {})))

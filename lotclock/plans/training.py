@@ -26,6 +26,11 @@ from lotclock.sources.feeds import HISTORY, Feed
 from lotclock.storage.folders import require_apart
 from lotclock.storage.scratch import cached
 
+# Each job's learner, as it is unless the caller says otherwise.
+BACKTEST_TREES = Boosting(n_trees=5, max_depth=3, step=0.001, min_leaf=3)
+SCORING_TREES = Boosting(n_trees=5, max_depth=3, step=0.0001)
+FOREST = Forest(n_trees=3, max_depth=3)
+
 
 @dataclass(frozen=True)
 class JobReport:
@@ -41,8 +46,9 @@ def gbt_backtest(
     output_path: str,
     model_path: str,
     run_date: date,
-    n_trees: int = 5,
-    max_depth: int = 3,
+    n_trees: int = BACKTEST_TREES.n_trees,
+    max_depth: int = BACKTEST_TREES.max_depth,
+    step: float = BACKTEST_TREES.step,
     codes: AllowedCodes = DEFAULT_CODES,
     header: str | None = None,
 ) -> JobReport:
@@ -51,7 +57,7 @@ def gbt_backtest(
     require_apart(spark, [history_path], [output_path, model_path])
 
     sales = eligibility.SALES_OF_ANY_YEAR.prepare(history.records(), codes)
-    learner = Boosting(n_trees, max_depth, step=0.001, min_leaf=3)
+    learner = Boosting(n_trees, max_depth, step, BACKTEST_TREES.min_leaf)
     with _trained(sales, learner, FEATURES, model_path) as (model, holdout):
         forecasts = _forecast(model, holdout, run_date)
         write_lines(formats.document_lines(forecasts, entry=formats.UPPER_CASE_ENTRY), output_path)
@@ -65,8 +71,9 @@ def gbt_train_and_score(
     output_path: str,
     model_path: str,
     run_date: date,
-    n_trees: int = 5,
-    max_depth: int = 3,
+    n_trees: int = SCORING_TREES.n_trees,
+    max_depth: int = SCORING_TREES.max_depth,
+    step: float = SCORING_TREES.step,
     codes: AllowedCodes = DEFAULT_CODES,
     header: str | None = None,
 ) -> JobReport:
@@ -79,7 +86,7 @@ def gbt_train_and_score(
     require_apart(spark, [history_path, active_path], [output_path, model_path])
 
     sales = eligibility.SALES.prepare(history.records(), codes)
-    learner = Boosting(n_trees, max_depth, step=0.0001)
+    learner = Boosting(n_trees, max_depth, step)
     with _trained(sales, learner, DAILY_FEATURES, model_path) as (model, _):
         write_lines(formats.document_lines(_forecast(model, active, run_date)), output_path)
     return JobReport(model.metrics)
@@ -93,8 +100,8 @@ def forest_train_and_score(
     active_output_path: str,
     model_path: str,
     run_date: date,
-    n_trees: int = 3,
-    max_depth: int = 3,
+    n_trees: int = FOREST.n_trees,
+    max_depth: int = FOREST.max_depth,
     key_prefix: str = formats.KEY_PREFIX,
     codes: AllowedCodes = DEFAULT_CODES,
     header: str | None = None,

@@ -85,11 +85,10 @@ class Feed:
         """Read a text file, folder or glob. The header defaults to the first file's first line."""
         files.require(spark, path, f"{layout.name} feed")
         lines = spark.read.text(path).withColumnRenamed("value", "line")
-        if header is None:
-            header = _first_line(lines)
-        if header is None:
-            raise InputError(f"the {layout.name} feed at {path} has no lines")
-        return cls(lines, layout, header)
+        uris = sorted(lines.inputFiles())
+        if not uris:
+            raise InputError(f"the {layout.name} feed at {path} has no files")
+        return cls(lines, layout, _first_line(spark, uris) if header is None else header)
 
     @classmethod
     def from_archive(cls, lines: DataFrame, layout: FeedLayout) -> Self:
@@ -153,10 +152,10 @@ class Feed:
         return F.size("_fields") < self.layout.width
 
 
-def _first_line(lines: DataFrame) -> str | None:
-    """The first line of the first file, by name, that has any."""
-    for uri in sorted(lines.inputFiles()):
-        text = lines.sparkSession.read.text(files.path_of(uri))
+def _first_line(spark: SparkSession, uris: Sequence[str]) -> str | None:
+    """The first line of the first file that has any."""
+    for uri in uris:
+        text = spark.read.text(files.path_of(uri))
         first = text.where("_metadata.file_block_start = 0").first()
         if first is not None:
             return first.value

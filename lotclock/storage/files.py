@@ -34,6 +34,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise InputError(f"{what} not found at {path}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, so that two spellings compare equal."""
     system, location = _locate(spark, path)

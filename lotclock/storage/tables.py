@@ -24,15 +24,9 @@ class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, schema: str, label: str):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self._label = label
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{self._label}={number}"
-
-    def _commit_file(self, number: int) -> str:
-        return f"{self._folder(number)}/{COMMIT_FILE}"
-
     def committed(self) -> list[int]:
         """The complete writes, oldest first. Only the newest folder can be unfinished."""
         numbers = sorted(map(int, files.list_partitions(self.spark, self.path, self._label)))
@@ -40,19 +34,26 @@ class _NumberedFolders:
             numbers.pop()
         return numbers
 
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{self._label}={number}"
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self._folder(number)}/{COMMIT_FILE}"
+
     def _read(self, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
-            return local_table(self.spark, [], self.schema)
+            return local_table(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        columns = StructType.fromDDL(self.schema).names
-        return reader.parquet(*map(self._folder, numbers)).select(*columns)
+        return reader.parquet(*map(self._folder, numbers)).select(*self.schema.names)
 
+    def _write(self, rows: DataFrame, number: int, by: Sequence[str] = (), **commit: Any) -> None:
+        writer = rows.to(self.schema).write.mode("overwrite").partitionBy(list(by))
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(number))
+        files.write_json(self.spark, self._commit_file(number), commit)
 
-class SnapshotTable(_NumberedFolders):
-    """A table whose rows change. Every update publishes a complete new version.
 
-    Earlier versions stay for whoever is still reading them; only the newest is needed.
-    """
+class SnapshotTable(_NumberedFolders):
+    """A small table that every update replaces. Earlier versions stay for their readers."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, schema, "version")
@@ -61,23 +62,55 @@ class SnapshotTable(_NumberedFolders):
         """The newest version, or no rows before the first."""
         return self._read(self.committed()[-1:])
 
+    def publish(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's content."""
+        self._write(rows, max(self.committed(), default=0) + 1)
+
+
+class KeyedTable(_NumberedFolders):
+    """A table with one row per key, into which changes are merged.
+
+    ``combine`` reduces rows to one per key, and must give the same result when applied in stages.
+    A merge stores just its own changes, as a layer that readers combine with those below. Only when
+    the layers outweigh the base, or are many, does a merge fold them into a new base. The newest
+    commit file names the layers in use; older versions stay only for their readers.
+    """
+
+    MAX_LAYERS = 32
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, schema, "version")
+        self.combine = combine
+
+    def layers(self) -> list[int]:
+        """The versions that make up the table, the base first."""
+        return self._newest_commit().get("layers", [])
+
     def notes(self) -> dict[str, Any]:
-        """What the writer recorded along with the newest version."""
+        """What the writer recorded along with the last merge."""
+        return self._newest_commit().get("notes", {})
+
+    def read(self) -> DataFrame:
+        """One row per key, as of the last complete merge."""
+        layers = self.layers()
+        rows = self._read(layers)
+        return self.combine(rows).to(self.schema) if len(layers) > 1 else rows
+
+    def merge(self, changes: DataFrame, **notes: Any) -> None:
+        """Insert new keys and update known ones, and record ``notes``: both or neither."""
+        layers = self.layers()
+        version = max(layers, default=0) + 1
+        sizes = [files.size(self.spark, self._folder(layer)) for layer in layers]
+        if len(layers) >= self.MAX_LAYERS or sum(sizes[1:]) > sum(sizes[:1]):
+            changes, layers = self._read(layers).unionByName(changes), []
+        self._write(self.combine(changes), version, layers=[*layers, version], notes=notes)
+
+    def _newest_commit(self) -> dict[str, Any]:
         versions = self.committed()
         return files.read_json(self.spark, self._commit_file(versions[-1])) if versions else {}
 
-    def publish(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` and ``notes`` the table's content, both or neither."""
-        version = max(self.committed(), default=0) + 1
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        files.write_json(self.spark, self._commit_file(version), notes)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> None:
-        """Upsert: ``combine`` reduces the stored rows and ``changes`` to one row per key."""
-        self.publish(combine(self.read().unionByName(changes)), **notes)
-
 
 class AppendTable(_NumberedFolders):
     """A table that only grows, kept by date so that a batch reads only the dates it concerns."""
@@ -106,9 +139,7 @@ class AppendTable(_NumberedFolders):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch once, however often it is replayed. Batch ids must rise."""
         if batch_id not in self.committed():
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(self.date_column).parquet(self._folder(batch_id))
-            files.write_json(self.spark, self._commit_file(batch_id), {})
+            self._write(rows, batch_id, by=[self.date_column])
 
     def append_new(self, rows: DataFrame, batch_id: int, identity: Sequence[str]) -> None:
         """Store one copy of each row whose date and ``identity`` the table doesn't hold yet.
@@ -118,7 +149,6 @@ class AppendTable(_NumberedFolders):
         if not any(number < batch_id for number in self.committed()):
             self.append(rows.distinct(), batch_id)
             return
-        with cached(rows):
-            stored = self.read_before(batch_id, distinct_dates(rows, self.date_column))
-            unseen = rows.distinct().join(stored, [self.date_column, *identity], "left_anti")
-            self.append(unseen, batch_id)
+        with cached(rows.distinct()) as fresh:
+            stored = self.read_before(batch_id, distinct_dates(fresh, self.date_column))
+            self.append(fresh.join(stored, [self.date_column, *identity], "left_anti"), batch_id)

@@ -1,18 +1,21 @@
 """Scoring daily listings as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotclock.fields import DAILY_MEASURES
 from lotclock.functions.dates import predicted_date, whole_days
 from lotclock.models.ensemble import TreeEnsemble
+from lotclock.operators.bounded import broadcast_if_small
 from lotclock.operators.eligibility import DAILY_LISTINGS, Eligibility
 from lotclock.operators.ranking import SlicedGroups
 from lotclock.operators.reshape import keep_greatest, union_all
 from lotclock.sources.codes import DEFAULT_CODES, AllowedCodes
-from lotclock.storage.scratch import cached, scratch_folder
-from lotclock.storage.tables import AppendTable, SnapshotTable
-from lotclock.streaming.job import StreamJob, has_batch, merge_batch
+from lotclock.storage.scratch import cached, checkpoint, scratch_folder
+from lotclock.storage.tables import AppendTable, KeyedTable
+from lotclock.streaming.job import StreamJob, merge_batch
 from lotclock.warehouse import Warehouse
 
 
@@ -34,7 +37,8 @@ class ServingForecasts(StreamJob):
         super().__init__(spark, folder)
         self.model = model
         self.codes = codes
-        self.forecasts = SnapshotTable(spark, f"{folder}/forecasts", self.SCHEMA)
+        newest = partial(keep_greatest, keys=["vehicle_id"], order=["feed_date", "line_id"])
+        self.forecasts = KeyedTable(spark, f"{folder}/forecasts", self.SCHEMA, newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = self.model.score(DAILY_LISTINGS.prepare(stream, self.codes))
@@ -42,10 +46,7 @@ class ServingForecasts(StreamJob):
         return days.withColumn("predicted_date", predicted_date("feed_date", "pred_days"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            return keep_greatest(rows, ["vehicle_id"], ["feed_date", "line_id"])
-
-        merge_batch(self.forecasts, batch, newest, batch_id)
+        merge_batch(self.forecasts, batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.forecasts.read()
@@ -81,7 +82,9 @@ class ForecastAlerts(StreamJob):
         self.model = model
         self.codes = codes
         self.min_gain = min_gain
-        self.last_accepted = SnapshotTable(spark, f"{folder}/last_accepted", self.RECORD_SCHEMA)
+        # The last record to arrive of a vehicle's greatest date is the last one accepted.
+        last = partial(keep_greatest, keys=["vehicle_id"], order=["feed_date", *self.ARRIVAL])
+        self.last_accepted = KeyedTable(spark, f"{folder}/last_accepted", self.RECORD_SCHEMA, last)
         self.alerts = AppendTable(spark, f"{folder}/alerts", self.ALERT_SCHEMA, "feed_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -90,42 +93,39 @@ class ForecastAlerts(StreamJob):
         return scored.select("vehicle_id", "line_id", "feed_date", forecast, "price")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.last_accepted, batch_id):
-            return
         with cached(batch):
-            arrivals = batch.withColumn("batch_id", F.lit(batch_id))
-            known = union_all([self.last_accepted.read(), arrivals])
-            records = SlicedGroups.cut(known, ["vehicle_id"], self.ARRIVAL)
-
-        alerts = self._accepted_steps(records).select(
-            "line_id",
-            "vehicle_id",
-            "feed_date",
-            F.col("previous.days").alias("old_days"),
-            F.col("days").alias("new_days"),
-            F.col("previous.price").alias("old_price"),
-            F.col("price").alias("new_price"),
-        )
-        # Alerts go first. If the job stops between the two, the replay starts from the same state.
-        gain = F.col("old_days") - F.col("new_days")
-        self.alerts.append(alerts.where(gain >= self.min_gain), batch_id)
-        last = keep_greatest(records.rows(), ["vehicle_id"], ["feed_date", *self.ARRIVAL])
-        self.last_accepted.publish(last, batch_id=batch_id)
+            records = arrivals = batch.withColumn("batch_id", F.lit(batch_id))
+            if self.last_accepted.layers():
+                vehicles = broadcast_if_small(checkpoint(batch.select("vehicle_id").distinct()))
+                remembered = self.last_accepted.read().join(vehicles, "vehicle_id", "left_semi")
+                records = union_all([remembered, arrivals])
+            # Alerts go first: if the job stops in between, the replay starts from the same state.
+            self.alerts.append(self._alerts(records), batch_id)
+            merge_batch(self.last_accepted, arrivals, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _accepted_steps(self, records: SlicedGroups) -> DataFrame:
-        """The records that aren't stale, each with its vehicle's ``previous`` such record."""
-        fresh = "feed_date_before IS NULL OR feed_date >= feed_date_before"
+    def _alerts(self, records: DataFrame) -> DataFrame:
+        accepted = "feed_date_before IS NULL OR feed_date >= feed_date_before"
         # A step leads with its arrival, so the greatest earlier step is the previous one.
         step = F.struct(*self.ARRIVAL, "days", "price")
         return (
-            records.running_max("feed_date")
-            .transform(lambda rows: rows.where(fresh).withColumn("step", step))
+            SlicedGroups.cut(records, ["vehicle_id"], self.ARRIVAL)
+            .running_max("feed_date")
+            .transform(lambda rows: rows.where(accepted).withColumn("step", step))
             .running_max("step")
             .rows()
-            .withColumnRenamed("step_before", "previous")
+            .where(F.col("step_before.days") - F.col("days") >= self.min_gain)
+            .select(
+                "line_id",
+                "vehicle_id",
+                "feed_date",
+                F.col("step_before.days").alias("old_days"),
+                F.col("days").alias("new_days"),
+                F.col("step_before.price").alias("old_price"),
+                F.col("price").alias("new_price"),
+            )
         )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotclock.functions.dates import days_late
 from lotclock.operators.reshape import union_all
 from lotclock.storage.scratch import cached, scratch_folder
-from lotclock.storage.tables import AppendTable, SnapshotTable
+from lotclock.storage.tables import AppendTable, KeyedTable
 from lotclock.streaming.job import StreamJob, merge_batch
 from lotclock.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ class MarketInventory(StreamJob):
         super().__init__(spark, folder)
         self.grace_days = grace_days
         self.seen = AppendTable(spark, f"{folder}/seen", self.SIGHTING_SCHEMA, "feed_date")
-        self.totals = SnapshotTable(spark, f"{folder}/totals", self.TOTALS_SCHEMA)
+        self.totals = KeyedTable(spark, f"{folder}/totals", self.TOTALS_SCHEMA, self._add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         in_time = days_late(F.col("landed_at"), F.col("feed_date")) <= self.grace_days
@@ -56,7 +56,7 @@ class MarketInventory(StreamJob):
                 F.sum("days").alias("days_sum"),
                 F.count("days").alias("n_days"),
             )
-            merge_batch(self.totals, union_all([sums, new_vehicles]), self._add_up, batch_id)
+            merge_batch(self.totals, union_all([sums, new_vehicles]), batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().select(

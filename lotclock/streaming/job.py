@@ -7,12 +7,11 @@ state store.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lotclock.storage.tables import SnapshotTable
+from lotclock.storage.tables import KeyedTable
 
 
 class StreamJob(ABC):
@@ -58,17 +57,7 @@ class StreamJob(ABC):
         return self.read()
 
 
-def has_batch(table: SnapshotTable, batch_id: int) -> bool:
-    """Whether the table already contains this batch."""
-    return table.notes().get("batch_id", -1) >= batch_id
-
-
-def merge_batch(
-    table: SnapshotTable,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> None:
+def merge_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
     """Merge a batch's changes into the table, unless it already contains them."""
-    if not has_batch(table, batch_id):
-        table.merge(changes, combine, batch_id=batch_id)
+    if table.notes().get("batch_id", -1) < batch_id:
+        table.merge(changes, batch_id=batch_id)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lotclock.features.vocabulary import VALUE, category_values, count_values
 from lotclock.functions.metrics import error, error_summary
 from lotclock.models.ensemble import TreeEnsemble
-from lotclock.operators.bounded import broadcast_if_small
 from lotclock.operators.eligibility import DAILY_LISTINGS, SALES
 from lotclock.scoring.active import score_with_each
 from lotclock.sources.codes import DEFAULT_CODES, AllowedCodes
@@ -35,7 +34,7 @@ class Monitor(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A replay is published too: Spark commits a batch's state only once its rows are read.
-        self.summary.publish(batch, batch_id=batch_id)
+        self.summary.publish(batch)
 
     def read(self) -> DataFrame:
         return self.summary.read()
@@ -99,7 +98,6 @@ class UnseenCategories(Monitor):
             self.known.publish(count_values(self.train).select(*VALUE))
         return (
             category_values(DAILY_LISTINGS.prepare(stream, self.codes), keep=["feed_date"])
-            .join(broadcast_if_small(self.known.read()), list(VALUE), "left_anti")
             .groupBy(*VALUE)
             .agg(
                 F.count("*").alias("n_records"),
@@ -108,6 +106,10 @@ class UnseenCategories(Monitor):
             )
         )
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Joining after the aggregation compares values, not records, so no value can be a hot key.
+        super().apply(batch.join(self.known.read(), list(VALUE), "left_anti"), batch_id)
+
 
 def stream_error_monitor(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The saved models' error over sliding four-week periods, as new sales are reported."""

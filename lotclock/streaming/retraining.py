@@ -122,7 +122,8 @@ class ForecastService:
         Only on the very first start does scoring wait, for a model from the history so far.
         """
         with ExitStack() as queries:
-            training = self.trainer.start(history, interval)
+            with _scheduler_pool(history.sparkSession, "retraining"):
+                training = self.trainer.start(history, interval)
             queries.callback(training.stop)
             if self.registry.serving_version() is None:
                 training.processAllAvailable()
@@ -133,6 +134,18 @@ class ForecastService:
             yield training, scoring
 
 
+@contextmanager
+def _scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Under fair scheduling, a query started in this block can't take all cores from the others."""
+    context, setting = spark.sparkContext, "spark.scheduler.pool"
+    before = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, before)
+
+
 def serve_forecasts(
     spark: SparkSession, data_dir: str, path: str, interval: str = "1 minute"
 ) -> None:

@@ -13,7 +13,10 @@ from lotclock.fields import CATEGORIES, NUMERIC_FIELDS
 from lotclock.sources.feeds import DAILY, HISTORY
 from tests.support import DAILY_HEADER, HISTORY_HEADER, feed_line
 
-ODD_IDS = ["0", "07", "10", "9", '"q"', "a\\b", "é", "e\u0301", "😀", "\uff5e", "a\tb", "\u00a0x", "a\x01b"]
+ODD_IDS = [
+    *("0", "07", "10", "9", '"q"', "a\\b"),
+    *("é", "e\u0301", "😀", "\uff5e", "a\tb", "\u00a0x", "a\x01b"),
+]
 # These can't occur in a feed, where fields are stripped and end at a comma or a line break.
 TABLE_ONLY_IDS = ["", " 7", "7 ", "a,b", "a\nb", "a\rb"]
 ODD_NUMBERS = [

@@ -72,6 +72,11 @@ def test_the_exact_bytes_of_every_format(spark, tmp_path):
         assert written_lines(tmp_path) == [line]
 
 
+def test_a_key_prefix_with_a_tab_is_refused(spark):
+    with pytest.raises(ExportError, match="prefix"):
+        formats.key_value_lines(forecasts(spark, []), prefix="a\tb")
+
+
 def test_labels_are_written_in_their_shortest_form_and_ordered_as_numbers(spark):
     rng = random.Random(2)
     labels = sorted(round(rng.uniform(1, 180), rng.randrange(17)) for _ in range(3_000))

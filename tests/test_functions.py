@@ -75,6 +75,11 @@ def test_bucket_and_side_follow_from_the_id_alone(spark, seed):
     assert list(map(tuple, found)) == [(n, "train" if n < 80 else "test") for n in buckets]
 
 
+def test_a_unique_key_splits_row_by_row(spark):
+    sides = evaluate(spark, side(key="line_id"), range(2_000), "line_id bigint")
+    assert sides.count("train") == pytest.approx(1_400, abs=60)
+
+
 def test_metrics_agree_with_mllib(spark):
     pairs = [(10.0, 12.0), (20.0, 18.0), (30.0, 33.0), (40.0, 37.0)]
     scores = local_table(spark, pairs, "days double, prediction double")

@@ -94,7 +94,7 @@ def test_the_header_is_the_first_line_of_the_first_file_by_name(spark, tmp_path)
 def test_a_missing_or_empty_feed_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="not found"):
         Feed.from_files(spark, f"{tmp_path}/absent", HISTORY)
-    with pytest.raises(InputError, match="no lines"):
+    with pytest.raises(InputError, match="no files"):
         Feed.from_files(spark, str(tmp_path), HISTORY)
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lotclock.errors import InputError
@@ -38,6 +39,14 @@ def test_both_encoders_give_the_same_vectors(spark, awkward_dir):
         assert row.features.toArray().tolist() == expected.tolist()
 
 
+def test_unseen_values_can_be_refused(spark, awkward_dir):
+    warehouse = Warehouse(spark, awkward_dir)
+    vocabularies = index_categories(warehouse.sales())
+    assert assemble_features(warehouse.sales(), vocabularies, refuse_unseen=True).count() > 0
+    with pytest.raises(SparkRuntimeException, match="unseen trim_id: t3"):
+        assemble_features(warehouse.active_listings(), vocabularies, refuse_unseen=True).count()
+
+
 @pytest.mark.parametrize("learner", [Boosting(3, 5, step=0.3), Forest(4, 6)], ids=["gbt", "forest"])
 def test_named_trees_predict_what_mllib_does(spark, awkward_dir, learner):
     warehouse = Warehouse(spark, awkward_dir)

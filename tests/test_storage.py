@@ -13,7 +13,7 @@ from lotclock.storage.folders import (
     require_apart,
 )
 from lotclock.storage.scratch import shared_folder
-from lotclock.storage.tables import AppendTable, SnapshotTable
+from lotclock.storage.tables import AppendTable, KeyedTable, SnapshotTable
 from tests.support import Stop, stopped_at, write_text, written_lines
 
 MONDAY, TUESDAY = date(2017, 6, 5), date(2017, 6, 6)
@@ -84,17 +84,39 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
 
 def test_an_unfinished_snapshot_is_invisible_and_gets_redone(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
-    assert (ids(table.read()), table.notes()) == ([], {})
-    table.publish(spark.range(2), step=1)
+    assert ids(table.read()) == []
+    table.publish(spark.range(2))
     opened_earlier = table.read()
 
     with stopped_at(files, "write_json"), pytest.raises(Stop):
-        table.publish(spark.range(100), step=2)
+        table.publish(spark.range(100))
+    assert ids(table.read()) == [0, 1]
+
+    table.publish(spark.range(5, 7))
+    assert (ids(table.read()), ids(opened_earlier)) == ([5, 6], [0, 1])
+
+
+def test_rows_and_notes_of_a_merge_appear_together(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+    assert (ids(table.read()), table.notes()) == ([], {})
+    table.merge(spark.range(2), step=1)
+
+    with stopped_at(files, "write_json"), pytest.raises(Stop):
+        table.merge(spark.range(100), step=2)
     assert (ids(table.read()), table.notes()) == ([0, 1], {"step": 1})
 
-    table.merge(spark.range(1, 4), lambda rows: rows.distinct(), step=2)
+    table.merge(spark.range(1, 4), step=2)
     assert (ids(table.read()), table.notes()) == ([0, 1, 2, 3], {"step": 2})
-    assert ids(opened_earlier) == [0, 1]
+
+
+def test_a_large_table_is_rewritten_only_once_the_changes_outweigh_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+    layers = []
+    for start, end in [(0, 10_000), (5, 7), (9_999, 10_001), (0, 20_000), (20_000, 20_001)]:
+        table.merge(spark.range(start, end))
+        layers.append(table.layers())
+    assert layers == [[1], [1, 2], [1, 2, 3], [1, 2, 3, 4], [5]]
+    assert ids(table.read()) == list(range(20_001))
 
 
 def test_an_appended_batch_counts_once_and_only_when_finished(spark, tmp_path):
