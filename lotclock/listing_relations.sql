@@ -154,6 +154,7 @@ walks AS (
             )] <= here.threshold,
             0, 1
         )
+    WHERE here.feature IS NOT NULL
 ),
 predictions AS (
     SELECT features, model_name, sum(term ORDER BY tree_no) AS prediction

@@ -33,6 +33,7 @@ new_walks AS (
             END,
             0, 1
         )
+    WHERE here.feature IS NOT NULL
 ),
 repriced AS (
     SELECT vehicle_id, cut_percent, trunc(sum(term ORDER BY tree_no))::INT AS days_after

@@ -175,6 +175,7 @@ def _trees() -> list[dict]:
         12: (9.0,),
         13: (-41.0,),
         14: (1_000.0,),
+        15: (2_000.0,),
     }
     by_views = {1: (45.0, "vdp_views", 100.0), 2: (61.3,), 3: (33.1,)}
     models = {
