@@ -11,7 +11,7 @@ from functools import cached_property
 from itertools import accumulate
 from typing import Self
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,27 +91,26 @@ class VectorEncoder:
     @cached_property
     def slots(self) -> list[tuple[str, str | None]]:
         """What each slot stands for: a category and its value, or a measure and None."""
-        end = -1 if self.drop_last else None
-        one_hot = [(name, v) for name, values in self.vocabularies.items() for v in values[:end]]
+        one_hot = [(name, value) for name, values in self._blocks.items() for value in values]
         return [*one_hot, *((name, None) for name in self.measures)]
 
     def transform(self, listings: DataFrame) -> DataFrame:
         """Add the ``features`` column."""
-        terms = [f"{name}={value}" for name, value in self.slots if value is not None]
-        rows, inputs = listings, list(self.measures)
-        if terms:
-            # A single lookup of "name=value" terms fills all blocks at once.
-            own_terms = F.array(*(F.concat_ws("=", F.lit(n), n) for n in self.vocabularies))
-            one_hot = CountVectorizerModel.from_vocabulary(terms, "_terms", "_one_hot", binary=True)
-            rows = one_hot.transform(listings.withColumn("_terms", own_terms))
-            # Marked as binary, even a rare slot is a split candidate; otherwise MLlib would look
-            # for its threshold in a sample.
-            binary = [{"idx": slot} for slot in range(len(terms))]
-            attributes = {"attrs": {"binary": binary}, "num_attrs": len(terms)}
-            rows = rows.withMetadata("_one_hot", {"ml_attr": attributes})
-            inputs.insert(0, "_one_hot")
-        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-        return assembled.select(*listings.columns, "features")
+        indexes = [f"_{name}_index" for name in self._blocks]
+        blocks = [f"_{name}_block" for name in self._blocks]
+        rows = listings
+        for (name, values), index in zip(self._blocks.items(), indexes):
+            # Any value without a slot gets one extra, last index, which the encoder drops.
+            rows = StringIndexerModel.from_labels(values, name, index, "keep").transform(rows)
+        if blocks:
+            rows = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*blocks, *self.measures], outputCol="features")
+        return assembler.transform(rows).select(*listings.columns, "features")
+
+    @cached_property
+    def _blocks(self) -> dict[str, Sequence[str]]:
+        end = -1 if self.drop_last else None
+        return {name: values[:end] for name, values in self.vocabularies.items() if values[:end]}
 
 
 def assemble_training_features(spark: SparkSession, data_dir: str) -> DataFrame:

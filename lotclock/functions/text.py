@@ -1,31 +1,30 @@
-"""Reading the fields of a comma-separated line."""
-
-import math
+"""Reading the fields of a comma-separated line. ``text`` is a column name or a SQL expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotclock.functions.literals import text_literal
+
 # Padding is every character up to and including the space. Other Unicode spaces are content.
-_PADDING = "".join(map(chr, range(0x21)))
-_PLAIN_DIGITS = r"\A[0-9]{1,15}\z"
-_PADDED_NUMBER = (
+_PADDING = text_literal("".join(map(chr, range(0x21))))
+_PLAIN_DIGITS = text_literal(r"\A[0-9]{1,15}\z")
+_PADDED_NUMBER = text_literal(
     r"\A[\x00-\x20]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[\x00-\x20]*+\z"
 )
 
 
-def strip_padding(text: Column) -> Column:
+def strip_padding(text: str) -> Column:
     """Text without the spaces, tabs and control characters at its ends."""
     # Trimming by a set of characters is slow and seldom needed, so look at the end bytes first.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = (text >= "!") & (last_byte >= b"!")
-    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(_PADDING)))
+    unpadded = f"{text} >= '!' AND substring(binary({text}), -1, 1) >= binary('!')"
+    return F.expr(f"if({unpadded}, {text}, btrim({text}, {_PADDING}))")
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> Column:
     """The finite decimal number that the text spells, padding aside, or else null.
 
     A bare cast would also accept ``NaN``, ``Infinity``, ``12d`` and hexadecimal.
     """
-    number = text.try_cast("double")
-    well_formed = text.rlike(_PADDED_NUMBER) & (F.abs(number) < math.inf)
-    return F.when(text.rlike(_PLAIN_DIGITS) | well_formed, number)
+    number = f"try_cast({text} AS double)"
+    well_formed = f"{text} RLIKE {_PADDED_NUMBER} AND abs({number}) < double('inf')"
+    return F.expr(f"if({text} RLIKE {_PLAIN_DIGITS} OR ({well_formed}), {number}, NULL)")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lotclock.errors import ModelError
 from lotclock.fields import CATEGORIES, FEATURES, MEASURES
+from lotclock.functions.literals import double_literal, text_literal
 from lotclock.operators.bounded import collect_bounded
 from lotclock.operators.reshape import compute_once
 
@@ -111,7 +112,7 @@ class TreeEnsemble:
 
     def with_votes(self, listings: DataFrame, output: str = "tree_votes") -> DataFrame:
         """Add an array with each tree's own, unweighted value."""
-        return self._per_tree(listings, output, lambda _, node: _double(node.value))
+        return self._per_tree(listings, output, lambda _, node: double_literal(node.value))
 
     def with_leaves(self, listings: DataFrame, output: str = "leaves") -> DataFrame:
         """Add an array with the number of the node at which each tree's walk ends."""
@@ -189,17 +190,12 @@ def _walk(tree: Tree, outcome: Outcome, number: int = ROOT) -> str:
 
 
 def _weighted_value(_: int, node: Node) -> str:
-    return _double(node.weighted_value)
+    return double_literal(node.weighted_value)
 
 
 def _test(node: Node) -> str:
     if node.feature in CATEGORIES and node.category is not None:
-        # In hexadecimal, any text is a safe literal under any parser setting.
-        return f"_{node.feature} <=> string(X'{node.category.encode().hex()}')"
+        return f"_{node.feature} <=> {text_literal(node.category)}"
     if node.feature in MEASURES and node.threshold is not None:
-        return f"_{node.feature} <= {_double(node.threshold)}"
+        return f"_{node.feature} <= {double_literal(node.threshold)}"
     return "false"
-
-
-def _double(value: float) -> str:
-    return f"double('{float(value)!r}')"

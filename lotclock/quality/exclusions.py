@@ -47,18 +47,18 @@ def unlisted_codes(listings: DataFrame, codes: AllowedCodes) -> DataFrame:
     The usual slips are stray spaces and a final zero or small o in place of the capital O.
     """
 
-    def listed(code: Column) -> Column:
+    def listed(column: str) -> Column:
         field = F.col("field_name")
-        return F.coalesce(*(F.when(field == f, codes.listed(f, code)) for f in CODED_FIELDS))
+        return F.coalesce(*(F.when(field == f, codes.listed(f, column)) for f in CODED_FIELDS))
 
     values = rows_of({"field_name": name, "code": F.col(name)} for name in CODED_FIELDS)
-    mended = F.regexp_replace(F.trim("code"), r"[0o]\z", "O")
     return (
         listings.select("vehicle_id", values)
-        .where(F.isnotnull("code") & ~listed(F.col("code")))
+        .where(F.isnotnull("code") & ~listed("code"))
         .groupBy("field_name", "code")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("vehicle_id").alias("n_vehicles"))
-        .withColumn("likely_code", F.when(listed(mended), mended))
+        .withColumn("likely_code", F.regexp_replace(F.trim("code"), r"[0o]\z", "O"))
+        .withColumn("likely_code", F.when(listed("likely_code"), F.col("likely_code")))
     )
 
 

@@ -40,7 +40,7 @@ def profile_numbers(listings: DataFrame) -> DataFrame:
     fields = [name for name in NUMERIC_FIELDS if name in types]
     as_text = {name for name in fields if types[name] == "string"}
     numbers = {
-        f"_{name}": to_number(F.col(name)) if name in as_text else F.col(name).cast("double")
+        f"_{name}": to_number(name) if name in as_text else F.col(name).cast("double")
         for name in fields
     }
 

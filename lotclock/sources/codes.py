@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotclock.functions.literals import text_literal
 from lotclock.operators.bounded import collect_bounded
 
 # The make and model-year codes accepted by default. Every code ends in the capital letter O.
@@ -35,9 +36,10 @@ class AllowedCodes:
         rows = sorted(collect_bounded(table.select("field", "code"), MAX_CODES, "allowed codes"))
         return cls(*(tuple(code for f, code in rows if f == field) for field in CODED_FIELDS))
 
-    def listed(self, field: str, code: Column | None = None) -> Column:
-        """Whether the field's value, or ``code`` in its place, is on the field's list."""
-        return (F.col(field) if code is None else code).isin(list(getattr(self, field)))
+    def listed(self, field: str, column: str | None = None) -> Column:
+        """Whether the field's value, or that of ``column`` in its place, is on the field's list."""
+        codes = ", ".join(map(text_literal, getattr(self, field)))
+        return F.expr(f"{column or field} IN ({codes})" if codes else "false")
 
 
 DEFAULT_CODES = AllowedCodes()

@@ -94,10 +94,10 @@ class Feed:
     def from_archive(cls, lines: DataFrame, layout: FeedLayout) -> Self:
         """Read a table of archived lines, whose header is the line with the lowest ``line_id``."""
         # Finding the id first spares reading the text of every line.
-        first = lines.select("line_id").orderBy("line_id").first()
-        if first is None:
+        [first_id] = lines.agg(F.min("line_id")).first()
+        if first_id is None:
             return cls(lines, layout, None)
-        header = lines.where(F.col("line_id") == first.line_id).select("line").first()
+        header = lines.where(F.col("line_id") == first_id).select("line").first()
         return cls(lines, layout, header.line)
 
     def classified(self) -> DataFrame:
@@ -139,8 +139,8 @@ class Feed:
     def _split(self) -> DataFrame:
         return compute_once(self.lines, {"_fields": F.split("line", ",", self.layout.width + 1)})
 
-    def _raw(self, name: str) -> Column:
-        return F.expr(f"get(_fields, {self.layout.positions[name]})")
+    def _raw(self, name: str) -> str:
+        return f"get(_fields, {self.layout.positions[name]})"
 
     def _text(self, name: str) -> Column:
         return strip_padding(self._raw(name))

@@ -31,7 +31,7 @@ def evaluate(spark, column, values, schema="text string") -> list:
 def test_strip_padding_removes_only_characters_up_to_the_space(spark):
     texts = random_texts("a!é😀 \t\x00\x1f\x7f\xa0\u2003")
     expected = [text.strip(PADDING) for text in texts]
-    assert evaluate(spark, strip_padding(F.col("text")), texts) == expected
+    assert evaluate(spark, strip_padding("text"), texts) == expected
 
 
 def test_to_number_accepts_exactly_the_finite_decimals(spark):
@@ -41,7 +41,7 @@ def test_to_number_accepts_exactly_the_finite_decimals(spark):
         return float(text) if spelled and math.isfinite(float(text)) else None
 
     texts = [*ODD_NUMBERS, "9" * 400, "1\u2028", *random_texts("0123456789..eE+-dfx \x00")]
-    assert evaluate(spark, to_number(F.col("text")), texts) == list(map(expected, texts))
+    assert evaluate(spark, to_number("text"), texts) == list(map(expected, texts))
 
 
 def test_forecasts_are_truncated_toward_zero_and_dated_by_the_calendar(spark):
