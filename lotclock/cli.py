@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
@@ -21,6 +22,7 @@ from lotclock.storage.folders import replace_folder, require_apart
 _OPTION_KINDS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date] | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
@@ -63,6 +65,8 @@ def run(
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A failure that the library foresees is one line and exit status 1."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lotclock").setLevel(logging.INFO)
     try:
         run(build_session(f"lotclock {arguments['function'].__name__}"), **arguments)
     except LotclockError as failure:

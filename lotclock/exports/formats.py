@@ -46,33 +46,45 @@ def collect_predictions(
 ) -> DataFrame:
     """One row per vehicle, with all its forecasts as the ordered text entries of ``prediction``.
 
-    Equal forecasts travel as one entry and a count, and are repeated only in the final row, so a
-    vehicle with very many rows is as cheap to shuffle as any other. One with over ``max_entries``
-    has them dealt out over several rows and tasks; ``part`` is null in the first, then 1, 2, ...
+    Equal forecasts travel as one entry and a count, and are repeated only in the final row. A
+    vehicle with over ``max_entries`` forecasts has them dealt out over several rows, and so over
+    several tasks, before any list is built; ``part`` is null in its first row, then 1, 2, ...
     """
     keys = [*by, "vehicle_id"]
     values = [column for column in entry.values() if column != "vehicle_id"]
-    vehicles = (
-        forecasts.groupBy(*keys, *values)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*values, "copies"))).alias("counted"),
-            F.ceil(F.sum("copies") / max_entries).alias("n_parts"),
-        )
-    )
-    parts = vehicles.withColumn("part_no", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    counted = forecasts.groupBy(*keys, *values).agg(F.count("*").alias("copies"))
 
-    def repeated(counted: Column) -> Column:
-        sources = {"vehicle_id": F.col("vehicle_id"), **{name: counted[name] for name in values}}
+    def repeated(forecast: Column) -> Column:
+        sources = {"vehicle_id": F.col("vehicle_id"), **{name: forecast[name] for name in values}}
         text = F.struct(*(sources[column].cast("string").alias(n) for n, column in entry.items()))
-        share = F.ceil((counted["copies"] - F.col("part_no")) / F.col("n_parts"))
-        return F.array_repeat(text, share.cast("int"))
+        return F.array_repeat(text, forecast["copies"].cast("int"))
+
+    return (
+        _deal_out(counted, keys, max_entries)
+        .groupBy(*keys, "part")
+        .agg(F.sort_array(F.collect_list(F.struct(*values, "copies"))).alias("forecasts"))
+        .select(*keys, "part", F.flatten(F.transform("forecasts", repeated)).alias("prediction"))
+    )
 
-    return parts.repartition(*keys, "part_no").select(
-        *keys,
-        F.nullifzero("part_no").alias("part"),
-        F.flatten(F.transform("counted", repeated)).alias("prediction"),
+
+def _deal_out(counted: DataFrame, keys: Sequence[str], max_entries: int) -> DataFrame:
+    """Spread each oversized vehicle's ``copies`` evenly over as many parts as it needs."""
+    # At most one row for every ``max_entries`` forecasts, so safe to broadcast.
+    oversized = (
+        counted.groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
+        .agg(F.ceil(F.sum("copies") / max_entries).alias("n_parts"))
+        .where("n_parts > 1")
+    )
+    same_vehicle = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    n_parts, turn = F.coalesce("n_parts", F.lit(1)), F.col("turn")
+    dealt = {
+        "part": F.nullifzero(F.pmod(F.hash(*counted.columns) + turn, n_parts)),
+        "copies": F.ceil((F.col("copies") - turn) / n_parts),
+    }
+    return (
+        counted.join(F.broadcast(oversized), same_vehicle, "left")
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("copies", n_parts) - 1)))
+        .withColumns(dealt)
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotclock.features.vocabulary import count_values, index_categories
+from lotclock.features.vocabulary import count_values, index_categories, load_vocabularies
 from lotclock.fields import CATEGORIES, DAILY_MEASURES, MEASURES
 from lotclock.functions.holdout import side
 from lotclock.operators.bounded import broadcast_if_small, collect_bounded
@@ -122,10 +122,18 @@ def assemble_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assemble_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily feed as feature vectors whose slots mean what they meant in training."""
+def assemble_scoring_features(
+    spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
+) -> DataFrame:
+    """The daily feed as feature vectors whose slots mean what they meant in training.
+
+    The vocabularies are loaded from ``vocabulary_path``, or else learned from the train side.
+    """
     warehouse = Warehouse(spark, data_dir)
-    vocabularies = index_categories(warehouse.train_sales())
+    if vocabulary_path:
+        vocabularies = load_vocabularies(spark, vocabulary_path)
+    else:
+        vocabularies = index_categories(warehouse.train_sales())
     encoded = assemble_features(warehouse.daily_listings(), vocabularies, DAILY_MEASURES)
     return encoded.select(
         "line_id", "vehicle_id", "vector_size", "slots", "slot_values", "n_unseen"

@@ -1,5 +1,6 @@
 """Fitting boosted trees and random forests to days on sale, with MLlib."""
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,9 +18,13 @@ from lotclock.models.ensemble import ROOT, Node, Tree, TreeEnsemble
 from lotclock.models.store import Model
 from lotclock.storage.scratch import cached
 
+logger = logging.getLogger(__name__)
+
 # MLlib caches every training row with four bytes per slot, however sparse it was. Partitions are
-# sized by that, not by the far smaller input.
+# sized by that, not by the far smaller input, up to as many as Spark schedules well. Beyond that
+# they grow, and spill to the executors' disks.
 PARTITION_BYTES = 128 * 2**20
+MAX_PARTITIONS = 100_000
 # A small training set is still spread over a few tasks, unless they would have next to no rows.
 FEW_PARTITIONS = 8
 MIN_PARTITION_ROWS = 4_000
@@ -85,6 +90,8 @@ class TrainingSet:
             minInstancesPerNode=learner.min_leaf,
             seed=learner.seed,
         )
+        n_slots = len(self.encoder.slots)
+        logger.info("fitting %s to %d sales with %d slots", learner, self.n_records, n_slots)
         fitted = estimator.fit(self.vectors)
         trees = (
             _named_tree(tree._java_obj.rootNode(), self.encoder.slots, weight)
@@ -111,10 +118,7 @@ def training_set(sales: DataFrame, features: Sequence[str] = FEATURES) -> Iterat
         if n_records == 0:
             raise InputError("there are no eligible sales to train on")
         encoder = VectorEncoder.fit(rows, features)
-        n_partitions = max(
-            math.ceil(n_records * 4 * len(encoder.slots) / PARTITION_BYTES),
-            min(FEW_PARTITIONS, math.ceil(n_records / MIN_PARTITION_ROWS)),
-        )
+        n_partitions = _partition_count(n_records, len(encoder.slots))
         # MLlib draws its samples by position. In a fixed order, a partition that is recomputed
         # after an executor's loss gets the draws it had before.
         spread = rows.repartition(n_partitions).sortWithinPartitions(F.xxhash64(*rows.columns))
@@ -128,6 +132,11 @@ def train(sales: DataFrame, learner: Learner, features: Sequence[str] = FEATURES
         return prepared.fit(learner)
 
 
+def _partition_count(n_records: int, n_slots: int) -> int:
+    by_size = min(math.ceil(n_records * 4 * n_slots / PARTITION_BYTES), MAX_PARTITIONS)
+    return max(by_size, min(math.ceil(n_records / MIN_PARTITION_ROWS), FEW_PARTITIONS))
+
+
 def _named_tree(root, slots: Sequence[tuple[str, str | None]], weight: float) -> Tree:
     """An MLlib tree with each test on a vector slot turned into a test on a field."""
     tree, pending = {}, [(ROOT, root)]

@@ -1,5 +1,6 @@
 """Saving models, and keeping track of which one serves."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -10,6 +11,8 @@ from lotclock.errors import ModelError
 from lotclock.models.ensemble import Node, TreeEnsemble
 from lotclock.storage import files
 
+logger = logging.getLogger(__name__)
+
 MODEL_FILE = "model.json"
 
 
@@ -36,6 +39,7 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     ]
     ensemble = {"features": model.ensemble.features, "trees": trees}
     files.write_json(spark, f"{path}/{MODEL_FILE}", {**vars(model), "ensemble": ensemble})
+    logger.info("saved a model of %d trees to %s", len(trees), path)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
@@ -74,6 +78,7 @@ class ModelRegistry:
         """Make a saved version the serving one. An older version rolls back."""
         self.load(version)
         files.write_json(self.spark, f"{self.path}/serving.json", {"version": version})
+        logger.info("version %d of %s now serves", version, self.path)
 
     def serving_version(self) -> int | None:
         """The version that serves, if any does yet."""

@@ -1,5 +1,6 @@
 """Working through dated input so that a rerun repeats only what changed."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from lotclock.operators.bounded import MAX_DATES, collect_bounded
 from lotclock.storage.tables import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 
 def fingerprints_by_date(rows: DataFrame, date_column: str) -> dict[date, str]:
     """For each date, ascending, a short text that changes when the date's rows change."""
@@ -18,20 +21,18 @@ def fingerprints_by_date(rows: DataFrame, date_column: str) -> dict[date, str]:
     return {day: f"{n_rows}:{checksum}" for day, n_rows, checksum in sorted(found)}
 
 
-def merge_by_date(table: KeyedTable, changes: DataFrame, date_column: str) -> list[date]:
-    """Merge ``changes`` into ``table`` one date at a time, and return the dates that were merged.
+def merge_by_date(table: KeyedTable, changes: DataFrame, date_column: str) -> None:
+    """Merge ``changes`` into ``table`` one date at a time.
 
     Each merge records the dates merged so far. A date is skipped if it is there with the same
     rows, and merged again if late rows have come, so the table must ignore repeats.
     """
     merged = table.notes().get("merged", {})
-    done = []
     for day, fingerprint in fingerprints_by_date(changes, date_column).items():
         if merged.get(day.isoformat()) != fingerprint:
             merged[day.isoformat()] = fingerprint
             table.merge(changes.where(F.col(date_column) == day), merged=merged)
-            done.append(day)
-    return done
+            logger.info("merged %s into %s", day, table.path)
 
 
 def merged_dates(table: KeyedTable) -> list[date]:

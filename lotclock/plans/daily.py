@@ -1,5 +1,6 @@
 """Scoring the daily feed with a model that was trained earlier."""
 
+import logging
 from datetime import date
 from itertools import batched
 
@@ -20,6 +21,8 @@ from lotclock.storage.folders import partition_path, require_apart
 from lotclock.storage.scratch import scratch_folder
 from lotclock.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 RECEIPT_FILE = "_complete.json"
 
 
@@ -79,6 +82,7 @@ def backfill(
         write_line_folders(lines.where(F.col("run_date").isin(*days)), path, zip(days))
         for day in days:
             files.write_json(spark, receipt_file(day), receipts[day])
+        logger.info("scored %d feed dates from %s to %s", len(days), days[0], days[-1])
     return pending
 
 

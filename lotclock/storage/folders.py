@@ -1,5 +1,6 @@
 """Output folders that a rerun replaces."""
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lotclock.errors import ExportError
 from lotclock.storage import files
 
+logger = logging.getLogger(__name__)
+
 # How Spark names partition folders: these characters are percent-encoded, empty text is renamed.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -30,6 +33,7 @@ def replace_folder(rows: DataFrame, path: str, file_format: str = "parquet") ->
         if not name.startswith(("part-", "_", ".")):
             raise ExportError(f"{path} holds {name!r}, so it isn't the output of an earlier run")
     rows.write.mode("overwrite").format(file_format).save(path)
+    logger.info("wrote %s", path)
 
 
 def partition_path(path: str, keys: Sequence[str], values: Sequence[object]) -> str:

@@ -5,6 +5,7 @@ So readers never see half a batch, and a job that was stopped simply writes that
 A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -17,6 +18,8 @@ from lotclock.operators.bounded import distinct_dates, local_table
 from lotclock.storage import files
 from lotclock.storage.scratch import cached
 
+logger = logging.getLogger(__name__)
+
 COMMIT_FILE = "_commit.json"
 
 
@@ -50,6 +53,7 @@ class _NumberedFolders:
         writer = rows.to(self.schema).write.mode("overwrite").partitionBy(list(by))
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(number))
         files.write_json(self.spark, self._commit_file(number), commit)
+        logger.info("committed %s", self._folder(number))
 
 
 class SnapshotTable(_NumberedFolders):

@@ -130,20 +130,20 @@ class ForecastAlerts(StreamJob):
 
 
 def stream_score_daily_feed(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the serving table at ``path`` up to date with the daily feed, and return it."""
     warehouse = Warehouse(spark, data_dir)
     path = path or scratch_folder(spark, "serving-forecasts")
     job = ServingForecasts(spark, path, warehouse.saved_model("gbt"), warehouse.codes)
-    return job.catch_up(warehouse.daily_stream())
+    return job.catch_up(warehouse.daily_stream(files_per_batch))
 
 
 def stream_forecast_alerts(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Alerts for changes, such as price cuts, that shortened a forecast by five days or more."""
     warehouse = Warehouse(spark, data_dir)
     path = path or scratch_folder(spark, "forecast-alerts")
     job = ForecastAlerts(spark, path, warehouse.saved_model("gbt"), warehouse.codes)
-    return job.catch_up(warehouse.daily_stream())
+    return job.catch_up(warehouse.daily_stream(files_per_batch))

@@ -74,8 +74,8 @@ class MarketInventory(StreamJob):
 
 
 def stream_market_inventory(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Bring the daily figures per market at ``path`` up to date, and return them."""
     job = MarketInventory(spark, path or scratch_folder(spark, "market-inventory"))
-    return job.catch_up(Warehouse(spark, data_dir).daily_stream())
+    return job.catch_up(Warehouse(spark, data_dir).daily_stream(files_per_batch))

@@ -79,9 +79,10 @@ def _shifted(dates: Iterable[date], offsets: Sequence[int]) -> list[date]:
 
 
 def stream_match_scores_to_sales(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Each published forecast with the sales of its vehicle in the following four weeks."""
     warehouse = Warehouse(spark, data_dir)
     job = ScoreSaleMatcher(spark, path or scratch_folder(spark, "score-sale-pairs"))
-    return job.catch_up(scores_and_sales(warehouse.stream("score_log"), warehouse.history_stream()))
+    log = warehouse.stream("score_log", files_per_batch)
+    return job.catch_up(scores_and_sales(log, warehouse.history_stream(files_per_batch)))

@@ -111,19 +111,21 @@ class UnseenCategories(Monitor):
         super().apply(batch.join(self.known.read(), list(VALUE), "left_anti"), batch_id)
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The saved models' error over sliding four-week periods, as new sales are reported."""
     warehouse = Warehouse(spark, data_dir)
     path = path or scratch_folder(spark, "error-monitor")
     job = ErrorMonitor(spark, path, warehouse.saved_models(), warehouse.codes)
-    return job.catch_up(warehouse.history_stream())
+    return job.catch_up(warehouse.history_stream(files_per_batch))
 
 
 def stream_unseen_categories(
-    spark: SparkSession, data_dir: str, path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Markets, models, years and trims in the daily feed that no model was trained on."""
     warehouse = Warehouse(spark, data_dir)
     path = path or scratch_folder(spark, "unseen-categories")
     job = UnseenCategories(spark, path, warehouse.train_sales(), warehouse.codes)
-    return job.catch_up(warehouse.daily_stream())
+    return job.catch_up(warehouse.daily_stream(files_per_batch))

@@ -43,8 +43,10 @@ class TrainingTable(StreamJob):
         return self.sales.read().select(*self.COLUMNS)
 
 
-def stream_training_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def stream_training_table(
+    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Bring the training table at ``path`` up to date with the history feed, and return it."""
     warehouse = Warehouse(spark, data_dir)
     job = TrainingTable(spark, path or scratch_folder(spark, "training-table"), warehouse.codes)
-    return job.catch_up(warehouse.history_stream())
+    return job.catch_up(warehouse.history_stream(files_per_batch))

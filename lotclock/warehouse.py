@@ -32,7 +32,7 @@ class Warehouse:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its present and future files, oldest first."""
+        """A table as a stream of its files, oldest first. By default a batch takes all new ones."""
         reader = self.spark.readStream.schema(schemas.TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -38,8 +38,8 @@ EDGE_SCORES = [10_000.0, -10_000.0, -0.9, -2.5, 0.0, 41.0, 41.0, 41.9]
 
 
 @cache
-def awkward_tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     mondays = [date(2017, 4, 3) + timedelta(weeks=n) for n in range(11)] + [date(2017, 6, 18)]
     days = [date(2017, 5, 30) + timedelta(n) for n in range(14)]
     return {

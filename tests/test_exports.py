@@ -86,17 +86,18 @@ def test_labels_are_written_in_their_shortest_form_and_ordered_as_numbers(spark)
     assert written == list(map(repr, labels))
 
 
-def test_a_vehicle_too_large_for_one_line_continues_on_others(spark, tmp_path):
-    hot = [float(n % 3) for n in range(100)] + [9.0]
+@pytest.mark.parametrize("n_different", [3, 1_000])
+def test_a_vehicle_too_large_for_one_line_continues_on_others(spark, tmp_path, n_different):
+    hot = [float(n % n_different) for n in range(1_000)] + [9.0]
     rows = forecasts(spark, [*(("hot", None, days) for days in hot), ("other", None, 5.0)])
-    write_lines(formats.key_value_lines(rows, max_entries=30), str(tmp_path))
+    write_lines(formats.key_value_lines(rows, max_entries=300), str(tmp_path))
 
     documents = dict(line.split("\t") for line in written_lines(tmp_path))
     hot_keys = ['"veh::hot"', '"veh::hot"#1', '"veh::hot"#2', '"veh::hot"#3']
     assert list(documents) == [*hot_keys, '"veh::other"']
     parts = [json.loads(documents[key]) for key in hot_keys]
     assert [part.get("part") for part in parts] == [None, 1, 2, 3]
-    assert max(len(part["prediction"]) for part in parts) <= 30
+    assert max(len(part["prediction"]) for part in parts) <= 300
     entries = (entry for part in parts for entry in part["prediction"])
     assert Counter(int(entry["predicted_days"]) for entry in entries) == Counter(hot)
     assert verify_key_values(rows, str(tmp_path)) == {"n_vehicles": 2, "n_documents": 2}

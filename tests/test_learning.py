@@ -6,14 +6,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lotclock.errors import InputError
-from lotclock.features.encoding import VectorEncoder, assemble_features
-from lotclock.features.vocabulary import index_categories
+from lotclock.features.encoding import VectorEncoder, assemble_features, assemble_scoring_features
+from lotclock.features.vocabulary import category_vocabularies, index_categories
 from lotclock.fields import CATEGORIES, FEATURES, MEASURES
 from lotclock.models import experiments, inspection
 from lotclock.models.learners import Boosting, Forest, train, training_set
 from lotclock.scoring.active import forecast_active_listings
 from lotclock.warehouse import Warehouse
-from tests.support import assert_same_rows, rmse, sql_frame
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, assert_same_rows, rmse, sql_frame, write_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,14 @@ def test_both_encoders_give_the_same_vectors(spark, awkward_dir):
         assert row.features.toArray().tolist() == expected.tolist()
 
 
+def test_scoring_loads_saved_vocabularies_without_the_history(spark, awkward_dir, tmp_path):
+    path = str(tmp_path / "vocabularies")
+    category_vocabularies(spark, awkward_dir, path)
+    no_history = write_warehouse(tmp_path / "data", **{**awkward_tables(), "history_feed": []})
+    encoded = assemble_scoring_features(spark, no_history, path)
+    assert_matches_sql(encoded, assemble_scoring_features, awkward_dir)
+
+
 def test_unseen_values_can_be_refused(spark, awkward_dir):
     warehouse = Warehouse(spark, awkward_dir)
     vocabularies = index_categories(warehouse.sales())

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lotclock.exports.formats import document_lines
 from lotclock.features.encoding import assemble_training_features
 from lotclock.features.training_rows import prepare_forest_rows, split_holdout
 from lotclock.operators.bounded import lookup
@@ -42,6 +43,12 @@ def test_a_markets_top_ten_is_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
 
 
+def test_an_export_reads_and_scores_its_listings_once(spark, small_dir):
+    forecasts = score_active_with_saved_trees(spark, small_dir)
+    plan = executed_plan(document_lines(forecasts, ["model_name"], max_entries=5))
+    assert plan.split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("key")
     rows = spark.range(0, 90_000, 1, 8).select(key, F.xxhash64("id").alias("payload"))

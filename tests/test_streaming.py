@@ -78,9 +78,9 @@ def test_three_batches_with_a_stop_and_a_replay(
 def test_one_run_can_take_the_files_a_few_at_a_time(spark, awkward_dir, tmp_path):
     for rows in in_three_parts("daily_feed", keep_order=False):
         land(tmp_path / "data", daily_feed=rows)
-    job = MarketInventory(spark, str(tmp_path / "job"))
-    result = job.catch_up(Warehouse(spark, tmp_path / "data").daily_stream(files_per_batch=1))
-    assert job.seen.committed() == [0, 1, 2]
+    path = str(tmp_path / "job")
+    result = stream_market_inventory(spark, str(tmp_path / "data"), path, files_per_batch=1)
+    assert MarketInventory(spark, path).seen.committed() == [0, 1, 2]
     assert_matches_sql(result, stream_market_inventory, awkward_dir)
 
 
