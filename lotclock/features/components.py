@@ -4,10 +4,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotclock.features.cross_tabs import CELL, cross_tabs
+from lotclock.errors import SizeLimitError
+from lotclock.features.cross_tabs import LocalTabs, cross_tabs
 from lotclock.fields import FEATURES, MEASURES
-from lotclock.operators.bounded import collect_bounded, local_table
-from lotclock.storage.scratch import cached, checkpoint
+from lotclock.operators.bounded import local_table
+from lotclock.storage.scratch import cached
 from lotclock.warehouse import Warehouse
 
 SCHEMA = """
@@ -34,18 +35,14 @@ def covariance_matrix(listings: DataFrame) -> np.ndarray:
         ).first()
         if n < 2:
             return np.empty((0, 0))
-        tabs = cross_tabs(rows, MEASURES).where("category_value != '' AND other_value != ''")
-        tabs = checkpoint(tabs)
+        cells = cross_tabs(rows, MEASURES).where("category_value != '' AND other_value != ''")
+        tabs = LocalTabs.fetch(cells, MAX_CELLS)
+    if len(tabs.values) > MAX_SLOTS:
+        raise SizeLimitError(f"expected at most {MAX_SLOTS:,} category values, found more")
 
-    values = collect_bounded(tabs.where("category_name = other_name"), MAX_SLOTS, "category values")
-    slot = {(row.category_name, row.category_value): i for i, row in enumerate(values)}
-    together = np.zeros((len(values), len(values)))
-    for cell in collect_bounded(tabs.select(*CELL, "n_records"), MAX_CELLS, "table cells"):
-        i, j = slot[cell[:2]], slot[cell[2:4]]
-        together[i, j] = together[j, i] = cell.n_records
-
-    counts = together.diagonal()
-    sums = np.array([[row[name] for name in MEASURES] for row in values]).reshape(-1, len(MEASURES))
+    counts, sums = tabs.values.n_records.to_numpy(float), tabs.values[list(MEASURES)].to_numpy()
+    together = np.diag(counts)
+    together[tabs.own, tabs.other] = tabs.n_records
     deviations = np.sqrt(np.diagonal(among_measures))
     scale = np.divide(1, deviations, out=np.zeros(len(MEASURES)), where=varies)
     indicators = (together - np.outer(counts, counts) / n) / (n - 1)

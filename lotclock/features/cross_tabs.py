@@ -1,15 +1,22 @@
 """Contingency tables of the categories: all that linear methods need to know of one-hot data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import Self
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotclock.errors import SizeLimitError
 from lotclock.fields import CATEGORIES
 from lotclock.operators.reshape import rows_of
 
-CELL = ("category_name", "category_value", "other_name", "other_value")
+OWN = ["category_name", "category_value"]
+OTHER = ["other_name", "other_value"]
+CELL = [*OWN, *OTHER]
 
 
 def cross_tabs(listings: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -29,3 +36,29 @@ def cross_tabs(listings: DataFrame, amounts: Sequence[str]) -> DataFrame:
         .groupBy(*CELL)
         .agg(F.sum("n_records").alias("n_records"), *sums)
     )
+
+
+@dataclass(frozen=True)
+class LocalTabs:
+    """Contingency tables as arrays.
+
+    ``values`` has the totals of each category value. ``n_records[k]`` listings have both the value
+    at position ``own[k]`` and that at ``other[k]``; every such pair is there in both orders.
+    """
+
+    values: pd.DataFrame
+    own: np.ndarray
+    other: np.ndarray
+    n_records: np.ndarray
+
+    @classmethod
+    def fetch(cls, tabs: DataFrame, max_cells: int) -> Self:
+        """Collect the output of :func:`cross_tabs`, or raise if it has over ``max_cells`` rows."""
+        cells = tabs.limit(max_cells + 1).toArrow().to_pandas()
+        if len(cells) > max_cells:
+            raise SizeLimitError(f"expected at most {max_cells:,} table cells, found more")
+        is_total = cells.category_name == cells.other_name
+        values, pairs = cells[is_total], cells[~is_total]
+        positions = pd.MultiIndex.from_frame(values[OWN])
+        a, b = (positions.get_indexer(pd.MultiIndex.from_frame(pairs[key])) for key in (OWN, OTHER))
+        return cls(values, np.r_[a, b], np.r_[b, a], np.tile(pairs.n_records, 2))

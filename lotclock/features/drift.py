@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from lotclock.features.bins import bin_number
 from lotclock.features.splits import feature_values
 from lotclock.fields import DAILY_FEATURES, DAILY_MEASURES
-from lotclock.operators.bounded import collect_bounded, distinct_dates, lookup
+from lotclock.operators.bounded import MAX_DATES, collect_bounded
 from lotclock.operators.ranking import decile, rank_values
 from lotclock.operators.reshape import union_all
 from lotclock.storage.scratch import checkpoint
 from lotclock.warehouse import Warehouse
 
+DATE = "snapshot_date"
 BIN = ("feature_name", "category", "value")
 
 # Smaller shares are raised to this, so that a bin that one side lacks adds a finite amount.
@@ -27,36 +28,38 @@ def drift_by_snapshot(baseline: DataFrame, active: DataFrame) -> DataFrame:
     """
     values = baseline.select(feature_values(DAILY_FEATURES))
     per_value = checkpoint(values.groupBy(*BIN).agg(F.count("*").alias("n")))
-    cuts = _deciles(per_value)
+    n_baseline, cuts = _size_and_deciles(per_value)
 
     binned = active.withColumns({name: bin_number(F.col(name), cuts[name]) for name in cuts})
     observed = checkpoint(
-        binned.select("snapshot_date", feature_values(DAILY_FEATURES))
-        .groupBy("snapshot_date", *BIN)
+        binned.select(DATE, feature_values(DAILY_FEATURES))
+        .groupBy(DATE, *BIN)
         .agg(F.count("*").alias("n_active"))
     )
-    dates = F.lit(distinct_dates(observed, "snapshot_date")).cast("array<date>")
-    expected = _baseline_bins(per_value, cuts).withColumn("snapshot_date", F.explode(dates))
-
-    keys = ["snapshot_date", "feature_name"]
-    counts = ["n_baseline", "n_active"]
-    both = union_all([expected, observed])
-    bins = both.groupBy("snapshot_date", *BIN).agg(*(F.sum(n).alias(n) for n in counts))
-    totals = both.groupBy(*keys).agg(*(F.sum(n).alias(f"{n}_total") for n in counts))
-
-    p, q = (F.greatest(F.col(n) / F.col(f"{n}_total"), F.lit(MIN_SHARE)) for n in counts)
+    # Every listing is in one bin of each feature, so any one feature gives an extract's size.
+    one_feature = observed.where(F.col("feature_name") == DAILY_FEATURES[0])
+    sizes = dict(collect_bounded(one_feature.groupBy(DATE).sum("n_active"), MAX_DATES, "extracts"))
+    dates = F.lit(list(sizes)).cast("array<date>")
+    n_extract = F.map_from_arrays(dates, F.lit(list(sizes.values())))[F.col(DATE)]
+    expected = _baseline_bins(per_value, cuts).withColumn(DATE, F.explode(dates))
+
+    p = F.greatest(F.try_divide(F.sum("n_baseline"), F.lit(n_baseline)), F.lit(MIN_SHARE))
+    q = F.greatest(F.sum("n_active") / n_extract, F.lit(MIN_SHARE))
     return (
-        lookup(bins, totals, keys)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_bins"), F.sum((q - p) * F.ln(q / p)).alias("drift_index"))
+        union_all([expected, observed])
+        .groupBy(DATE, *BIN)
+        .agg(((q - p) * F.ln(q / p)).alias("drift"))
+        .groupBy(DATE, "feature_name")
+        .agg(F.count("*").alias("n_bins"), F.sum("drift").alias("drift_index"))
     )
 
 
-def _deciles(per_value: DataFrame) -> dict[str, list[float]]:
+def _size_and_deciles(per_value: DataFrame) -> tuple[int, dict[str, list[float]]]:
     ranked = rank_values(per_value.where(F.isnotnull("value")), ["feature_name"])
-    deciles = ranked.groupBy("feature_name").agg(F.array(*map(decile, range(1, 10))))
-    found = dict(collect_bounded(deciles, len(DAILY_MEASURES), "measures"))
-    return {name: found.get(name, []) for name in DAILY_MEASURES}
+    summary = ranked.groupBy("feature_name").agg(F.sum("n"), F.array(*map(decile, range(1, 10))))
+    found = collect_bounded(summary, len(DAILY_MEASURES), "measures")
+    cuts = {name: [] for name in DAILY_MEASURES} | {name: deciles for name, _, deciles in found}
+    return max((size for _, size, _ in found), default=0), cuts
 
 
 def _baseline_bins(per_value: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:

@@ -6,18 +6,16 @@ so the sales are read once however many sweeps follow.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotclock.features.cross_tabs import CELL, cross_tabs
+from lotclock.features.cross_tabs import OTHER, OWN, LocalTabs, cross_tabs
 from lotclock.fields import CATEGORIES
 from lotclock.operators.bounded import local_table
 from lotclock.storage.scratch import checkpoint
 from lotclock.warehouse import Warehouse
 
 SCHEMA = "category_name string, category_value string, n_records bigint, effect_days double"
-OWN, OTHER = list(CELL[:2]), list(CELL[2:])
 
 # Up to this many table cells are swept as arrays; more than that, with joins.
 MAX_LOCAL_CELLS = 500_000
@@ -32,35 +30,27 @@ def category_effects(
     """Each category value's effect. ``shrinkage`` counts as that many sales with no effect."""
     tabs = checkpoint(cross_tabs(sales, ["days"]))
     n_cells, mean_days = tabs.agg(F.count("*"), F.sum("days") / F.sum("n_records")).first()
+    tabs = tabs.withColumn("excess", F.col("days") - F.col("n_records") * mean_days)
+    if n_cells > max_local_cells:
+        return _sweep_tables(tabs, n_sweeps, shrinkage)
+    rows = _sweep_arrays(LocalTabs.fetch(tabs, max_local_cells), n_sweeps, shrinkage)
+    return local_table(sales.sparkSession, rows, SCHEMA)
 
-    excess = F.col("days") - F.col("n_records") * mean_days
-    values = tabs.where("category_name = other_name").select(
-        *OWN, "n_records", excess.alias("excess")
-    )
-    one_way = tabs.where("category_name != other_name")
-    links = one_way.select(*OWN, *OTHER, "n_records").union(
-        one_way.select(*OTHER, *OWN, "n_records")
-    )
-    sweep = _sweep_arrays if 0 < n_cells <= max_local_cells else _sweep_tables
-    return sweep(values, links, n_sweeps if n_cells else 0, shrinkage)
 
-
-def _sweep_arrays(values: DataFrame, links: DataFrame, n_sweeps: int, shrinkage: float):
-    totals, cells = values.toArrow().to_pandas(), links.toArrow().to_pandas()
-    slots = pd.MultiIndex.from_frame(totals[OWN])
-    own, other = (slots.get_indexer(pd.MultiIndex.from_frame(cells[key])) for key in (OWN, OTHER))
-
-    effects = np.zeros(len(totals))
+def _sweep_arrays(tabs: LocalTabs, n_sweeps: int, shrinkage: float) -> list[tuple]:
+    values, effects = tabs.values, np.zeros(len(tabs.values))
     for name in CATEGORIES * n_sweeps:
-        explained = np.bincount(own, cells.n_records * effects[other], minlength=len(totals))
-        updated = (totals.excess - explained) / (totals.n_records + shrinkage)
-        effects = np.where(totals.category_name == name, updated, effects)
+        explained = np.bincount(tabs.own, tabs.n_records * effects[tabs.other], len(values))
+        updated = (values.excess - explained) / (values.n_records + shrinkage)
+        effects = np.where(values.category_name == name, updated, effects)
+    return list(zip(values.category_name, values.category_value, values.n_records, effects))
 
-    rows = zip(totals.category_name, totals.category_value, totals.n_records, effects)
-    return local_table(values.sparkSession, list(rows), SCHEMA)
 
+def _sweep_tables(tabs: DataFrame, n_sweeps: int, shrinkage: float) -> DataFrame:
+    values = tabs.where("category_name = other_name").select(*OWN, "n_records", "excess")
+    pairs = tabs.where("category_name != other_name")
+    links = pairs.select(*OWN, *OTHER, "n_records").union(pairs.select(*OTHER, *OWN, "n_records"))
 
-def _sweep_tables(values: DataFrame, links: DataFrame, n_sweeps: int, shrinkage: float):
     effects = values.withColumn("effect_days", F.lit(0.0))
     for name in CATEGORIES * n_sweeps:
         in_turn = F.col("category_name") == name
