@@ -1,10 +1,12 @@
 """How much of the wide one-hot feature space a few principal components keep."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotclock.errors import SizeLimitError
+from lotclock.errors import ModelError
 from lotclock.features.cross_tabs import LocalTabs, cross_tabs
 from lotclock.fields import FEATURES, MEASURES
 from lotclock.operators.bounded import local_table
@@ -15,17 +17,40 @@ SCHEMA = """
     component_no int, component_variance double, variance_share double, cumulative_share double
 """
 
-# The covariance matrix has a row per slot and is decomposed in one process.
-MAX_SLOTS = 10_000
-MAX_CELLS = 5_000_000
+# The pairs of category values that occur together have to fit in one process.
+MAX_CELLS = 10_000_000
+MAX_RESTARTS = 500
 
 
-def covariance_matrix(listings: DataFrame) -> np.ndarray:
+@dataclass(frozen=True)
+class Covariance:
     """The sample covariance of all category indicators followed by the standardized measures.
 
-    Spark reduces the listings to contingency tables and moments, without building any vector.
-    The matrix is empty if there are fewer than two listings.
+    The indicators' block is never spelled out, as it would grow with the vocabularies squared.
     """
+
+    n: int
+    tabs: LocalTabs
+    with_measures: np.ndarray
+    among_measures: np.ndarray
+
+    def diagonal(self) -> np.ndarray:
+        """The variance of each slot."""
+        counts = self.tabs.values.n_records.to_numpy(float)
+        return np.r_[counts * (1 - counts / self.n) / (self.n - 1), self.among_measures.diagonal()]
+
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        """The product of the matrix with the columns of ``vectors``."""
+        counts = self.tabs.values.n_records.to_numpy(float)[:, None]
+        upper, lower = np.vsplit(vectors, [len(counts)])
+        together = counts * upper + np.column_stack([self.tabs.sum_over_others(v) for v in upper.T])
+        indicators = (together - counts * (counts.T @ upper) / self.n) / (self.n - 1)
+        measures = self.with_measures.T @ upper + self.among_measures @ lower
+        return np.vstack([indicators + self.with_measures @ lower, measures])
+
+
+def feature_covariance(listings: DataFrame) -> Covariance | None:
+    """Reduce two or more listings to contingency tables and moments, without building vectors."""
     with cached(listings.select(*FEATURES)) as rows:
         n, means, varies, among_measures = rows.agg(
             F.count("*"),
@@ -34,31 +59,43 @@ def covariance_matrix(listings: DataFrame) -> np.ndarray:
             F.array(*(F.array(*(F.covar_samp(a, b) for b in MEASURES)) for a in MEASURES)),
         ).first()
         if n < 2:
-            return np.empty((0, 0))
+            return None
         cells = cross_tabs(rows, MEASURES).where("category_value != '' AND other_value != ''")
         tabs = LocalTabs.fetch(cells, MAX_CELLS)
-    if len(tabs.values) > MAX_SLOTS:
-        raise SizeLimitError(f"expected at most {MAX_SLOTS:,} category values, found more")
 
-    counts, sums = tabs.values.n_records.to_numpy(float), tabs.values[list(MEASURES)].to_numpy()
-    together = np.diag(counts)
-    together[tabs.own, tabs.other] = tabs.n_records
     deviations = np.sqrt(np.diagonal(among_measures))
     scale = np.divide(1, deviations, out=np.zeros(len(MEASURES)), where=varies)
-    indicators = (together - np.outer(counts, counts) / n) / (n - 1)
-    mixed = (sums - np.outer(counts, means)) * scale / (n - 1)
-    return np.block([[indicators, mixed], [mixed.T, among_measures * np.outer(scale, scale)]])
+    centred_sums = tabs.values[list(MEASURES)].to_numpy() - np.outer(tabs.values.n_records, means)
+    with_measures = centred_sums * scale / (n - 1)
+    return Covariance(n, tabs, with_measures, among_measures * np.outer(scale, scale))
+
+
+def leading_eigenvalues(covariance: Covariance, count: int, tolerance: float = 1e-7) -> np.ndarray:
+    """The greatest eigenvalues in descending order, by restarted block Krylov iteration.
+
+    Iterating on a block, rather than on one vector, finds equal eigenvalues as often as they occur.
+    """
+    vectors = np.random.default_rng(0).standard_normal((len(covariance.diagonal()), 2 * count))
+    for _ in range(MAX_RESTARTS):
+        images = covariance.times(vectors)
+        basis, _ = np.linalg.qr(np.hstack([vectors, images, covariance.times(images)]))
+        values, rotation = np.linalg.eigh(basis.T @ covariance.times(basis))
+        values, vectors = values[::-1][:count], basis @ rotation[:, ::-1][:, : 2 * count]
+        residuals = covariance.times(vectors[:, :count]) - vectors[:, :count] * values
+        if np.linalg.norm(residuals) <= tolerance:
+            return values.clip(min=0)
+    raise ModelError("the principal components didn't converge")
 
 
 def principal_components(listings: DataFrame, n_components: int = 10) -> DataFrame:
     """The variance along the leading components, and its share of the total."""
-    covariance = covariance_matrix(listings)
-    variances = np.linalg.eigvalsh(covariance)[::-1][:n_components].clip(min=0)
-    total = covariance.trace()
-    rows = [
-        (no, variance, variance / total if total else None, so_far / total if total else None)
-        for no, (variance, so_far) in enumerate(zip(variances, variances.cumsum()), start=1)
-    ]
+    rows = []
+    if covariance := feature_covariance(listings):
+        variances = leading_eigenvalues(covariance, n_components)
+        total = covariance.diagonal().sum()
+        for number, (variance, so_far) in enumerate(zip(variances, variances.cumsum()), start=1):
+            shares = (variance / total, so_far / total) if total else (None, None)
+            rows.append((number, variance, *shares))
     return local_table(listings.sparkSession, rows, SCHEMA)
 
 

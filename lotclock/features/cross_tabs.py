@@ -62,3 +62,7 @@ class LocalTabs:
         positions = pd.MultiIndex.from_frame(values[OWN])
         a, b = (positions.get_indexer(pd.MultiIndex.from_frame(pairs[key])) for key in (OWN, OTHER))
         return cls(values, np.r_[a, b], np.r_[b, a], np.tile(pairs.n_records, 2))
+
+    def sum_over_others(self, amounts: np.ndarray) -> np.ndarray:
+        """For each value, the sum over its listings of the ``amounts`` of their other values."""
+        return np.bincount(self.own, self.n_records * amounts[self.other], len(self.values))

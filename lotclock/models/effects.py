@@ -40,8 +40,7 @@ def category_effects(
 def _sweep_arrays(tabs: LocalTabs, n_sweeps: int, shrinkage: float) -> list[tuple]:
     values, effects = tabs.values, np.zeros(len(tabs.values))
     for name in CATEGORIES * n_sweeps:
-        explained = np.bincount(tabs.own, tabs.n_records * effects[tabs.other], len(values))
-        updated = (values.excess - explained) / (values.n_records + shrinkage)
+        updated = (values.excess - tabs.sum_over_others(effects)) / (values.n_records + shrinkage)
         effects = np.where(values.category_name == name, updated, effects)
     return list(zip(values.category_name, values.category_value, values.n_records, effects))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotclock.evaluation.outcomes import identified_sales
+from lotclock.operators.joins import salted_join
 from lotclock.operators.reshape import union_all
 from lotclock.sources.scores import active_forecasts
 from lotclock.storage.scratch import scratch_folder
@@ -30,7 +31,7 @@ class ScoreSaleMatcher(StreamJob):
 
     Both sides are stored by date. A batch joins what it adds to each with the dates in reach on
     the other, so every pair comes about exactly once, when the later of its two rows arrives.
-    Unlike a join inside the stream, these joins let Spark split a frequent vehicle over tasks.
+    Unlike a join inside the stream, these joins can split a frequent vehicle over tasks.
     """
 
     EVENT_SCHEMA = """
@@ -55,8 +56,11 @@ class ScoreSaleMatcher(StreamJob):
         self.events.append(batch, batch_id)
         arrived, dates = self.events.read_batch(batch_id), self.events.dates_of(batch_id)
         later = self.events.read_before(batch_id + 1, _shifted(dates, self.delays))
-        earlier = self.events.read_before(batch_id, _shifted(dates, [-n for n in self.delays]))
-        self.pairs.append(self._pair(arrived, later).union(self._pair(earlier, arrived)), batch_id)
+        pairs = self._pair(arrived, later)
+        if batch_id > 0:
+            earlier = self.events.read_before(batch_id, _shifted(dates, [-n for n in self.delays]))
+            pairs = pairs.union(self._pair(earlier, arrived))
+        self.pairs.append(pairs, batch_id)
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("run_date")
@@ -67,7 +71,7 @@ class ScoreSaleMatcher(StreamJob):
         sales = with_sales.where(F.isnotnull("line_id")).select(*SALE, day.alias("feed_date"))
         in_reach = F.datediff("feed_date", "run_date").between(self.delays[0], self.delays[-1])
         return (
-            scores.join(sales, "vehicle_id")
+            salted_join(scores, sales, "vehicle_id")
             .where(in_reach)
             .select(*SCORE, "run_date", "line_id", F.col("days").alias("actual_days"))
             .withColumn("error_days", F.col("predicted_days") - F.col("actual_days"))

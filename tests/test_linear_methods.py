@@ -3,9 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from lotclock.features.components import feature_principal_components
-from lotclock.fields import CATEGORIES, MEASURES
+from lotclock.features.components import feature_principal_components, principal_components
+from lotclock.fields import CATEGORIES, FEATURES, MEASURES
 from lotclock.models.baselines import ridge_days_baseline
 from lotclock.models.effects import category_effects, category_effects_on_days
 from lotclock.warehouse import Warehouse
@@ -81,6 +82,17 @@ def test_components_are_the_leading_eigenvalues_of_the_covariance(spark, data_di
     assert_same_rows(feature_principal_components(spark, data_dir).collect(), expected)
 
 
+@pytest.mark.parametrize("n_trims", [1, 30_000])
+def test_equal_eigenvalues_count_separately_for_any_vocabulary(spark, n_trims):
+    # Every trim is sold once in each of six markets, and nothing else varies.
+    n = 6 * n_trims
+    fields = {name: F.lit(1.0 if name in MEASURES else "") for name in FEATURES}
+    fields |= {"dma_code": F.expr("string(id % 6)"), "trim_id": F.expr("string(id div 6)")}
+    found = principal_components(spark.range(n).withColumns(fields)).collect()
+    expected = [1 / 6] * 5 + ([1 / n_trims] * 5 if n_trims > 1 else [0] * 5)
+    assert [row.component_variance * (n - 1) / n for row in found] == pytest.approx(expected)
+
+
 def test_effects_equal_backfitting_row_by_row(spark, data_dir):
     expected = backfit(sides(data_dir)[0], n_sweeps=10)
     assert_same_rows(category_effects_on_days(spark, data_dir).collect(), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotclock.errors import SizeLimitError
 from lotclock.operators.bounded import collect_bounded, local_table, lookup
+from lotclock.operators.joins import salted_join
 from lotclock.operators.ranking import (
     SlicedGroups,
     decile,
@@ -94,6 +95,15 @@ def test_keep_greatest_keeps_the_nulls_of_the_winning_row(spark):
     assert_same_rows(kept, [("a", 2, None), (None, 1, 3.0)])
 
 
+@pytest.mark.parametrize("rows_per_salt", [20, 1_000])
+def test_salted_join_gives_every_match_once(spark, rows, rows_per_salt):
+    others = [(key, n) for key in ("hot", "a", "alone", "absent", None) for n in range(50)]
+    right = local_table(spark, others, "key string, n int")
+    joined = salted_join(local_table(spark, rows, SCHEMA), right, "key", rows_per_salt)
+    expected = [(*row, n) for row in rows for key, n in others if key and key == row[0]]
+    assert_same_rows(joined.collect(), expected)
+
+
 def test_collect_bounded_raises_rather_than_cutting_off(spark):
     assert len(collect_bounded(spark.range(5), 5, "ids")) == 5
     with pytest.raises(SizeLimitError, match="at most 5 ids"):
