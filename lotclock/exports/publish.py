@@ -39,7 +39,7 @@ def publish_runs(
         yield from collect_bounded(keys.distinct(), MAX_FOLDERS, "export folders")
 
     write_line_folders(lines, path, covered(), single_file)
-    return read_line_folders(log.sparkSession, path, keys.schema.toDDL().replace(" NOT NULL", ""))
+    return read_line_folders(log.sparkSession, path, keys.schema.toDDL())
 
 
 def reconcile(log: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -66,7 +66,7 @@ def reconcile(log: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
             F.sum("n_predictions").alias("n_entries"),
         )
     )
-    counts = checkpoint(logged.join(written, list(by), "full").fillna(0))
+    counts = checkpoint(logged.join(written, list(by), "left").fillna(0))
     wrong = counts.where("n_documents != n_vehicles - n_lost OR n_entries != n_scores - n_failed")
     if example := wrong.first():
         raise ExportError(f"the export doesn't match the score log: {example.asDict()}")

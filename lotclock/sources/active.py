@@ -57,16 +57,16 @@ def _fits(given: DataType, wanted: DataType) -> bool:
 
 
 def _in_delivered_order(merged: DataFrame) -> DataFrame:
-    """Put the columns in the order of a file that has them all.
+    """Put the columns in their standard order, or else in that of a file that has them all.
 
-    Spark lists the first file's columns first, which would shift the positions if that file
-    lacks a column in the middle.
+    Spark lists the first file's columns first and those in folder names last, which would shift
+    the positions.
     """
-    standard = StructType.fromDDL(schemas.ACTIVE_LISTINGS).names
-    if merged.columns == standard[: len(merged.columns)]:
-        return merged
-    complete = merged.dropna().select("_metadata.file_path").first()
-    if complete is None:
-        return merged
-    order = merged.sparkSession.read.parquet(files.path_of(complete.file_path)).columns
-    return merged.select(*order, *(name for name in merged.columns if name not in order))
+    order = StructType.fromDDL(schemas.ACTIVE_LISTINGS).names
+    if not set(order[:REQUIRED_COLUMNS]) <= set(merged.columns):
+        complete = merged.dropna().select("_metadata.file_path").first()
+        if complete is None:
+            return merged
+        order = merged.sparkSession.read.parquet(files.path_of(complete.file_path)).columns
+    leading = [name for name in order if name in merged.columns]
+    return merged.select(*leading, *(name for name in merged.columns if name not in leading))

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Raise unless ``path``, which may be a glob pattern, matches something."""
     system, location = _locate(spark, path)

@@ -14,6 +14,7 @@ from lotclock.operators.eligibility import ACTIVE_LISTINGS, DAILY_LISTINGS, SALE
 from lotclock.sources import schemas
 from lotclock.sources.codes import AllowedCodes
 from lotclock.sources.feeds import DAILY, HISTORY, Feed
+from lotclock.storage import files
 
 
 class Warehouse:
@@ -24,8 +25,10 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        """Where a table lies. Raises if it isn't there."""
+        path = f"{self.folder}/{name}.parquet"
+        files.require(self.spark, path, f"table {name}")
+        return path
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
@@ -36,7 +39,9 @@ class Warehouse:
         reader = self.spark.readStream.schema(schemas.TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a glob pattern the path may be a single file; a plain path has to be a folder.
+        if files.is_folder(self.spark, self.path(name)):
+            return reader.parquet(self.path(name))
+        # A stream can follow a single file only by way of a glob pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def latest(self, name: str, column: str) -> date | None:

@@ -133,6 +133,13 @@ def test_sorted_files_give_the_rows_in_order_when_read_by_name(spark, awkward_di
     assert max(map(len, files)) < len(keys) / 4
 
 
+def test_reconciling_ignores_runs_that_the_log_no_longer_holds(spark, tmp_path):
+    for model_name in "ab":
+        data_dir = log_of(tmp_path / model_name, (model_name, "1", 5.0))
+        counts = publish.reconcile_export_counts(spark, data_dir, str(tmp_path / "out")).collect()
+        assert [(row.model_name, row.n_documents) for row in counts] == [(model_name, 1)]
+
+
 def test_a_lost_document_fails_the_checks(spark, tmp_path):
     log = Warehouse(spark, log_of(tmp_path / "data", ("a", "1", 5.0), ("a", "2", 5.0))).score_log()
     incomplete = active_forecasts(log).where("vehicle_id = '1'")
