@@ -25,17 +25,17 @@ class Warehouse:
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where a table lies. Raises if it isn't there."""
-        path = f"{self.folder}/{name}.parquet"
-        files.require(self.spark, path, f"table {name}")
-        return path
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
+        files.require(self.spark, self.path(name), f"table {name}")
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first. By default a batch takes all new ones."""
+        files.require(self.spark, self.path(name), f"table {name}")
         reader = self.spark.readStream.schema(schemas.TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

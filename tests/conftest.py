@@ -16,6 +16,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Most generated code runs only once here, so the optimizing compiler is wasted on it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with summer time, to expose any result that depends on the zone.

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -10,25 +12,34 @@ from lotclock.crosscheck import RELATIONS, crosscheck_sql
 from tests.support import as_if_large, assert_matches_sql
 
 STATED = [query for query in warehouse_queries() if crosscheck_sql(query)]
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 
-def test_every_sql_file_belongs_to_a_query():
-    files = set(Path(lotclock.__file__).parent.rglob("*.sql")) - {RELATIONS}
-    assert {file.stem for file in files} == {query.__name__ for query in STATED}
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def warehouse_name(request):
+    return request.param
+
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, warehouse_name):
+    """The outcome for each selected query. On data this small they run well side by side."""
+    data_dir = request.getfixturevalue(warehouse_name)
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
 
-@each_query
-def test_on_the_sample_tables(spark, small_dir, query):
-    assert assert_matches_sql(query(spark, small_dir), query, small_dir) > 0
+    def compare(query) -> int:
+        return assert_matches_sql(query(spark, data_dir), query, data_dir)
 
+    plans = as_if_large(spark) if warehouse_name == "awkward_dir" else nullcontext()
+    with plans, ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
 
-@each_query
-def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_dir, query):
-    with as_if_large(spark):
-        assert assert_matches_sql(query(spark, awkward_dir), query, awkward_dir) > 0
+
+def test_every_sql_file_belongs_to_a_query():
+    files = set(Path(lotclock.__file__).parent.rglob("*.sql")) - {RELATIONS}
+    assert {file.stem for file in files} == {query.__name__ for query in STATED}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), query, empty_dir)
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, warehouse_name, query):
+    n_rows = comparisons[query].result()
+    assert n_rows > 0 or warehouse_name == "empty_dir"
