@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotclock.errors import ModelError
@@ -27,6 +27,9 @@ MAX_NODES = 100_000
 # The JVM doesn't compile methods beyond 8,000 bytes to machine code, and scoring is then several
 # times slower. Trees are therefore evaluated in steps of about this many nodes.
 NODES_PER_STEP = 130
+# A larger tree or model would be too much for Spark's code generator, and is interpreted instead.
+MAX_COMPILED_TREE_NODES = 255
+MAX_COMPILED_NODES = 5_000
 
 
 class Node(NamedTuple):
@@ -104,6 +107,10 @@ class TreeEnsemble:
         A null measure counts as 0. A null, empty or unseen category just fails its tests.
         """
         rows, total = self._with_inputs(listings), "0D"
+        if not self._compilable():
+            summed = F.aggregate(self._interpreted(_weighted_value), F.lit(0.0), lambda a, b: a + b)
+            return compute_once(rows, {output: summed}).select(*listings.columns, output)
+
         for step, trees in enumerate(self._steps()):
             terms = [_walk(tree, _weighted_value) for tree in trees]
             rows = compute_once(rows, {f"_total_{step}": F.expr(" + ".join([total, *terms]))})
@@ -126,6 +133,11 @@ class TreeEnsemble:
         self, listings: DataFrame, output: str, outcome: Outcome, cumulative: bool = False
     ) -> DataFrame:
         rows, names = self._with_inputs(listings), []
+        if not self._compilable():
+            values = self._interpreted(outcome)
+            values = _running_sums(values) if cumulative else values
+            return compute_once(rows, {output: values}).select(*listings.columns, output)
+
         for trees in self._steps():
             numbered = enumerate(trees, start=len(names))
             walks = {f"_tree_{no}": F.expr(_walk(tree, outcome)) for no, tree in numbered}
@@ -146,6 +158,15 @@ class TreeEnsemble:
         }
         return compute_once(listings, inputs) if inputs else listings
 
+    def _compilable(self) -> bool:
+        sizes = [len(tree) for tree in self.trees]
+        return max(sizes) <= MAX_COMPILED_TREE_NODES and sum(sizes) <= MAX_COMPILED_NODES
+
+    def _interpreted(self, outcome: Outcome) -> Column:
+        """Every tree's outcome. Spark generates no code for the input of a lambda function."""
+        walks = ", ".join(_walk(tree, outcome) for tree in self.trees)
+        return F.expr(f"transform(array({walks}), outcome -> outcome)")
+
     def _steps(self) -> Iterator[list[Tree]]:
         step: list[Tree] = []
         for tree in self.trees:
@@ -193,6 +214,13 @@ def _weighted_value(_: int, node: Node) -> str:
     return double_literal(node.weighted_value)
 
 
+def _running_sums(values: Column) -> Column:
+    def extended(sums: Column, value: Column) -> Column:
+        return F.array_append(sums, F.zeroifnull(F.try_element_at(sums, F.lit(-1))) + value)
+
+    return F.aggregate(values, F.array().cast("array<double>"), extended)
+
+
 def _test(node: Node) -> str:
     if node.feature in CATEGORIES and node.category is not None:
         return f"_{node.feature} <=> {text_literal(node.category)}"

@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import accumulate
 
 import pytest
 
@@ -39,7 +40,10 @@ def walk(tree, listing) -> int:
     return number
 
 
-def test_scoring_equals_walking_the_trees_by_hand(spark):
+@pytest.mark.parametrize("interpreted", [False, True])
+def test_scoring_equals_walking_the_trees_by_hand(spark, monkeypatch, interpreted):
+    if interpreted:
+        monkeypatch.setattr("lotclock.models.ensemble.MAX_COMPILED_NODES", 0)
     rng = random.Random(5)
     model = TreeEnsemble.of([random_tree(rng) for _ in range(9)])
     rows = [
@@ -57,12 +61,21 @@ def test_scoring_equals_walking_the_trees_by_hand(spark):
     for row in results:
         assert row.leaves == [walk(tree, row) for tree in model.trees]
         ends = [tree[number] for tree, number in zip(model.trees, row.leaves)]
-        stages = [sum(node.weight * node.value for node in ends[: n + 1]) for n in range(9)]
+        stages = list(accumulate(node.weight * node.value for node in ends))
         assert row.tree_votes == [node.value for node in ends]
         assert row.stages == pytest.approx(stages)
         assert row.prediction == row.stages[-1]
 
 
+def test_a_model_of_hundreds_of_trees_can_score(spark):
+    rng = random.Random(8)
+    model = TreeEnsemble.of([random_tree(rng) for _ in range(500)])
+    listings = spark.range(8).selectExpr("'base' AS trim_id", "id AS price", "9 - id AS mileage")
+    for row in model.score(listings).collect():
+        ends = (tree[walk(tree, row)] for tree in model.trees)
+        assert row.prediction == pytest.approx(sum(node.weight * node.value for node in ends))
+
+
 @pytest.mark.parametrize(
     "node_no, feature, complaint", [(1, "colour", "unknown feature 'colour'"), (2, None, "no root")]
 )
