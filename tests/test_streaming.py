@@ -2,6 +2,8 @@
 
 import random
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -142,3 +144,25 @@ def test_the_service_trains_its_first_model_and_waits_for_growth_before_the_next
     run()
     assert files.list_partitions(spark, service.registry.path, "version") == ["1"]
     assert service.scorer.read().count() == warehouse.daily_listings().count()
+
+
+def test_serving_runs_until_one_of_its_streams_is_stopped(spark, tmp_path):
+    data_dir = write_warehouse(tmp_path / "data", **{**awkward_tables(), "history_feed": []})
+    path = str(tmp_path / "job")
+    service = ForecastService(spark, path)
+    service.registry.promote(service.registry.add(Model(always(30.0))))
+
+    with ThreadPoolExecutor(1) as pool:
+        serving = pool.submit(retraining.serve_forecasts, spark, data_dir, path, "100 milliseconds")
+        while len(spark.streams.active) < 2 and not serving.done():
+            time.sleep(0.1)
+        try:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+        serving.result()
+
+    assert spark.streams.active == []
+    assert {row.pred_days for row in service.scorer.read().collect()} == {30}
