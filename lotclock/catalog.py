@@ -3,9 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
-import lotclock
 from lotclock.plans.daily import score_daily
 from lotclock.plans.training import forest_train_and_score, gbt_backtest, gbt_train_and_score
 from lotclock.sources.ingest import ingest_active, ingest_daily, ingest_history
@@ -20,13 +20,30 @@ FILE_JOBS = (
     forest_train_and_score,
     score_daily,
 )
+QUERY_PACKAGES = (
+    "evaluation",
+    "exports",
+    "features",
+    "market",
+    "models",
+    "plans",
+    "quality",
+    "scoring",
+    "streaming",
+)
+
+
+def _query_modules() -> Iterator[ModuleType]:
+    for name in QUERY_PACKAGES:
+        package = importlib.import_module(f"lotclock.{name}")
+        for module_info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module_info.name)
 
 
 def warehouse_queries() -> list[Callable]:
     """The library's public functions of ``(spark, data_dir, ...)``, package by package."""
     found = []
-    for module_info in pkgutil.walk_packages(lotclock.__path__, "lotclock."):
-        module = importlib.import_module(module_info.name)
+    for module in _query_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             own = function.__module__ == module.__name__ and not name.startswith("_")
             if own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:

@@ -86,6 +86,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder from ``make_temporary_folder`` early. Any other path is left alone."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from lotclock.errors import InputError
 from lotclock.storage import files
 
 SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,51 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and continue from that table.
+
+    Unlike a checkpoint it is compressed, can be read column by column and has a known size.
+    """
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    """The table replaces the shuffles that led to it, so Spark may free them as the write ends."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.mode("append").parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Workspace:
+    """Stored tables for the steps of one job. They are removed when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``stored``, for a table that the job's result won't read."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        table = _store(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, once no later step needs them."""
+        for table in tables:
+            files.remove_temporary_folder(table.sparkSession, self._folders.pop(table))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard(*self._folders)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. What a lost executor held is recomputed."""
