@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 16_384
-
 
 def in_shared_groups(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs more than once, each with facts about its group.
@@ -13,7 +11,8 @@ def in_shared_groups(rows: DataFrame, key: str) -> DataFrame:
     and ``members_hash``, which is the same for groups of the same documents. A group is summed up,
     and joined back, in salted parts, so no task sees more than a part of it.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("short"))
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(n_salts)))
     facts = {
         "group_size": (F.sum, F.lit(1)),
         "first_id": (F.min, F.col("doc_id")),
