@@ -6,7 +6,7 @@ source a whole quota in each shard. A seed then selects the blocks: it shuffles
 into a ring and picks the block of the ring at which the source starts to hand out its quotas.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle
 
@@ -131,7 +131,9 @@ def apportion(sizes: np.ndarray, weights: np.ndarray, recipe: Recipe) -> Apporti
     return Apportionment(sizes, targets, block_words, quotas, first_blocks, recipe.max_epochs)
 
 
-def _select(plan: Apportionment, source: np.ndarray, size: np.ndarray, before: np.ndarray):
+def _select(
+    plan: Apportionment, source: np.ndarray, size: np.ndarray, before: np.ndarray
+) -> pa.ListArray:
     """The slices of documents that have ``before`` words ahead of them on their source's ring."""
     n_shards = plan.quotas.shape[1]
     # All sources' quotas lie end to end on one line, and so does each lap around a ring.
@@ -141,7 +143,8 @@ def _select(plan: Apportionment, source: np.ndarray, size: np.ndarray, before: n
     origins = low + laps + (before - plan.first_blocks[source] * plan.block_words)[:, None]
     starts, stops = np.maximum(origins, low), np.minimum(origins + size[:, None], high)
     taken = starts < stops
-    document, origins, starts, stops = taken.nonzero()[0], origins[taken], starts[taken], stops[taken]
+    document = taken.nonzero()[0]
+    origins, starts, stops = origins[taken], starts[taken], stops[taken]
 
     first = np.searchsorted(borders, starts, "right") - 1
     n_quotas = np.searchsorted(borders, stops) - first
@@ -189,14 +192,12 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     names = sorted(words, key=lambda name: (name is None, name))
     sizes = np.array([words[name] for name in names], np.int64)
     plan = apportion(sizes, recipe.weights_of(names), recipe)
-    shared_plan = spark.sparkContext.broadcast(plan)
     facts = list(zip(names, range(len(names)), sizes.tolist(), plan.targets.tolist()))
     sources = local_table(spark, facts, "name string, number long, source_size long, target double")
 
     @F.arrow_udf("array<struct<shard: long, start: long, length: long>>")
-    def select(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            yield _select(shared_plan.value, *(column.to_numpy() for column in columns))
+    def select(source: pa.Array, size: pa.Array, before: pa.Array) -> pa.Array:
+        return _select(plan, source.to_numpy(), size.to_numpy(), before.to_numpy())
 
     taken = F.aggregate("slices.length", F.lit(0).cast("long"), lambda total, more: total + more)
     return (
