@@ -53,10 +53,16 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, and the offsets at which each text's begin."""
-        if self._words_suffice:
+        if self._words_suffice and not self._spells_added_token(texts):
             return self._encode_by_word(texts)
         return _join([self._encode(text) for text in texts.cast(pa.large_binary()).to_pylist()])
 
+    def _spells_added_token(self, texts: pa.Array) -> bool:
+        """Added tokens are matched before a text is normalised, so there its case does matter."""
+        folded = raw_bytes(texts)[0].tobytes().lower()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return any(token.content.encode().lower() in folded for token in added)
+
     def _encode(self, text: bytes) -> bytes:
         texts = [text.decode(errors="replace")]
         (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -67,9 +73,9 @@ class BatchTokenizer:
         spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         encodings = np.fromiter(map(self._known.get, spellings), object, len(spellings))
         unseen = np.flatnonzero(np.equal(encodings, None))
-        only_letters = np.array([word.decode(errors="replace").isalpha() for word in spellings[unseen]])
+        alphabetic = np.array([w.decode(errors="replace").isalpha() for w in spellings[unseen]])
         for together in (True, False):
-            for places in map(list, batched(unseen[only_letters == together], _WORDS_PER_CALL)):
+            for places in map(list, batched(unseen[alphabetic == together], _WORDS_PER_CALL)):
                 encodings[places] = self._learn(spellings[places], together)
 
         ids, starts = _join(encodings)
