@@ -87,7 +87,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     features = per_text(lambda texts: to_lists(*_features(texts)), "array<long>", "text")
     size = F.sqrt(F.length("text"))
     # A long text has more features by chance, about as the root of its length.
-    usual = sample.agg(F.round(F.try_divide(F.sum(size * F.col("label")), F.sum(size)), 6)).first()[0]
+    toxic_share = F.try_divide(F.sum(size * F.col("label")), F.sum(size))
+    [usual] = sample.agg(F.round(toxic_share, 6)).first()
     if usual in (None, 0, 1):
         return np.zeros(0, np.int64)
     share = F.avg("label")
@@ -214,7 +215,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     identities: Identities = IDENTITY_TERMS,
-    swap_penalty: float = 0.1,
+    swap_penalty: float = 1.0,
     sparsity: float = 0.3,
     max_docs: int = 30_000,
     max_features: int = 50_000,
