@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotclock.errors import ExportError
-from lotclock.exports.formats import fits_in_key, split_key_values
+from lotclock.exports.formats import fits_in_key
 from lotclock.operators.bounded import local_table
+from lotclock.operators.ranking import number_rows
 from lotclock.storage import files
 from lotclock.storage.folders import replace_folder, replace_partitions
 
@@ -47,11 +48,30 @@ def read_line_folders(spark: SparkSession, path: str, key_schema: str) -> DataFr
     return spark.read.schema(schema).text(path).fillna("")
 
 
+def number_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to lines read from files their ``line_no``, from 1, in each folder's files by name."""
+    origin = {
+        "_file": F.input_file_name(),
+        "_block": F.input_file_block_start(),
+        "_read": F.monotonically_increasing_id(),
+    }
+    numbered = number_rows(lines.withColumns(origin), by, list(origin))
+    return numbered.select(*lines.columns, (F.col("place") + 1).alias("line_no"))
+
+
 def verify_key_values(listings: DataFrame, path: str) -> dict[str, int]:
     """Count the vehicles in ``listings`` and the documents at ``path``; raise if they differ."""
     n_vehicles = listings.where(fits_in_key()).agg(F.count_distinct("vehicle_id")).first()[0]
-    keys = split_key_values(read_lines(listings.sparkSession, path))
-    n_documents = keys.where(F.col("doc_key").endswith('"')).count()
+    n_documents = read_lines(listings.sparkSession, path).count()
     if n_documents != n_vehicles:
         raise ExportError(f"{path} has {n_documents:,} documents for {n_vehicles:,} vehicles")
     return {"n_vehicles": n_vehicles, "n_documents": n_documents}
+
+
+def verify_line_counts(forecasts: DataFrame, lines: DataFrame, by: Sequence[str]) -> None:
+    """Raise unless each folder has as many key/value lines as it has vehicles in ``forecasts``."""
+    n_vehicles = F.count_distinct("vehicle_id").alias("n_vehicles")
+    expected = forecasts.where(fits_in_key()).groupBy(*by).agg(n_vehicles)
+    counts = expected.join(lines.groupBy(*by).agg(F.count("*").alias("n_lines")), list(by), "left")
+    if example := counts.where("n_lines IS DISTINCT FROM n_vehicles").first():
+        raise ExportError(f"the export doesn't match its forecasts: {example.asDict()}")

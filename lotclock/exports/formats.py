@@ -33,70 +33,61 @@ LABELLED_ENTRY = {
     "predicted_date": "predicted_date",
 }
 
-# A line has to fit in a task's memory. A vehicle with more entries than this, several hundred
-# megabytes of them, continues on further lines that are numbered by a "part" field.
-MAX_LINE_ENTRIES = 4_000_000
+# A line is one JVM string, which ends just short of 2 GiB: about 25 million entries.
+MAX_LINE_BYTES = 2_000_000_000
 
 
 def collect_predictions(
-    forecasts: DataFrame,
-    by: Sequence[str] = (),
-    entry: Mapping[str, str] = ENTRY,
-    max_entries: int = MAX_LINE_ENTRIES,
+    forecasts: DataFrame, by: Sequence[str] = (), entry: Mapping[str, str] = ENTRY
 ) -> DataFrame:
-    """One row per vehicle, with all its forecasts as the ordered text entries of ``prediction``.
+    """One row per vehicle with ``forecasts``: the different ones in order, with their ``copies``.
 
-    Equal forecasts travel as one entry and a count, and are repeated only in the final row. A
-    vehicle with over ``max_entries`` forecasts has them dealt out over several rows, and so over
-    several tasks, before any list is built; ``part`` is null in its first row, then 1, 2, ...
+    Equal forecasts are counted before the shuffle, so a frequent vehicle's row is small too.
     """
     keys = [*by, "vehicle_id"]
     values = [column for column in entry.values() if column != "vehicle_id"]
-    counted = forecasts.groupBy(*keys, *values).agg(F.count("*").alias("copies"))
-
-    def repeated(forecast: Column) -> Column:
-        sources = {"vehicle_id": F.col("vehicle_id"), **{name: forecast[name] for name in values}}
-        text = F.struct(*(sources[column].cast("string").alias(n) for n, column in entry.items()))
-        return F.array_repeat(text, forecast["copies"].cast("int"))
-
     return (
-        _deal_out(counted, keys, max_entries)
-        .groupBy(*keys, "part")
+        forecasts.groupBy(*keys, *values)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*values, "copies"))).alias("forecasts"))
-        .select(*keys, "part", F.flatten(F.transform("forecasts", repeated)).alias("prediction"))
     )
 
 
-def _deal_out(counted: DataFrame, keys: Sequence[str], max_entries: int) -> DataFrame:
-    """Spread each oversized vehicle's ``copies`` evenly over as many parts as it needs."""
-    # At most one row for every ``max_entries`` forecasts, so safe to broadcast.
-    oversized = (
-        counted.groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
-        .agg(F.ceil(F.sum("copies") / max_entries).alias("n_parts"))
-        .where("n_parts > 1")
-    )
-    same_vehicle = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    n_parts, turn = F.coalesce("n_parts", F.lit(1)), F.col("turn")
-    dealt = {
-        "part": F.nullifzero(F.pmod(F.hash(*counted.columns) + turn, n_parts)),
-        "copies": F.ceil((F.col("copies") - turn) / n_parts),
-    }
-    return (
-        counted.join(F.broadcast(oversized), same_vehicle, "left")
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("copies", n_parts) - 1)))
-        .withColumns(dealt)
-    )
+def _line(opening: Column, entry: Mapping[str, str]) -> Column:
+    """``opening``, the entries of ``collect_predictions`` and the closing brackets.
+
+    Each different entry is rendered once and its text repeated.
+    """
+
+    def render(forecast: Column) -> Column:
+        values = (F.col(c) if c == "vehicle_id" else forecast[c] for c in entry.values())
+        text = _json(*(value.cast("string").alias(name) for name, value in zip(entry, values)))
+        return F.struct(text.alias("text"), forecast["copies"].alias("copies"))
+
+    def repeat(run: Column) -> Column:
+        earlier = F.repeat(F.concat(run["text"], F.lit(",")), (run["copies"] - 1).cast("int"))
+        return F.concat(earlier, run["text"])
+
+    def add_size(total: Column, run: Column) -> Column:
+        return total + (F.octet_length(run["text"]) + 1) * run["copies"]
+
+    def join(runs: Column) -> Column:
+        too_long = F.aggregate(runs, F.lit(0).cast("bigint"), add_size) > MAX_LINE_BYTES
+        complaint = F.concat(F.lit("too many forecasts for one line: vehicle "), "vehicle_id")
+        line = F.concat(opening, F.concat_ws(",", F.transform(runs, repeat)), F.lit("]}"))
+        return F.when(too_long, F.raise_error(complaint)).otherwise(line)
+
+    # Passing the runs through an array of one keeps them from being rendered for each use.
+    return F.transform(F.array(F.transform("forecasts", render)), join)[0].alias("line")
 
 
 def document_lines(
-    forecasts: DataFrame,
-    by: Sequence[str] = (),
-    entry: Mapping[str, str] = ENTRY,
-    max_entries: int = MAX_LINE_ENTRIES,
+    forecasts: DataFrame, by: Sequence[str] = (), entry: Mapping[str, str] = ENTRY
 ) -> DataFrame:
     """A JSON document per vehicle: ``{"vehicle_id":...,"prediction":[...]}``."""
-    documents = collect_predictions(forecasts, by, entry, max_entries)
-    return documents.select(*by, _json("vehicle_id", "part", "prediction").alias("line"))
+    opening = F.regexp_replace(_json("vehicle_id"), r"\}\z", ',"prediction":[')
+    return collect_predictions(forecasts, by, entry).select(*by, _line(opening, entry))
 
 
 def fits_in_key() -> Column:
@@ -109,17 +100,20 @@ def key_value_lines(
     by: Sequence[str] = (),
     entry: Mapping[str, str] = ENTRY,
     prefix: str = KEY_PREFIX,
-    max_entries: int = MAX_LINE_ENTRIES,
+    ordered: bool = False,
 ) -> DataFrame:
     """A line per vehicle for a document store: the quoted key, a tab and ``{"prediction":[...]}``.
 
-    Ids with a tab or a line break would corrupt the file, and are left out.
+    Ids with a tab or a line break would corrupt the file, and are left out. With ``ordered``, the
+    files that the lines are written to give them by ascending id when read in name order.
     """
     if re.search(_SEPARATORS, prefix):
         raise ExportError(f"the key prefix {prefix!r} holds a tab or a line break")
-    documents = collect_predictions(forecasts.where(fits_in_key()), by, entry, max_entries)
-    key = F.concat_ws("#", F.concat(F.lit(f'"{prefix}'), "vehicle_id", F.lit('"')), "part")
-    return documents.select(*by, F.concat_ws("\t", key, _json("part", "prediction")).alias("line"))
+    vehicles = collect_predictions(forecasts.where(fits_in_key()), by, entry)
+    if ordered:
+        vehicles = vehicles.orderBy(*by, "vehicle_id")
+    opening = F.concat(F.lit(f'"{prefix}'), "vehicle_id", F.lit('"\t{"prediction":['))
+    return vehicles.select(*by, _line(opening, entry))
 
 
 def flat_lines(
@@ -137,15 +131,12 @@ def flat_lines(
 
 
 def parse_documents(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Add each document's ``vehicle_id``, its ``part`` and its ``n_predictions``."""
-    schema = "vehicle_id string, part int, prediction array<struct<vehicle_id: string>>"
-    parsed = lines.select("*", F.inline(F.array(F.from_json(column, schema))))
-    return parsed.select(
-        *lines.columns,
-        F.coalesce("vehicle_id", F.get("prediction", 0)["vehicle_id"]).alias("vehicle_id"),
-        "part",
-        F.array_size("prediction").cast("bigint").alias("n_predictions"),
-    )
+    """Add each document's ``vehicle_id`` and ``n_predictions``, without building its entries."""
+    first_id = F.regexp_extract(column, r'\{"vehicle_id":"(?:[^"\\]|\\.)*+"', 0)
+    # Quotes inside values are escaped, so a brace, a quote and a letter always open an object.
+    n_objects = F.regexp_count(column, F.lit(r'\{"[A-Za-z]'))
+    id_ = F.from_json(F.concat(first_id, F.lit("}")), "vehicle_id string").vehicle_id
+    return lines.withColumns({"vehicle_id": id_, "n_predictions": n_objects.cast("bigint") - 1})
 
 
 def split_key_values(lines: DataFrame) -> DataFrame:

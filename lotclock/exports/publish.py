@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from lotclock.errors import ExportError
 from lotclock.exports import formats
 from lotclock.exports.files import (
+    number_lines,
     read_line_folders,
     read_lines,
     verify_key_values,
+    verify_line_counts,
     write_line_folders,
     write_lines,
 )
@@ -61,10 +63,7 @@ def reconcile(log: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
     written = (
         formats.parse_documents(lines)
         .groupBy(*by)
-        .agg(
-            F.count_if(F.isnull("part")).alias("n_documents"),
-            F.sum("n_predictions").alias("n_entries"),
-        )
+        .agg(F.count("*").alias("n_documents"), F.sum("n_predictions").alias("n_entries"))
     )
     counts = checkpoint(logged.join(written, list(by), "left").fillna(0))
     wrong = counts.where("n_documents != n_vehicles - n_lost OR n_entries != n_scores - n_failed")
@@ -115,6 +114,7 @@ def export_active_key_values(
     path: str | None = None,
     prefix: str = formats.KEY_PREFIX,
     run_date: date = DEFAULT_RUN_DATE,
+    ordered: bool = False,
 ) -> DataFrame:
     """Score the active listings with the saved forest and publish them as key/value lines."""
     path = path or scratch_folder(spark, "active-key-values")
@@ -122,11 +122,24 @@ def export_active_key_values(
     listings = warehouse.active_listings(COMPLETE_ACTIVE_LISTINGS)
     scored = warehouse.saved_model("forest").score(listings)
     forecasts = scored.withColumns(forecast_columns(run_date))
-    write_lines(formats.key_value_lines(forecasts, prefix=prefix), path)
+    write_lines(formats.key_value_lines(forecasts, prefix=prefix, ordered=ordered), path)
     verify_key_values(listings, path)
     return formats.split_key_values(read_lines(spark, path)).select("doc_key", "doc_json")
 
 
+def export_ordered_key_values(
+    spark: SparkSession, data_dir: str, path: str | None = None, prefix: str = formats.KEY_PREFIX
+) -> DataFrame:
+    """Publish each run's active scores as key/value files in order of id, for bulk loading."""
+    log = Warehouse(spark, data_dir).score_log()
+    forecasts = active_forecasts(log)
+    lines = formats.key_value_lines(forecasts, RUN, prefix=prefix, ordered=True)
+    written = publish_runs(lines, log, path or scratch_folder(spark, "ordered-key-values"))
+    verify_line_counts(forecasts, written, RUN)
+    numbered = formats.split_key_values(number_lines(written, RUN))
+    return numbered.select(*RUN, "line_no", "doc_key", "doc_json")
+
+
 def reconcile_export_counts(
     spark: SparkSession, data_dir: str, path: str | None = None
 ) -> DataFrame:

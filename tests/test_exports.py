@@ -1,14 +1,14 @@
 import json
 import random
-from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lotclock.errors import ExportError
 from lotclock.exports import formats, publish
-from lotclock.exports.files import verify_key_values, write_lines
+from lotclock.exports.files import verify_key_values, verify_line_counts, write_lines
 from lotclock.exports.ordered import sort_predictions_by_vehicle
 from lotclock.functions.dates import forecast_columns
 from lotclock.operators.bounded import local_table
@@ -86,23 +86,50 @@ def test_labels_are_written_in_their_shortest_form_and_ordered_as_numbers(spark)
     assert written == list(map(repr, labels))
 
 
-@pytest.mark.parametrize("n_different", [3, 1_000])
-def test_a_vehicle_too_large_for_one_line_continues_on_others(spark, tmp_path, n_different):
-    hot = [float(n % n_different) for n in range(1_000)] + [9.0]
-    rows = forecasts(spark, [*(("hot", None, days) for days in hot), ("other", None, 5.0)])
-    write_lines(formats.key_value_lines(rows, max_entries=300), str(tmp_path))
-
-    documents = dict(line.split("\t") for line in written_lines(tmp_path))
-    hot_keys = ['"veh::hot"', '"veh::hot"#1', '"veh::hot"#2', '"veh::hot"#3']
-    assert list(documents) == [*hot_keys, '"veh::other"']
-    parts = [json.loads(documents[key]) for key in hot_keys]
-    assert [part.get("part") for part in parts] == [None, 1, 2, 3]
-    assert max(len(part["prediction"]) for part in parts) <= 300
-    entries = (entry for part in parts for entry in part["prediction"])
-    assert Counter(int(entry["predicted_days"]) for entry in entries) == Counter(hot)
+def test_a_vehicle_with_millions_of_forecasts_gets_one_ordered_line(spark, tmp_path):
+    scores = ["if(id > 0, '7', '8') AS vehicle_id", "id % 3 + 8D AS prediction"]
+    rows = spark.range(4_000_003).selectExpr(*scores).withColumns(forecast_columns(RUN_DATE))
+    write_lines(formats.key_value_lines(rows), str(tmp_path))
+
+    def entry(days: int) -> str:
+        day = RUN_DATE + timedelta(days)
+        return f'{{"vehicle_id":"7","predicted_days":"{days}","predicted_date":"{day}"}}'
+
+    entries = ",".join(",".join([entry(days)] * 1_333_334) for days in (8, 9, 10))
+    is_exact = written_lines(tmp_path)[0] == f'"veh::7"\t{{"prediction":[{entries}]}}'
+    assert is_exact
     assert verify_key_values(rows, str(tmp_path)) == {"n_vehicles": 2, "n_documents": 2}
 
 
+def test_a_vehicle_too_large_for_any_line_is_named(spark, monkeypatch):
+    monkeypatch.setattr(formats, "MAX_LINE_BYTES", 500)
+    rows = forecasts(spark, [("small", None, 1.0), *[("huge", None, 1.0)] * 9])
+    with pytest.raises(SparkRuntimeException, match="one line: vehicle huge"):
+        formats.document_lines(rows).collect()
+
+
+def test_documents_are_read_back_whatever_their_ids_look_like(spark):
+    ids = ["", "{", '},{"vehicle_id":"x', "ends with \\", "$1}\n", "é😀"]
+    rows = forecasts(spark, [(name, None, 1.0) for n, name in enumerate(ids) for _ in range(n + 1)])
+    lines = formats.document_lines(rows, entry=formats.UPPER_CASE_ENTRY)
+    found = formats.parse_documents(lines).select("vehicle_id", "n_predictions").collect()
+    assert dict(found) == {name: n + 1 for n, name in enumerate(ids)}
+
+
+def test_ordered_key_values_ascend_by_id_across_files(spark, tmp_path):
+    ids = [*map(str, range(300)), "7 ", "7!", "é"]
+    data_dir = log_of(tmp_path / "data", *((model, name, 5.0) for model in "ab" for name in ids))
+    with as_if_large(spark), settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        export = publish.export_ordered_key_values(spark, data_dir, str(tmp_path / "out"), "k:")
+        rows = export.collect()
+
+    keys = [f'"k:{name}"' for name in sorted(ids, key=str.encode)]
+    files = part_files(tmp_path / f"out/run_date={RUN_DATE}/model_name=b")
+    written = [line for file in files for line in file.read_text("utf-8").splitlines()]
+    assert len(files) > 2 and [line.split("\t")[0] for line in written] == keys
+    assert sorted(row[2:4] for row in rows if row.model_name == "b") == list(enumerate(keys, 1))
+
+
 def test_a_rerun_leaves_no_stale_document_and_spares_other_runs(spark, tmp_path):
     out = str(tmp_path / "out")
     first = log_of(tmp_path / "1", ("a", "1", 5), ("a", "2", 5), ("b", "3", 5), ("c", "4", 5))
@@ -149,3 +176,17 @@ def test_a_lost_document_fails_the_checks(spark, tmp_path):
     write_lines(formats.key_value_lines(incomplete), str(tmp_path / "out"))
     with pytest.raises(ExportError, match="1 documents for 2 vehicles"):
         verify_key_values(log, str(tmp_path / "out"))
+
+
+def test_a_second_line_for_a_vehicle_fails_the_checks(spark, tmp_path):
+    log = Warehouse(spark, log_of(tmp_path / "data", ("a", "1", 5.0), ("a", "1", 6.0))).score_log()
+    by_score = [*RUN, "score_id"]
+    with pytest.raises(ExportError, match="doesn't match"):
+        publish.reconcile(log, formats.document_lines(active_forecasts(log), by_score), RUN)
+
+    lines = formats.key_value_lines(active_forecasts(log), by_score)
+    with pytest.raises(ExportError, match="doesn't match"):
+        verify_line_counts(log, lines, RUN)
+    write_lines(lines.select("line"), str(tmp_path / "out"))
+    with pytest.raises(ExportError, match="2 documents for 1 vehicles"):
+        verify_key_values(log, str(tmp_path / "out"))

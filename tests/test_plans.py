@@ -45,8 +45,8 @@ def test_a_markets_top_ten_is_cut_before_the_shuffle(spark, small_dir):
 
 def test_an_export_reads_and_scores_its_listings_once(spark, small_dir):
     forecasts = score_active_with_saved_trees(spark, small_dir)
-    plan = executed_plan(document_lines(forecasts, ["model_name"], max_entries=5))
-    assert plan.split("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = executed_plan(document_lines(forecasts, ["model_name"])).split("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
 
 
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
