@@ -52,6 +52,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    """The folder that holds a file or folder."""
+    return _locate(spark, qualified(spark, path))[1].getParent().toString()
+
+
 def path_of(uri: str) -> str:
     """A file's URI, as Spark reports it, as a path that reads exactly that file."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
@@ -114,9 +119,14 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
+    rename_over(spark, draft.toString(), path)
 
+
+def rename_over(spark: SparkSession, draft: str, path: str) -> None:
+    """Put a file in the place of another, or a folder in that of an empty one, in one step."""
+    system, location = _locate(spark, path)
     rename = _hadoop_class(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-    context.rename(draft, location, options)
+    context.rename(_locate(spark, draft)[1], location, options)

@@ -28,14 +28,35 @@ def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[
 
 
 def replace_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write ``rows`` in place of an earlier run's. A folder that holds anything else is refused."""
-    for name in files.list_names(rows.sparkSession, path):
+    """Write ``rows`` in place of an earlier run's. A folder that holds anything else is refused.
+
+    The new files are written beside the folder first, so a job that fails leaves it as it was.
+    """
+    spark = rows.sparkSession
+    earlier = files.list_names(spark, path)
+    for name in earlier:
         if not name.startswith(("part-", "_", ".")):
             raise ExportError(f"{path} holds {name!r}, so it isn't the output of an earlier run")
-    rows.write.mode("overwrite").format(file_format).save(path)
+    if earlier:
+        draft = files.make_temporary_folder(spark, files.parent(spark, path), "_draft")
+        rows.write.mode("append").format(file_format).save(draft)
+        _overwrite_with_nothing(spark, path)
+        files.rename_over(spark, draft, path)
+    else:
+        rows.write.mode("append").format(file_format).save(path)
     logger.info("wrote %s", path)
 
 
+def _overwrite_with_nothing(spark: SparkSession, path: str) -> None:
+    """Spark's overwrite mode with no rows, no partitions and no marker leaves an empty folder."""
+    no_files = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    writer = spark.range(0).selectExpr("id", "id AS key").write.partitionBy("key")
+    writer.options(**no_files).mode("overwrite").parquet(path)
+
+
 def partition_path(path: str, keys: Sequence[str], values: Sequence[object]) -> str:
     """The folder under ``path`` that holds the rows with these key values."""
     names = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values)
