@@ -1,5 +1,7 @@
 """Extracts of the listings on sale: Parquet files whose columns have changed over time."""
 
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, IntegralType, StructType
 
 from lotclock.errors import InputError
+from lotclock.operators.bounded import collect_bounded
 from lotclock.sources import schemas
 from lotclock.storage import files
 
 # Every extract has these many leading columns of the layout. Later ones may be absent.
 REQUIRED_COLUMNS = 13
+MAX_LAYOUTS = 10_000
 
 
 def read_active(spark: SparkSession, path: str) -> DataFrame:
@@ -57,16 +61,51 @@ def _fits(given: DataType, wanted: DataType) -> bool:
 
 
 def _in_delivered_order(merged: DataFrame) -> DataFrame:
-    """Put the columns in their standard order, or else in that of a file that has them all.
+    """Put the columns in their standard order, or else in that of the widest file.
 
     Spark lists the first file's columns first and those in folder names last, which would shift
-    the positions.
+    the positions. It also takes a renamed column for two, which are made one again here.
+    """
+    standard = StructType.fromDDL(schemas.ACTIVE_LISTINGS).names
+    layouts = [] if set(merged.columns) <= set(standard) else _layouts(merged)
+    columns = {name: F.col(_quoted(name)) for name in merged.columns}
+    order = []
+    for names in _spellings(layouts):
+        order.append(next((name for name in names if name in standard), names[0]))
+        columns[order[-1]] = F.coalesce(*map(columns.pop, names))
+    if not layouts or set(standard[:REQUIRED_COLUMNS]) <= set(columns):
+        order = [name for name in standard if name in columns]
+    return merged.select(*(columns[name].alias(name) for name in dict.fromkeys([*order, *columns])))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _layouts(merged: DataFrame) -> list[list[str]]:
+    """The columns of one file for each set of columns that files have values in, widest first."""
+    filled = F.array(*(F.count(_quoted(name)) > 0 for name in merged.columns)).alias("filled")
+    by_file = merged.groupBy("_metadata.file_path").agg(filled)
+    examples = by_file.groupBy("filled").agg(F.min("file_path"))
+    found = collect_bounded(examples, MAX_LAYOUTS, "layouts")
+    paths = sorted(files.path_of(uri) for _, uri in found)
+    return sorted((merged.sparkSession.read.parquet(path).columns for path in paths), key=len)[::-1]
+
+
+def _spellings(layouts: Sequence[Sequence[str]]) -> list[list[str]]:
+    """The names that each position of the widest layout goes by.
+
+    A name that the widest layout lacks must stand in the very place of a column that its own
+    layout lacks. Otherwise nothing tells what it holds.
     """
-    order = StructType.fromDDL(schemas.ACTIVE_LISTINGS).names
-    if not set(order[:REQUIRED_COLUMNS]) <= set(merged.columns):
-        complete = merged.dropna().select("_metadata.file_path").first()
-        if complete is None:
-            return merged
-        order = merged.sparkSession.read.parquet(files.path_of(complete.file_path)).columns
-    leading = [name for name in order if name in merged.columns]
-    return merged.select(*leading, *(name for name in merged.columns if name not in leading))
+    widest = layouts[0] if layouts else []
+    positions = {name: position for position, name in enumerate(widest)}
+    for layout in layouts:
+        for position, name in enumerate(layout):
+            if name in widest:
+                continue
+            in_step = all(positions.get(other, at) == at for at, other in enumerate(layout))
+            if not in_step:
+                raise InputError(f"some extracts have a column {name!r} that fits no position")
+            positions[name] = position
+    return [[name for name in positions if positions[name] == at] for at in range(len(widest))]

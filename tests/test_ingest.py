@@ -155,6 +155,20 @@ def test_positions_dont_depend_on_which_file_comes_first(spark, tmp_path, narrow
     assert_same_rows(listings.select("mileage", "price").collect(), [(42000, 15990), (None, 15990)])
 
 
+@pytest.mark.parametrize("renamed_first", [True, False])
+def test_a_column_that_files_spell_differently_keeps_its_values(spark, tmp_path, renamed_first):
+    usual = arrow_table("active_listings", [{**LISTING, "snapshot_date": date(2017, 6, 5)}])
+    renamed = usual.select(range(13)).set_column(11, "model_year_id", pa.array(["2015O"]))
+    tables = [renamed, usual][:: 1 if renamed_first else -1]
+    listings = read_active(spark, write_parquet(tmp_path / "active", *tables))
+    expected = [("2014O", "t1", None), ("2015O", "t1", None)]
+    assert_same_rows(listings.select("model_year", "trim_id", "seller_notes").collect(), expected)
+
+    shifted = write_parquet(tmp_path / "shifted", usual, renamed.drop_columns("mileage"))
+    with pytest.raises(InputError, match="'model_year_id' that fits no position"):
+        read_active(spark, shifted)
+
+
 def test_numeric_ids_become_text(spark, tmp_path):
     numbered = EXTRACT.set_column(0, "listing_no", pa.array([7, 8], pa.int64()))
     listings = read_active(spark, write_parquet(tmp_path / "active", numbered))
