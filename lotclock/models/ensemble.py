@@ -8,8 +8,8 @@ a nested conditional expression that Spark compiles along with the scan.
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import accumulate
+from dataclasses import dataclass, field, replace
+from itertools import accumulate, count
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -56,27 +56,35 @@ Outcome = Callable[[int, Node], str]
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Boosted trees or a forest. ``features`` are the fields that listings must have."""
+    """Boosted trees or a forest. ``features`` are the fields that listings must have.
+
+    ``tree_numbers`` are those that the trees were delivered with; without them they count from 0.
+    """
 
     trees: tuple[Tree, ...]
     features: tuple[str, ...]
+    tree_numbers: tuple[int, ...] = field(default=(), compare=False)
 
     def __post_init__(self):
         if not self.trees:
             raise ModelError("a model needs at least one tree")
-        for position, tree in enumerate(self.trees):
+        for tree_no, tree in self.numbered().items():
             if ROOT not in tree:
-                raise ModelError(f"tree {position} has no root")
+                raise ModelError(f"tree {tree_no} has no root")
             for node in tree.values():
                 known = node.feature in self.features and node.feature in FEATURES
                 if node.feature is not None and not known:
-                    raise ModelError(f"tree {position} tests the unknown feature {node.feature!r}")
+                    raise ModelError(f"tree {tree_no} tests the unknown feature {node.feature!r}")
 
     @classmethod
-    def of(cls, trees: Sequence[Tree]) -> Self:
+    def of(cls, trees: Sequence[Tree], numbers: Sequence[int] = ()) -> Self:
         """An ensemble that needs just the fields its trees test."""
         tested = {node.feature for tree in trees for node in tree.values()}
-        return cls(tuple(trees), tuple(name for name in FEATURES if name in tested))
+        return cls(tuple(trees), tuple(name for name in FEATURES if name in tested), tuple(numbers))
+
+    def numbered(self) -> dict[int, Tree]:
+        """The trees in their order, by number."""
+        return dict(zip(self.tree_numbers or count(), self.trees))
 
     def fingerprint(self) -> str:
         """A short text that differs between models that differ."""
@@ -184,7 +192,7 @@ def ensembles_from_table(nodes: DataFrame) -> dict[str, TreeEnsemble]:
         node = Node(row.node_value, row.tree_weight, row.feature, row.category, row.threshold)
         models[row.model_name][row.tree_no][row.node_no] = node
     return {
-        name: TreeEnsemble.of([trees[tree_no] for tree_no in sorted(trees)])
+        name: TreeEnsemble.of([trees[tree_no] for tree_no in sorted(trees)], sorted(trees))
         for name, trees in sorted(models.items())
     }
 

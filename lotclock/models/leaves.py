@@ -25,10 +25,11 @@ def describe_leaves(sales: DataFrame, models: Mapping[str, TreeEnsemble]) -> Dat
     for position, (name, model) in enumerate(models.items()):
         prediction, leaves = f"_prediction_{position}", f"_leaves_{position}"
         sales = model.with_leaves(model.score(sales, prediction), leaves)
-        walks.append({"model_name": name, "prediction": F.col(prediction), "leaves": F.col(leaves)})
+        ends = F.map_from_arrays(F.lit(list(model.numbered())), leaves)
+        walks.append({"model_name": name, "prediction": F.col(prediction), "leaves": ends})
     reached = (
         sales.select("days", rows_of(walks))
-        .select("*", F.posexplode("leaves").alias("tree_no", "node_no"))
+        .select("*", F.explode("leaves").alias("tree_no", "node_no"))
         .groupBy(*LEAF)
         .agg(
             F.count("*").alias("n_sales"),
@@ -40,7 +41,7 @@ def describe_leaves(sales: DataFrame, models: Mapping[str, TreeEnsemble]) -> Dat
     nodes = [
         (name, tree_no, node_no, rule(tree, node_no), node.weighted_value)
         for name, model in models.items()
-        for tree_no, tree in enumerate(model.trees)
+        for tree_no, tree in model.numbered().items()
         for node_no, node in tree.items()
     ]
     # One row per node of models that are already in memory, so safe to broadcast.
@@ -54,7 +55,8 @@ def rule(tree: Tree, number: int) -> str:
     for parent, child_no in steps_to(tree, number):
         passed = child_no % 2 == 0
         if parent.feature in CATEGORIES and parent.category is not None:
-            conditions.append(f"{parent.feature} {'=' if passed else '!='} '{parent.category}'")
+            quoted = parent.category.replace("'", "''")
+            conditions.append(f"{parent.feature} {'=' if passed else '!='} '{quoted}'")
         elif parent.feature not in CATEGORIES and parent.threshold is not None:
             conditions.append(f"{parent.feature} {'<=' if passed else '>'} {parent.threshold}")
     return " and ".join(conditions)

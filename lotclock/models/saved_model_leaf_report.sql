@@ -8,7 +8,7 @@ ends AS (
     SELECT
         features, model_name, tree_no, max(node_no) AS node_no,
         coalesce(string_agg(feature || coalesce(
-            [' = ', ' != '][next_no % 2 + 1] || '''' || category || '''',
+            [' = ', ' != '][next_no % 2 + 1] || '''' || replace(category, '''', '''''') || '''',
             [' <= ', ' > '][next_no % 2 + 1] || threshold
         ), ' and ' ORDER BY moves.node_no), '') AS rule,
         arg_max(tree_weight * node_value, moves.node_no) AS adds_days
