@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotclock.features.vocabulary import count_values, index_categories, load_vocabularies
 from lotclock.fields import CATEGORIES, DAILY_MEASURES, MEASURES
 from lotclock.functions.holdout import side
-from lotclock.operators.bounded import broadcast_if_small, collect_bounded
+from lotclock.operators.bounded import collect_bounded, join_by_size, total_bytes
 from lotclock.storage.scratch import checkpoint
 from lotclock.warehouse import Warehouse
 
@@ -37,18 +37,18 @@ def assemble_features(
     With ``refuse_unseen``, the first value that its vocabulary lacks fails the job instead.
     """
     stored = checkpoint(vocabularies)
-    vocabularies = broadcast_if_small(stored)
-    counts = stored.groupBy("category_name").count()
-    sizes = dict(collect_bounded(counts, len(CATEGORIES), "categories"))
-    widths = [max(sizes.get(name, 0) - 1, 0) for name in CATEGORIES]
+    sizes = stored.groupBy("category_name").agg(F.struct(F.count("*"), total_bytes(stored)))
+    sizes = dict(collect_bounded(sizes, len(CATEGORIES), "categories"))
+    n_values, n_bytes = zip(*(sizes.get(name, (0, 0)) for name in CATEGORIES))
+    widths = [max(count - 1, 0) for count in n_values]
     *starts, first_measure = accumulate(widths, initial=0)
 
     indexed, slots, values, unseen = listings, [], [], []
-    for name, start, width in zip(CATEGORIES, starts, widths):
-        vocabulary = vocabularies.where(F.col("category_name") == name).select(
+    for name, start, width, size in zip(CATEGORIES, starts, widths, n_bytes):
+        vocabulary = stored.where(F.col("category_name") == name).select(
             F.col("category_value").alias(name), F.col("value_index").alias(f"_{name}_index")
         )
-        indexed = indexed.join(vocabulary, name, "left")
+        indexed = indexed.join(join_by_size(vocabulary, size), name, "left")
         index = F.col(f"_{name}_index")
         slots.append(F.when(index < width, start + index).otherwise(-1))
         values.append(F.when(index < width, 1.0).otherwise(0.0))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,12 +44,21 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     A larger one is joined by shuffle, where adaptive execution splits the hot keys. It can do that
     only because the table is stored, and doesn't come straight out of an aggregation on those keys.
     """
-    width = F.lit(8 * (len(stored.columns) + 1))
-    for field in stored.schema:
+    return join_by_size(stored, stored.agg(total_bytes(stored)).first()[0])
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for about how much memory the rows take."""
+    width = F.lit(8 * (len(rows.columns) + 1))
+    for field in rows.schema:
         if field.dataType.typeName() in ("string", "binary", "array", "map", "struct"):
             width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    size = stored.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return F.zeroifnull(F.sum(width))
+
+
+def join_by_size(stored: DataFrame, n_bytes: int) -> DataFrame:
+    """Like ``broadcast_if_small``, for a table whose ``total_bytes`` are known."""
+    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

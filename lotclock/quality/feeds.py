@@ -15,11 +15,14 @@ COUNTED_AS = {"header": "n_headers", "short": "n_short", "no_id": "n_no_id", "re
 
 
 def audit_files(feed: Feed) -> DataFrame:
-    """For each archived file, what became of its lines and how many days late it came."""
+    """For each archived file, what became of its lines and how many days late it came.
+
+    Repeats are found by the lines' SHA-256 digests, so that their text isn't shuffled.
+    """
     verdict, copies = F.col("verdict"), F.col("copies")
     texts = (
         feed.classified()
-        .groupBy(*FILE, "verdict", F.when(verdict == "record", F.col("line")))
+        .groupBy(*FILE, "verdict", F.when(verdict == "record", F.unhex(F.sha2("line", 256))))
         .agg(F.count("*").alias("copies"), F.max("landed_at").alias("landed_at"))
     )
 
