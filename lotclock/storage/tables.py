@@ -1,20 +1,23 @@
 """Parquet tables that are updated batch by batch.
 
-Each write goes to a numbered folder of its own and counts only once a commit file is placed in it.
-So readers never see half a batch, and a job that was stopped simply writes that number again.
-A table has one writer at a time.
+Each write goes to a numbered folder of its own and counts only once the table's commit file names
+it. So readers never see half a batch, and a job that was stopped simply writes that number again.
+The commit file lists all folders in use, which stay few, so no update looks through the table's
+history. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotclock.operators.bounded import distinct_dates, local_table
+from lotclock.operators.bounded import broadcast_if_small, distinct_dates, local_table
 from lotclock.storage import files
 from lotclock.storage.scratch import cached
 
@@ -23,40 +26,40 @@ logger = logging.getLogger(__name__)
 COMMIT_FILE = "_commit.json"
 
 
-class _NumberedFolders:
+class _CommittedFolders:
     def __init__(self, spark: SparkSession, path: str, schema: str, label: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._label = label
 
-    def committed(self) -> list[int]:
-        """The complete writes, oldest first. Only the newest folder can be unfinished."""
-        numbers = sorted(map(int, files.list_partitions(self.spark, self.path, self._label)))
-        if numbers and not files.exists(self.spark, self._commit_file(numbers[-1])):
-            numbers.pop()
-        return numbers
+    def newest(self) -> int | None:
+        """The number of the last complete write, if there is one."""
+        return self._last_commit().get("number")
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{self._label}={number}"
+    def _last_commit(self) -> dict[str, Any]:
+        return files.read_json(self.spark, f"{self.path}/{COMMIT_FILE}") or {}
 
-    def _commit_file(self, number: int) -> str:
-        return f"{self._folder(number)}/{COMMIT_FILE}"
+    def _commit(self, number: int, **content: Any) -> None:
+        files.write_json(self.spark, f"{self.path}/{COMMIT_FILE}", {"number": number, **content})
+        logger.info("committed %s", self._folder(number))
+
+    def _folder(self, name: int | str) -> str:
+        return f"{self.path}/{self._label}={name}"
 
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def _read(self, names: Iterable[int | str]) -> DataFrame:
+        folders = [self._folder(name) for name in names]
+        if not folders:
             return local_table(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers)).select(*self.schema.names)
+        return reader.parquet(*folders).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, number: int, by: Sequence[str] = (), **commit: Any) -> None:
+    def _write(self, rows: DataFrame, name: int | str, by: Sequence[str] = ()) -> None:
         writer = rows.to(self.schema).write.mode("overwrite").partitionBy(list(by))
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(number))
-        files.write_json(self.spark, self._commit_file(number), commit)
-        logger.info("committed %s", self._folder(number))
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(name))
 
 
-class SnapshotTable(_NumberedFolders):
+class SnapshotTable(_CommittedFolders):
     """A small table that every update replaces. Earlier versions stay for their readers."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -64,37 +67,48 @@ class SnapshotTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The newest version, or no rows before the first."""
-        return self._read(self.committed()[-1:])
+        version = self.newest()
+        return self._read([version] if version else [])
 
     def publish(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        self._write(rows, max(self.committed(), default=0) + 1)
+        version = (self.newest() or 0) + 1
+        self._write(rows, version)
+        self._commit(version)
 
 
-class KeyedTable(_NumberedFolders):
+class KeyedTable(_CommittedFolders):
     """A table with one row per key, into which changes are merged.
 
     ``combine`` reduces rows to one per key, and must give the same result when applied in stages.
     A merge stores just its own changes, as a layer that readers combine with those below. Only when
-    the layers outweigh the base, or are many, does a merge fold them into a new base. The newest
-    commit file names the layers in use; older versions stay only for their readers.
+    the layers outweigh the base, or are many, does a merge fold them into a new base. Older
+    versions stay only for their readers. A table that is read by key names it as ``sorted_by``.
     """
 
     MAX_LAYERS = 32
+    # Up to so many keys are handed to the Parquet scan, which skips the pages that hold none.
+    MAX_PUSHED_KEYS = 1_000
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        sorted_by: str | None = None,
     ):
         super().__init__(spark, path, schema, "version")
         self.combine = combine
+        self.sorted_by = sorted_by
 
     def layers(self) -> list[int]:
         """The versions that make up the table, the base first."""
-        return self._newest_commit().get("layers", [])
+        return self._last_commit().get("layers", [])
 
     def notes(self) -> dict[str, Any]:
         """What the writer recorded along with the last merge."""
-        return self._newest_commit().get("notes", {})
+        return self._last_commit().get("notes", {})
 
     def read(self) -> DataFrame:
         """One row per key, as of the last complete merge."""
@@ -102,6 +116,16 @@ class KeyedTable(_NumberedFolders):
         rows = self._read(layers)
         return self.combine(rows).to(self.schema) if len(layers) > 1 else rows
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows whose ``sorted_by`` is in a checkpointed table that has each key once."""
+        keys, rows = keys.select(self.sorted_by), self._read(self.layers())
+        few = keys.take(self.MAX_PUSHED_KEYS + 1)
+        if len(few) <= self.MAX_PUSHED_KEYS:
+            rows = rows.where(F.col(self.sorted_by).isin([key for (key,) in few]))
+        else:
+            rows = rows.join(broadcast_if_small(keys), self.sorted_by, "left_semi")
+        return self.combine(rows).to(self.schema)
+
     def merge(self, changes: DataFrame, **notes: Any) -> None:
         """Insert new keys and update known ones, and record ``notes``: both or neither."""
         layers = self.layers()
@@ -109,32 +133,46 @@ class KeyedTable(_NumberedFolders):
         sizes = [files.size(self.spark, self._folder(layer)) for layer in layers]
         if len(layers) >= self.MAX_LAYERS or sum(sizes[1:]) > sum(sizes[:1]):
             changes, layers = self._read(layers).unionByName(changes), []
-        self._write(self.combine(changes), version, layers=[*layers, version], notes=notes)
+        rows = self.combine(changes)
+        self._write(rows.orderBy(self.sorted_by) if self.sorted_by else rows, version)
+        self._commit(version, layers=[*layers, version], notes=notes)
+
 
-    def _newest_commit(self) -> dict[str, Any]:
-        versions = self.committed()
-        return files.read_json(self.spark, self._commit_file(versions[-1])) if versions else {}
+# For each date, the folders with its rows: how often their rows have been merged, and their names.
+Segments = dict[str, list[tuple[int, str]]]
 
 
-class AppendTable(_NumberedFolders):
-    """A table that only grows, kept by date so that a batch reads only the dates it concerns."""
+class AppendTable(_CommittedFolders):
+    """A table that only grows, kept by date so that a batch reads only the dates it concerns.
+
+    Whenever a date has ``MERGE_WIDTH`` folders of one generation, they are merged into one of the
+    next. Its folders, and the times a row is rewritten, so grow with the logarithm of the batches.
+    """
+
+    MERGE_WIDTH = 8
 
     def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
         super().__init__(spark, path, schema, "batch")
         self.date_column = date_column
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch is completely stored."""
+        return self._last_commit().get("number", -1) >= batch_id
+
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self._read(self.committed())
+        return self._read_segments(self._segments())
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one complete batch added."""
         return self._read([batch_id])
 
     def read_before(self, batch_id: int, dates: Sequence[date]) -> DataFrame:
-        """What earlier batches stored under the given dates."""
-        earlier = self._read([number for number in self.committed() if number < batch_id])
-        return earlier.where(F.col(self.date_column).isin(list(dates)))
+        """What was stored under these dates before the newest batch, or before a later one."""
+        segments, own = self._segments(), str(batch_id)
+        return self._read_segments(
+            {day: [s for s in segments.get(day, []) if s[1] != own] for day in map(str, dates)}
+        )
 
     def dates_of(self, batch_id: int) -> list[date]:
         """The dates that one batch added rows to."""
@@ -142,17 +180,46 @@ class AppendTable(_NumberedFolders):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch once, however often it is replayed. Batch ids must rise."""
-        if batch_id not in self.committed():
-            self._write(rows, batch_id, by=[self.date_column])
+        if self.holds(batch_id):
+            return
+        # Only the newest batch can be replayed, so it is the one whose rows must stay apart.
+        segments = self._compacted(self._segments(), f"{batch_id}-merged")
+        self._write(rows, batch_id, by=[self.date_column])
+        for day in self.dates_of(batch_id):
+            segments.setdefault(str(day), []).append((0, str(batch_id)))
+        self._commit(batch_id, segments=segments)
 
     def append_new(self, rows: DataFrame, batch_id: int, identity: Sequence[str]) -> None:
         """Store one copy of each row whose date and ``identity`` the table doesn't hold yet.
 
         Copies collapse before the shuffle, so a row that is repeated very often costs little.
         """
-        if not any(number < batch_id for number in self.committed()):
+        if not self._segments():
             self.append(rows.distinct(), batch_id)
             return
         with cached(rows.distinct()) as fresh:
             stored = self.read_before(batch_id, distinct_dates(fresh, self.date_column))
             self.append(fresh.join(stored, [self.date_column, *identity], "left_anti"), batch_id)
+
+    def _segments(self) -> Segments:
+        return self._last_commit().get("segments", {})
+
+    def _read_segments(self, segments: Segments) -> DataFrame:
+        return self._read(
+            f"{name}/{self.date_column}={day}" for day, own in segments.items() for _, name in own
+        )
+
+    def _compacted(self, segments: Segments, name: str) -> Segments:
+        """Merge one full generation of each date that has any, all in a single write."""
+        due = {}
+        for day, own in segments.items():
+            for _, generation in groupby(sorted(own), itemgetter(0)):
+                if len(folders := list(generation)) >= self.MERGE_WIDTH:
+                    due[day] = folders
+        if due:
+            rows = self._read_segments(due).hint("rebalance", self.date_column)
+            self._write(rows, name, by=[self.date_column])
+        return segments | {
+            day: [*(s for s in segments[day] if s not in merged), (merged[0][0] + 1, name)]
+            for day, merged in due.items()
+        }

@@ -3,18 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotclock.fields import DAILY_MEASURES
 from lotclock.functions.dates import predicted_date, whole_days
 from lotclock.models.ensemble import TreeEnsemble
-from lotclock.operators.bounded import broadcast_if_small
-from lotclock.operators.eligibility import DAILY_LISTINGS, Eligibility
-from lotclock.operators.ranking import SlicedGroups
-from lotclock.operators.reshape import keep_greatest, union_all
+from lotclock.operators.eligibility import DAILY_LISTINGS
+from lotclock.operators.reshape import keep_greatest
 from lotclock.sources.codes import DEFAULT_CODES, AllowedCodes
-from lotclock.storage.scratch import cached, checkpoint, scratch_folder
-from lotclock.storage.tables import AppendTable, KeyedTable
+from lotclock.sources.feeds import DAILY
+from lotclock.storage.scratch import scratch_folder
+from lotclock.storage.tables import KeyedTable
+from lotclock.streaming.feeds import record_stream
 from lotclock.streaming.job import StreamJob, merge_batch
 from lotclock.warehouse import Warehouse
 
@@ -52,98 +50,15 @@ class ServingForecasts(StreamJob):
         return self.forecasts.read()
 
 
-class ForecastAlerts(StreamJob):
-    """Raises an alert when a daily record shortens its vehicle's forecast by ``min_gain`` days.
-
-    Records count in the order they arrive: by batch, and within one by ``line_id``. A record dated
-    before one already seen for its vehicle is stale and ignored. So is one with a missing measure,
-    which would look like a dramatic change.
-    """
-
-    RULES = Eligibility(listed_year=False, required_measures=DAILY_MEASURES)
-    ARRIVAL = ("batch_id", "line_id")
-    RECORD_SCHEMA = """
-        vehicle_id string, batch_id bigint, line_id bigint, feed_date date, days int, price double
-    """
-    ALERT_SCHEMA = """
-        line_id bigint, vehicle_id string, feed_date date, old_days int, new_days int,
-        old_price double, new_price double
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        model: TreeEnsemble,
-        codes: AllowedCodes = DEFAULT_CODES,
-        min_gain: int = 5,
-    ):
-        super().__init__(spark, folder)
-        self.model = model
-        self.codes = codes
-        self.min_gain = min_gain
-        # The last record to arrive of a vehicle's greatest date is the last one accepted.
-        last = partial(keep_greatest, keys=["vehicle_id"], order=["feed_date", *self.ARRIVAL])
-        self.last_accepted = KeyedTable(spark, f"{folder}/last_accepted", self.RECORD_SCHEMA, last)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", self.ALERT_SCHEMA, "feed_date")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = self.model.score(self.RULES.prepare(stream, self.codes))
-        forecast = whole_days().alias("days")
-        return scored.select("vehicle_id", "line_id", "feed_date", forecast, "price")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            records = arrivals = batch.withColumn("batch_id", F.lit(batch_id))
-            if self.last_accepted.layers():
-                vehicles = broadcast_if_small(checkpoint(batch.select("vehicle_id").distinct()))
-                remembered = self.last_accepted.read().join(vehicles, "vehicle_id", "left_semi")
-                records = union_all([remembered, arrivals])
-            # Alerts go first: if the job stops in between, the replay starts from the same state.
-            self.alerts.append(self._alerts(records), batch_id)
-            merge_batch(self.last_accepted, arrivals, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _alerts(self, records: DataFrame) -> DataFrame:
-        accepted = "feed_date_before IS NULL OR feed_date >= feed_date_before"
-        # A step leads with its arrival, so the greatest earlier step is the previous one.
-        step = F.struct(*self.ARRIVAL, "days", "price")
-        return (
-            SlicedGroups.cut(records, ["vehicle_id"], self.ARRIVAL)
-            .running_max("feed_date")
-            .transform(lambda rows: rows.where(accepted).withColumn("step", step))
-            .running_max("step")
-            .rows()
-            .where(F.col("step_before.days") - F.col("days") >= self.min_gain)
-            .select(
-                "line_id",
-                "vehicle_id",
-                "feed_date",
-                F.col("step_before.days").alias("old_days"),
-                F.col("days").alias("new_days"),
-                F.col("step_before.price").alias("old_price"),
-                F.col("price").alias("new_price"),
-            )
-        )
-
-
 def stream_score_daily_feed(
-    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    files_per_batch: int | None = None,
+    header: str | None = None,
 ) -> DataFrame:
     """Bring the serving table at ``path`` up to date with the daily feed, and return it."""
     warehouse = Warehouse(spark, data_dir)
     path = path or scratch_folder(spark, "serving-forecasts")
     job = ServingForecasts(spark, path, warehouse.saved_model("gbt"), warehouse.codes)
-    return job.catch_up(warehouse.daily_stream(files_per_batch))
-
-
-def stream_forecast_alerts(
-    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Alerts for changes, such as price cuts, that shortened a forecast by five days or more."""
-    warehouse = Warehouse(spark, data_dir)
-    path = path or scratch_folder(spark, "forecast-alerts")
-    job = ForecastAlerts(spark, path, warehouse.saved_model("gbt"), warehouse.codes)
-    return job.catch_up(warehouse.daily_stream(files_per_batch))
+    return job.catch_up(record_stream(warehouse, DAILY, path, header, files_per_batch))

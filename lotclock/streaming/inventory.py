@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from lotclock.functions.dates import days_late
 from lotclock.operators.reshape import union_all
+from lotclock.sources.feeds import DAILY
 from lotclock.storage.scratch import cached, scratch_folder
 from lotclock.storage.tables import AppendTable, KeyedTable
+from lotclock.streaming.feeds import record_stream
 from lotclock.streaming.job import StreamJob, merge_batch
 from lotclock.warehouse import Warehouse
 
@@ -74,8 +76,13 @@ class MarketInventory(StreamJob):
 
 
 def stream_market_inventory(
-    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    files_per_batch: int | None = None,
+    header: str | None = None,
 ) -> DataFrame:
     """Bring the daily figures per market at ``path`` up to date, and return them."""
-    job = MarketInventory(spark, path or scratch_folder(spark, "market-inventory"))
-    return job.catch_up(Warehouse(spark, data_dir).daily_stream(files_per_batch))
+    path = path or scratch_folder(spark, "market-inventory")
+    records = record_stream(Warehouse(spark, data_dir), DAILY, path, header, files_per_batch)
+    return MarketInventory(spark, path).catch_up(records)

@@ -3,15 +3,17 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotclock.evaluation.outcomes import identified_sales
 from lotclock.operators.joins import salted_join
 from lotclock.operators.reshape import union_all
+from lotclock.sources.feeds import HISTORY
 from lotclock.sources.scores import active_forecasts
 from lotclock.storage.scratch import scratch_folder
 from lotclock.storage.tables import AppendTable
+from lotclock.streaming.feeds import record_stream
 from lotclock.streaming.job import StreamJob
 from lotclock.warehouse import Warehouse
 
@@ -70,23 +72,41 @@ class ScoreSaleMatcher(StreamJob):
         scores = with_scores.where(F.isnotnull("score_id")).select(*SCORE, day.alias("run_date"))
         sales = with_sales.where(F.isnotnull("line_id")).select(*SALE, day.alias("feed_date"))
         in_reach = F.datediff("feed_date", "run_date").between(self.delays[0], self.delays[-1])
+        # A score's reach touches two periods of the horizon's length at most. Meeting only the
+        # sales of those spares the join the pairs that are far apart.
+        first, last = (self._period(F.date_add("run_date", self.delays[end])) for end in (0, -1))
+        scores = scores.withColumn("period", F.explode(F.sequence(first, last)))
+        sales = sales.withColumn("period", self._period(F.col("feed_date")))
+        key = F.struct("vehicle_id", "period").alias("key")
         return (
-            salted_join(scores, sales, "vehicle_id")
+            salted_join(
+                scores.select(key, *SCORE, "run_date"),
+                sales.select(key, "line_id", "days", "feed_date"),
+                "key",
+            )
             .where(in_reach)
             .select(*SCORE, "run_date", "line_id", F.col("days").alias("actual_days"))
             .withColumn("error_days", F.col("predicted_days") - F.col("actual_days"))
         )
 
+    def _period(self, day: Column) -> Column:
+        return F.floor(F.unix_date(day) / len(self.delays))
+
 
 def _shifted(dates: Iterable[date], offsets: Sequence[int]) -> list[date]:
     return sorted({day + timedelta(offset) for day in dates for offset in offsets})
 
 
 def stream_match_scores_to_sales(
-    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    files_per_batch: int | None = None,
+    header: str | None = None,
 ) -> DataFrame:
     """Each published forecast with the sales of its vehicle in the following four weeks."""
     warehouse = Warehouse(spark, data_dir)
-    job = ScoreSaleMatcher(spark, path or scratch_folder(spark, "score-sale-pairs"))
+    path = path or scratch_folder(spark, "score-sale-pairs")
     log = warehouse.stream("score_log", files_per_batch)
-    return job.catch_up(scores_and_sales(log, warehouse.history_stream(files_per_batch)))
+    history = record_stream(warehouse, HISTORY, path, header, files_per_batch)
+    return ScoreSaleMatcher(spark, path).catch_up(scores_and_sales(log, history))

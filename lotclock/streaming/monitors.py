@@ -15,8 +15,10 @@ from lotclock.models.ensemble import TreeEnsemble
 from lotclock.operators.eligibility import DAILY_LISTINGS, SALES
 from lotclock.scoring.active import score_with_each
 from lotclock.sources.codes import DEFAULT_CODES, AllowedCodes
+from lotclock.sources.feeds import DAILY, HISTORY
 from lotclock.storage.scratch import scratch_folder
 from lotclock.storage.tables import SnapshotTable
+from lotclock.streaming.feeds import record_stream
 from lotclock.streaming.job import StreamJob
 from lotclock.warehouse import Warehouse
 
@@ -94,7 +96,7 @@ class UnseenCategories(Monitor):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The known values are fixed by the first run, so that counts mean the same after a restart.
-        if not self.known.committed():
+        if self.known.newest() is None:
             self.known.publish(count_values(self.train).select(*VALUE))
         return (
             category_values(DAILY_LISTINGS.prepare(stream, self.codes), keep=["feed_date"])
@@ -112,20 +114,28 @@ class UnseenCategories(Monitor):
 
 
 def stream_error_monitor(
-    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    files_per_batch: int | None = None,
+    header: str | None = None,
 ) -> DataFrame:
     """The saved models' error over sliding four-week periods, as new sales are reported."""
     warehouse = Warehouse(spark, data_dir)
     path = path or scratch_folder(spark, "error-monitor")
     job = ErrorMonitor(spark, path, warehouse.saved_models(), warehouse.codes)
-    return job.catch_up(warehouse.history_stream(files_per_batch))
+    return job.catch_up(record_stream(warehouse, HISTORY, path, header, files_per_batch))
 
 
 def stream_unseen_categories(
-    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    files_per_batch: int | None = None,
+    header: str | None = None,
 ) -> DataFrame:
     """Markets, models, years and trims in the daily feed that no model was trained on."""
     warehouse = Warehouse(spark, data_dir)
     path = path or scratch_folder(spark, "unseen-categories")
     job = UnseenCategories(spark, path, warehouse.train_sales(), warehouse.codes)
-    return job.catch_up(warehouse.daily_stream(files_per_batch))
+    return job.catch_up(record_stream(warehouse, DAILY, path, header, files_per_batch))

@@ -20,8 +20,10 @@ from lotclock.models.store import ModelRegistry
 from lotclock.operators.eligibility import DAILY_LISTINGS
 from lotclock.plans.promotion import CANDIDATE, challenge
 from lotclock.sources.codes import DEFAULT_CODES, AllowedCodes
+from lotclock.sources.feeds import DAILY, HISTORY
 from lotclock.storage import files
 from lotclock.storage.tables import AppendTable
+from lotclock.streaming.feeds import record_stream
 from lotclock.streaming.job import StreamJob
 from lotclock.streaming.training_table import TrainingTable
 from lotclock.warehouse import Warehouse
@@ -46,14 +48,15 @@ class Retrainer(TrainingTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        record_file = f"{self.folder}/last_training.json"
-        trained_on = (files.read_json(self.spark, record_file) or {}).get("n_records", 0)
-        sales = self.read()
-        n_records = sales.where("side = 'train'").count()
-        if n_records > trained_on * (1 + self.min_growth):
-            result = challenge(self.registry, sales, self.learner)
-            record = {"n_records": n_records, "version": result.version}
-            files.write_json(self.spark, record_file, record)
+        tally_file = f"{self.folder}/tally.json"
+        tally = files.read_json(self.spark, tally_file) or {"n_records": 0, "trained_on": 0}
+        if tally.get("batch_id") == batch_id:
+            return
+        tally["n_records"] += self.sales.read_batch(batch_id).where("side = 'train'").count()
+        if tally["n_records"] > tally["trained_on"] * (1 + self.min_growth):
+            challenge(self.registry, self.read(), self.learner)
+            tally["trained_on"] = tally["n_records"]
+        files.write_json(self.spark, tally_file, {**tally, "batch_id": batch_id})
 
 
 class LiveScorer(StreamJob):
@@ -147,11 +150,18 @@ def _scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
 
 
 def serve_forecasts(
-    spark: SparkSession, data_dir: str, path: str, interval: str = "1 minute"
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    interval: str = "1 minute",
+    history_header: str | None = None,
+    daily_header: str | None = None,
 ) -> None:
     """Keep scoring the daily feed and retraining on new sales, until either stream is stopped."""
     warehouse = Warehouse(spark, data_dir)
     service = ForecastService(spark, path, codes=warehouse.codes)
-    with service.running(warehouse.history_stream(), warehouse.daily_stream(), interval) as queries:
+    history = record_stream(warehouse, HISTORY, path, history_header)
+    daily = record_stream(warehouse, DAILY, path, daily_header)
+    with service.running(history, daily, interval) as queries:
         while not any(query.awaitTermination(timeout=1) for query in queries):
             continue

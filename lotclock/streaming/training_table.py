@@ -7,8 +7,10 @@ from lotclock.fields import FEATURES
 from lotclock.functions.holdout import side
 from lotclock.operators.eligibility import SALES
 from lotclock.sources.codes import DEFAULT_CODES, AllowedCodes
+from lotclock.sources.feeds import HISTORY
 from lotclock.storage.scratch import scratch_folder
 from lotclock.storage.tables import AppendTable
+from lotclock.streaming.feeds import record_stream
 from lotclock.streaming.job import StreamJob
 from lotclock.warehouse import Warehouse
 
@@ -44,9 +46,14 @@ class TrainingTable(StreamJob):
 
 
 def stream_training_table(
-    spark: SparkSession, data_dir: str, path: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    files_per_batch: int | None = None,
+    header: str | None = None,
 ) -> DataFrame:
     """Bring the training table at ``path`` up to date with the history feed, and return it."""
     warehouse = Warehouse(spark, data_dir)
-    job = TrainingTable(spark, path or scratch_folder(spark, "training-table"), warehouse.codes)
-    return job.catch_up(warehouse.history_stream(files_per_batch))
+    path = path or scratch_folder(spark, "training-table")
+    job = TrainingTable(spark, path, warehouse.codes)
+    return job.catch_up(record_stream(warehouse, HISTORY, path, header, files_per_batch))

@@ -1,6 +1,5 @@
 """A folder of Parquet tables, and the inputs that queries derive from them."""
 
-from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -63,14 +62,6 @@ class Warehouse:
         """One line per listing and day on sale."""
         return Feed.from_archive(self.table("daily_feed"), DAILY)
 
-    def history_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The history records as their files land."""
-        return replace(self.history, lines=self.stream("history_feed", files_per_batch)).records()
-
-    def daily_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The daily records as their files land."""
-        return replace(self.daily, lines=self.stream("daily_feed", files_per_batch)).records()
-
     def sales(self, rules: Eligibility = SALES) -> DataFrame:
         """The eligible history records, on both sides of the hold-out split."""
         return rules.prepare(self.history.records(), self.codes)

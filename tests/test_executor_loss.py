@@ -7,18 +7,9 @@ import pytest
 from lotclock.evaluation.accuracy import prediction_calibration
 from lotclock.features.price_ratio import price_ratio_feature
 from lotclock.models.learners import Forest, training_set
-from lotclock.streaming.forecasts import stream_forecast_alerts
+from lotclock.streaming.alerts import stream_forecast_alerts
 from lotclock.warehouse import Warehouse
-from tests.support import as_if_large, assert_matches_sql
-
-
-def lose_executors(spark) -> None:
-    """Make Spark forget all shuffle output and cached partitions, as it does for a dead host."""
-    context = spark.sparkContext._jsc.sc()
-    environment = context.env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getRDDStorageInfo():
-        environment.blockManager().removeRdd(cached.id())
+from tests.support import as_if_large, assert_matches_sql, lose_executors
 
 
 @pytest.mark.parametrize(

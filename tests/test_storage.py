@@ -1,7 +1,9 @@
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lotclock.errors import ExportError, InputError
 from lotclock.operators.bounded import local_table
@@ -12,9 +14,9 @@ from lotclock.storage.folders import (
     replace_partitions,
     require_apart,
 )
-from lotclock.storage.scratch import shared_folder
+from lotclock.storage.scratch import Workspace, shared_folder, stored
 from lotclock.storage.tables import AppendTable, KeyedTable, SnapshotTable
-from tests.support import Stop, stopped_at, write_text, written_lines
+from tests.support import Stop, executed_plan, stopped_at, write_text, written_lines
 
 MONDAY, TUESDAY = date(2017, 6, 5), date(2017, 6, 6)
 SCHEMA = "id bigint, day date"
@@ -58,6 +60,28 @@ def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_rerun_that_fails_in_mid_write_keeps_the_earlier_output(spark, tmp_path):
+    def write(line: str) -> None:
+        replace_folder(spark.range(0, 4, 1, 2).selectExpr(line), str(tmp_path / "out"), "text")
+
+    write("'first'")
+    with pytest.raises(SparkRuntimeException, match="task failed"):
+        write("if(id < 3, 'second', raise_error('task failed'))")
+    assert written_lines(tmp_path / "out") == ["first"] * 4
+    write("'third'")
+    assert written_lines(tmp_path / "out") == ["third"] * 4
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark, tmp_path):
+    with Workspace() as work:
+        step = work.store(spark.range(3))
+        result = stored(step.where("id > 0"))
+    assert ids(result) == [1, 2]
+    assert not any(files.exists(spark, file) for file in step.inputFiles())
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("output", ["/data/feed", "file:/data/feed/", "/data", "/data/feed/out"])
 def test_outputs_must_not_overlap_inputs(spark, output):
     require_apart(spark, ["/data/feed"], ["/data/feed-scored"])
@@ -141,3 +165,26 @@ def test_append_new_skips_rows_stored_under_the_same_date(spark, tmp_path):
     for batch_id, rows in enumerate(batches):
         table.append_new(local_table(spark, rows, SCHEMA), batch_id, ["id"])
     assert ids(table.read()) == [1, 1, 2]
+
+
+def test_the_folders_that_a_batch_opens_stay_few(spark, tmp_path):
+    table, n_folders = AppendTable(spark, str(tmp_path), SCHEMA, "day"), []
+    with mock.patch.object(files, "list_names", wraps=files.list_names) as listing:
+        for batch_id in range(70):
+            table.append(local_table(spark, [(batch_id, MONDAY)], SCHEMA), batch_id)
+            opened = table.read_before(batch_id + 1, [MONDAY]).inputFiles()
+            n_folders.append(len({Path(file).parent for file in opened}))
+    assert max(n_folders) < 2 * table.MERGE_WIDTH and n_folders[-1] < table.MERGE_WIDTH
+    assert table.path not in {call.args[1] for call in listing.call_args_list}
+    assert ids(table.read()) == list(range(70))
+    assert ids(table.read_before(69, [MONDAY])) == list(range(69))
+
+
+@pytest.mark.parametrize("n_keys", [3, 2_000])
+def test_reading_by_key_pushes_a_few_keys_into_the_scan(spark, tmp_path, n_keys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), "id")
+    table.merge(spark.range(5_000))
+    table.merge(spark.range(2))
+    found = table.read_keys(spark.range(-1, n_keys))
+    assert ids(found) == list(range(n_keys))
+    assert ("PushedFilters: [In(id" in executed_plan(found)) == (n_keys == 3)

@@ -11,13 +11,16 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lotclock.errors import ModelError
+from lotclock.errors import InputError, ModelError
 from lotclock.models.assess import always
 from lotclock.models.learners import Boosting
 from lotclock.models.store import Model
+from lotclock.sources.feeds import DAILY, HISTORY
 from lotclock.storage import files
 from lotclock.streaming import retraining
-from lotclock.streaming.forecasts import stream_forecast_alerts, stream_score_daily_feed
+from lotclock.streaming.alerts import ForecastAlerts, stream_forecast_alerts
+from lotclock.streaming.feeds import record_stream
+from lotclock.streaming.forecasts import stream_score_daily_feed
 from lotclock.streaming.inventory import MarketInventory, stream_market_inventory
 from lotclock.streaming.matching import stream_match_scores_to_sales
 from lotclock.streaming.monitors import stream_error_monitor, stream_unseen_categories
@@ -25,28 +28,42 @@ from lotclock.streaming.retraining import ForecastService
 from lotclock.streaming.training_table import stream_training_table
 from lotclock.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, land, sql_frame, stopped_at, write_warehouse
+from tests.support import (
+    DAILY_HEADER,
+    HISTORY_HEADER,
+    assert_matches_sql,
+    history_line,
+    land,
+    sql_frame,
+    stopped_at,
+    write_warehouse,
+)
 
 # Each stream with the tables that it follows and the number of stored tables that a batch updates.
 STREAMS = [
     (stream_training_table, ["history_feed"], 1),
     (stream_score_daily_feed, ["daily_feed"], 1),
     (stream_market_inventory, ["daily_feed"], 2),
-    (stream_forecast_alerts, ["daily_feed"], 2),
+    (stream_forecast_alerts, ["daily_feed"], 3),
     (stream_error_monitor, ["history_feed"], 1),
     (stream_match_scores_to_sales, ["history_feed", "score_log"], 2),
     (stream_unseen_categories, ["daily_feed"], 1),
 ]
+HEADERS = {"history_feed": HISTORY_HEADER, "daily_feed": DAILY_HEADER}
 LEARNER = Boosting(n_trees=2, max_depth=2, step=0.1)
 
 
 def in_three_parts(name: str, keep_order: bool) -> list[list[dict]]:
-    """A table's rows, the header first and the others shuffled unless their order matters."""
-    first, *rest = sorted(awkward_tables()[name], key=lambda row: row.get("line_id", 0))
+    """A table's rows in order, or else shuffled with the header at the very end."""
+    rows = sorted(awkward_tables()[name], key=lambda row: row.get("line_id", 0))
     if not keep_order:
-        random.Random(4).shuffle(rest)
-    third = len(rest) // 3
-    return [[first, *rest[:third]], rest[third : 2 * third], rest[2 * third :]]
+        rows = [*random.Random(4).sample(rows[1:], len(rows) - 1), rows[0]]
+    third = len(rows) // 3
+    return [rows[:third], rows[third : 2 * third], rows[2 * third :]]
+
+
+def both_streams(warehouse: Warehouse, folder: Path) -> list:
+    return [record_stream(warehouse, layout, str(folder)) for layout in (HISTORY, DAILY)]
 
 
 def forget_last_commit(path: str) -> None:
@@ -58,13 +75,15 @@ def forget_last_commit(path: str) -> None:
 
 
 @pytest.mark.parametrize("query, followed, n_tables", STREAMS, ids=[s[0].__name__ for s in STREAMS])
-def test_three_batches_with_a_stop_and_a_replay(
+def test_three_batches_after_an_empty_start_with_a_stop_and_a_replay(
     spark, awkward_dir, tmp_path, query, followed, n_tables
 ):
-    parts = {name: in_three_parts(name, query is stream_forecast_alerts) for name in followed}
+    parts = {name: in_three_parts(name, keep_order=False) for name in followed}
     batches = [{name: rows[n] for name, rows in parts.items()} for n in range(3)]
-    data_dir = write_warehouse(tmp_path / "data", **{**awkward_tables(), **batches[0]})
+    data_dir = write_warehouse(tmp_path / "data", **awkward_tables() | dict.fromkeys(followed, []))
     path = str(tmp_path / "job")
+    assert query(spark, data_dir, path, header=HEADERS[followed[0]]).isEmpty()
+    land(data_dir, **batches[0])
     query(spark, data_dir, path)
 
     land(data_dir, **batches[1])
@@ -81,11 +100,37 @@ def test_one_run_can_take_the_files_a_few_at_a_time(spark, awkward_dir, tmp_path
     for rows in in_three_parts("daily_feed", keep_order=False):
         land(tmp_path / "data", daily_feed=rows)
     path = str(tmp_path / "job")
-    result = stream_market_inventory(spark, str(tmp_path / "data"), path, files_per_batch=1)
-    assert MarketInventory(spark, path).seen.committed() == [0, 1, 2]
+    result = stream_market_inventory(spark, str(tmp_path / "data"), path, 1, DAILY_HEADER)
+    assert MarketInventory(spark, path).seen.newest() == 2
     assert_matches_sql(result, stream_market_inventory, awkward_dir)
 
 
+def test_a_header_is_never_guessed_from_a_listing_and_never_changes(spark, tmp_path):
+    history = sorted(awkward_tables()["history_feed"], key=lambda row: row["line_id"])
+    a_sale = {**history[-1], "line": history_line()}
+    warehouse = Warehouse(spark, write_warehouse(tmp_path / "data", history_feed=[a_sale]))
+    folder = str(tmp_path / "job")
+    with pytest.raises(InputError, match="has to be given"):
+        record_stream(warehouse, HISTORY, folder)
+    record_stream(warehouse, HISTORY, folder, HISTORY_HEADER)
+    record_stream(warehouse, HISTORY, folder)
+    with pytest.raises(InputError, match="another header"):
+        record_stream(warehouse, HISTORY, folder, HISTORY_HEADER.upper())
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["in order", "highest ids first"])
+def test_alerts_dont_depend_on_the_order_of_the_files(spark, awkward_dir, tmp_path, step):
+    data_dir = write_warehouse(tmp_path / "data", **{**awkward_tables(), "daily_feed": []})
+    for rows in in_three_parts("daily_feed", keep_order=True)[::step]:
+        time.sleep(0.02)
+        land(data_dir, daily_feed=rows)
+    path = str(tmp_path / "job")
+    alerts = stream_forecast_alerts(spark, data_dir, path, files_per_batch=1)
+    n_alerts = assert_matches_sql(alerts, stream_forecast_alerts, awkward_dir)
+    if step == 1:
+        assert ForecastAlerts(spark, path, always(1.0)).alerts.read().count() == n_alerts
+
+
 def test_scoring_goes_on_during_retraining_and_then_switches_models(spark, awkward_dir, tmp_path):
     daily = in_three_parts("daily_feed", keep_order=True)
     data_dir = write_warehouse(tmp_path / "data", **{**awkward_tables(), "daily_feed": daily[0]})
@@ -100,7 +145,7 @@ def test_scoring_goes_on_during_retraining_and_then_switches_models(spark, awkwa
         assert may_finish.wait(120)
         return challenge(*arguments)
 
-    streams = warehouse.history_stream(), warehouse.daily_stream()
+    streams = both_streams(warehouse, tmp_path / "job")
     with (
         mock.patch.object(retraining, "challenge", slow_challenge),
         service.running(*streams, "100 milliseconds") as (training, scoring),
@@ -131,7 +176,7 @@ def test_the_service_trains_its_first_model_and_waits_for_growth_before_the_next
     service = ForecastService(spark, str(tmp_path / "job"), LEARNER, codes=warehouse.codes)
 
     def run():
-        streams = warehouse.history_stream(), warehouse.daily_stream()
+        streams = both_streams(warehouse, tmp_path / "job")
         with service.running(*streams, "100 milliseconds") as queries:
             for query in queries:
                 query.processAllAvailable()
@@ -153,7 +198,8 @@ def test_serving_runs_until_one_of_its_streams_is_stopped(spark, tmp_path):
     service.registry.promote(service.registry.add(Model(always(30.0))))
 
     with ThreadPoolExecutor(1) as pool:
-        serving = pool.submit(retraining.serve_forecasts, spark, data_dir, path, "100 milliseconds")
+        arguments = (spark, data_dir, path, "100 milliseconds", HISTORY_HEADER, DAILY_HEADER)
+        serving = pool.submit(retraining.serve_forecasts, *arguments)
         while len(spark.streams.active) < 2 and not serving.done():
             time.sleep(0.1)
         try:

@@ -37,9 +37,9 @@ def test_a_rerun_after_a_stop_does_only_what_is_left(
     with stopped_at(files, "write_json", call_no=2), pytest.raises(Stop):
         query(spark, awkward_dir, str(tmp_path))
     table = table_class(spark, str(tmp_path)).table
-    assert table.committed() == [1]
+    assert table.newest() == 1
 
     n_dates = Warehouse(spark, awkward_dir).table(source).select(date_column).distinct().count()
     for _ in range(2):
         assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), query, awkward_dir)
-        assert table.committed()[-1] == n_dates
+        assert table.newest() == n_dates
