@@ -4,14 +4,19 @@ A vehicle's side depends on its id alone, so the split is the same on every run
 partitioning, needs no shuffle, and never puts one vehicle on both sides.
 """
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotclock.errors import InputError
+
 SEED = 42
 TRAIN_PERCENT = 70
+Key = Column | str
 
 
-def bucket(seed: int = SEED, key: str = "vehicle_id") -> Column:
+def bucket(seed: int = SEED, key: Key = "vehicle_id") -> Column:
     """A number from 0 to 99: the leading 32 bits of the seeded key's MD5, modulo 100."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
@@ -22,6 +27,34 @@ def on_train_side() -> Column:
     return bucket() < TRAIN_PERCENT
 
 
-def side(train_percent: int = TRAIN_PERCENT, seed: int = SEED, key: str = "vehicle_id") -> Column:
+def side(train_percent: int = TRAIN_PERCENT, seed: int = SEED, key: Key = "vehicle_id") -> Column:
     """``'train'`` or ``'test'``. A unique ``key``, such as the line id, splits row by row."""
     return F.when(bucket(seed, key) < train_percent, "train").otherwise("test")
+
+
+@dataclass(frozen=True)
+class Split:
+    """How a job divides its sales: the ``unit`` that is drawn is the 'vehicle' or the 'record'.
+
+    Drawing records lets a vehicle be on both sides, which flatters the model.
+    """
+
+    unit: str = "vehicle"
+    train_percent: int = TRAIN_PERCENT
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if self.unit not in ("vehicle", "record") or not 0 < self.train_percent <= 100:
+            raise InputError("split by 'vehicle' or 'record', and train on 1 to 100 percent")
+
+    def assign(self, sales: DataFrame) -> DataFrame:
+        """Add each sale's ``side``. It never depends on how the rows are partitioned."""
+        rows, key = sales, "vehicle_id"
+        if self.unit == "record" and "line_id" in sales.columns:
+            key = "line_id"
+        elif self.unit == "record":
+            # Lines read from files have no id, so equal ones are numbered to be drawn separately.
+            copy_no = F.explode(F.sequence(F.lit(1), "count"))
+            rows = sales.groupBy(*sales.columns).count().withColumn("copy_no", copy_no)
+            key = F.xxhash64(*sales.columns, "copy_no")
+        return rows.select(*sales.columns, side(self.train_percent, self.seed, key).alias("side"))

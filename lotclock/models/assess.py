@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotclock.fields import FEATURES
-from lotclock.functions.holdout import side
+from lotclock.functions.holdout import Split
 from lotclock.functions.metrics import regression_metrics
 from lotclock.models.ensemble import ROOT, Node, TreeEnsemble
 
@@ -14,9 +14,9 @@ from lotclock.models.ensemble import ROOT, Node, TreeEnsemble
 Metrics = dict[str, float | None]
 
 
-def with_side(sales: DataFrame) -> DataFrame:
+def with_side(sales: DataFrame, split: Split = Split()) -> DataFrame:
     """Just what training and assessing read, with each sale's ``side``: worth caching."""
-    return sales.select("vehicle_id", *FEATURES, "days", side().alias("side"))
+    return split.assign(sales.select("vehicle_id", *FEATURES, "days"))
 
 
 def train_and_test(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,3 +36,11 @@ def assess(sales: DataFrame, models: Sequence[TreeEnsemble]) -> list[Metrics]:
         sales = model.score(sales, name)
     summary = sales.agg(*(F.struct(*regression_metrics(name)).alias(name) for name in names))
     return [metrics.asDict() for metrics in summary.first()]
+
+
+def assess_sides(sales: DataFrame, model: TreeEnsemble) -> dict[str, Metrics]:
+    """One model's metrics on the 'train' and the 'test' side, from one pass."""
+    no_rows = {"n_rows": 0, "mse": None, "rmse": None, "mae": None, "r2": None}
+    summary = model.score(sales).groupBy("side").agg(F.struct(*regression_metrics()))
+    found = {name: metrics.asDict() for name, metrics in summary.collect()}
+    return {name: found.get(name, no_rows) for name in ("train", "test")}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotclock.features.splits import feature_values
 from lotclock.fields import FEATURES, MEASURES
 from lotclock.functions.holdout import on_train_side, side
-from lotclock.models.learners import Boosting, Forest, Learner, train
+from lotclock.models.learners import Boosting, Forest, Learner, train, train_on_cached
 from lotclock.models.store import load_model, save_model
 from lotclock.operators.bounded import collect_bounded, local_table
 from lotclock.operators.eligibility import COMPLETE_SALES
@@ -20,7 +20,7 @@ def rank_by_importance(sales: DataFrame, learner: Learner) -> DataFrame:
     The one-hot slots of a category count together.
     """
     with cached(sales.select(*FEATURES, "days")) as rows:
-        model = train(rows, learner)
+        model = train_on_cached(rows, learner)
         distinct = rows.select(feature_values(MEASURES)).distinct().groupBy("feature_name").count()
         n_values = dict(collect_bounded(distinct, len(MEASURES), "measures"))
     n_values |= {name: len(values) for name, values in model.vocabularies.items()}

@@ -110,26 +110,40 @@ class TrainingSet:
         )
 
 
+def _encode(sales: DataFrame, features: Sequence[str]) -> TrainingSet:
+    """Learn the vocabularies from ``sales``, which should be cached, and plan their encoding."""
+    rows = sales.select("days", *features)
+    n_records, mean_days = rows.agg(F.count("*"), F.avg("days")).first()
+    if n_records == 0:
+        raise InputError("there are no eligible sales to train on")
+    encoder = VectorEncoder.fit(rows, features)
+    n_partitions = _partition_count(n_records, len(encoder.slots))
+    # MLlib draws its samples by position. In a fixed order, a partition that is recomputed
+    # after an executor's loss gets the draws it had before.
+    spread = rows.repartition(n_partitions).sortWithinPartitions(F.xxhash64(*rows.columns))
+    vectors = encoder.transform(spread).select("features", "days")
+    return TrainingSet(vectors, encoder, tuple(features), n_records, mean_days)
+
+
 @contextmanager
 def training_set(sales: DataFrame, features: Sequence[str] = FEATURES) -> Iterator[TrainingSet]:
-    """Learn the vocabularies from ``sales``, and keep the encoded rows cached for the block."""
-    with cached(sales.select("days", *features)) as rows:
-        n_records, mean_days = rows.agg(F.count("*"), F.avg("days")).first()
-        if n_records == 0:
-            raise InputError("there are no eligible sales to train on")
-        encoder = VectorEncoder.fit(rows, features)
-        n_partitions = _partition_count(n_records, len(encoder.slots))
-        # MLlib draws its samples by position. In a fixed order, a partition that is recomputed
-        # after an executor's loss gets the draws it had before.
-        spread = rows.repartition(n_partitions).sortWithinPartitions(F.xxhash64(*rows.columns))
-        with cached(encoder.transform(spread).select("features", "days")) as vectors:
-            yield TrainingSet(vectors, encoder, tuple(features), n_records, mean_days)
+    """Encode ``sales`` for several learners, which share the cached vectors during the block."""
+    prepared = _encode(sales, features)
+    with cached(prepared.vectors):
+        yield prepared
 
 
 def train(sales: DataFrame, learner: Learner, features: Sequence[str] = FEATURES) -> Model:
     """Fit one model to ``sales``. Nothing else shapes its trees or its vocabularies."""
-    with training_set(sales, features) as prepared:
-        return prepared.fit(learner)
+    with cached(sales.select("days", *features)) as rows:
+        return train_on_cached(rows, learner, features)
+
+
+def train_on_cached(
+    sales: DataFrame, learner: Learner, features: Sequence[str] = FEATURES, label: str = "days"
+) -> Model:
+    """Like ``train``, for rows of a table that the caller has cached. No other copy is made."""
+    return _encode(sales.withColumn("days", F.col(label).cast("double")), features).fit(learner)
 
 
 def _partition_count(n_records: int, n_slots: int) -> int:

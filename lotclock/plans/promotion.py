@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotclock.fields import DAILY_FEATURES
 from lotclock.models.assess import Metrics, assess, train_and_test, with_side
-from lotclock.models.learners import Boosting, Learner, train
+from lotclock.models.learners import Boosting, Learner, train_on_cached
 from lotclock.models.store import Model, ModelRegistry
 from lotclock.operators.bounded import local_table
 from lotclock.storage.scratch import cached, scratch_folder
@@ -35,7 +35,7 @@ def challenge(registry: ModelRegistry, sales: DataFrame, learner: Learner = CAND
     rivals = [] if serving is None else [registry.load(serving).ensemble]
     with cached(with_side(sales)) as rows:
         train_side, test_side = train_and_test(rows)
-        model = train(train_side, learner, DAILY_FEATURES)
+        model = train_on_cached(train_side, learner, DAILY_FEATURES)
         candidate, *others = assess(test_side, [model.ensemble, *rivals])
 
     version = registry.add(replace(model, metrics={"test": candidate}))

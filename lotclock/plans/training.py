@@ -1,30 +1,38 @@
-"""The three jobs that train a model on history files, save it and export predictions.
+"""The jobs that train a model on the sales history, save it and export predictions.
 
 Each opens all its inputs before it writes anything, so a missing one leaves earlier output as it
 was. A rerun, also after a stop, replaces the model and the exports. Predicted dates count from
-``run_date``, and ``header`` defaults to the feed's first line.
+``run_date``, and ``header`` defaults to the feed's first line. The hold-out is drawn by
+``split_unit``, 'vehicle' or 'record', with ``train_percent`` and ``split_seed``.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotclock.exports import formats
 from lotclock.exports.files import verify_key_values, write_lines
-from lotclock.fields import DAILY_FEATURES, FEATURES
+from lotclock.fields import DAILY_FEATURES, DEFAULT_RUN_DATE, FEATURES
 from lotclock.functions.dates import forecast_columns
-from lotclock.models.assess import Metrics, assess, train_and_test, with_side
-from lotclock.models.learners import Boosting, Forest, Learner, train
+from lotclock.functions.holdout import Split
+from lotclock.models.assess import Metrics, assess_sides, train_and_test, with_side
+from lotclock.models.learners import Boosting, Forest, Learner, train_on_cached
 from lotclock.models.store import Model, save_model
 from lotclock.operators import eligibility
+from lotclock.operators.bounded import lookup
 from lotclock.sources.active import read_active
 from lotclock.sources.codes import DEFAULT_CODES, AllowedCodes
 from lotclock.sources.feeds import HISTORY, Feed
 from lotclock.storage.folders import require_apart
-from lotclock.storage.scratch import cached
+from lotclock.storage.scratch import cached, scratch_folder
+from lotclock.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 # Each job's learner, as it is unless the caller says otherwise.
 BACKTEST_TREES = Boosting(n_trees=5, max_depth=3, step=0.001, min_leaf=3)
@@ -51,12 +59,16 @@ def gbt_backtest(
     step: float = BACKTEST_TREES.step,
     codes: AllowedCodes = DEFAULT_CODES,
     header: str | None = None,
+    split_unit: str = Split.unit,
+    train_percent: int = Split.train_percent,
+    split_seed: int = Split.seed,
 ) -> JobReport:
     """Train boosted trees and export their hold-out predictions as a JSON document per vehicle."""
+    split = Split(split_unit, train_percent, split_seed)
     history = Feed.from_files(spark, history_path, HISTORY, header)
     require_apart(spark, [history_path], [output_path, model_path])
 
-    sales = eligibility.SALES_OF_ANY_YEAR.prepare(history.records(), codes)
+    sales = with_side(eligibility.SALES_OF_ANY_YEAR.prepare(history.records(), codes), split)
     learner = Boosting(n_trees, max_depth, step, BACKTEST_TREES.min_leaf)
     with _trained(sales, learner, FEATURES, model_path) as (model, holdout):
         forecasts = _forecast(model, holdout, run_date)
@@ -76,16 +88,20 @@ def gbt_train_and_score(
     step: float = SCORING_TREES.step,
     codes: AllowedCodes = DEFAULT_CODES,
     header: str | None = None,
+    split_unit: str = Split.unit,
+    train_percent: int = Split.train_percent,
+    split_seed: int = Split.seed,
 ) -> JobReport:
     """Train boosted trees and export every active vehicle's expected sale date as a document.
 
     The model does without page views, so it is the one that can score the daily feed.
     """
+    split = Split(split_unit, train_percent, split_seed)
     history = Feed.from_files(spark, history_path, HISTORY, header)
     active = eligibility.ACTIVE_LISTINGS.prepare(read_active(spark, active_path), codes)
     require_apart(spark, [history_path, active_path], [output_path, model_path])
 
-    sales = eligibility.SALES.prepare(history.records(), codes)
+    sales = with_side(eligibility.SALES.prepare(history.records(), codes), split)
     learner = Boosting(n_trees, max_depth, step)
     with _trained(sales, learner, DAILY_FEATURES, model_path) as (model, _):
         write_lines(formats.document_lines(_forecast(model, active, run_date)), output_path)
@@ -105,40 +121,71 @@ def forest_train_and_score(
     key_prefix: str = formats.KEY_PREFIX,
     codes: AllowedCodes = DEFAULT_CODES,
     header: str | None = None,
+    split_unit: str = Split.unit,
+    train_percent: int = Split.train_percent,
+    split_seed: int = Split.seed,
+    ordered: bool = False,
 ) -> JobReport:
     """Train a random forest and export hold-out and active predictions as key/value files.
 
-    Listings with a missing measure are left out rather than filled in.
+    Listings with a missing measure are left out rather than filled in. With ``ordered``, each
+    export's files give its lines by ascending vehicle id.
     """
+    split = Split(split_unit, train_percent, split_seed)
     history = Feed.from_files(spark, history_path, HISTORY, header)
     active = eligibility.COMPLETE_ACTIVE_LISTINGS.prepare(read_active(spark, active_path), codes)
     outputs = [holdout_output_path, active_output_path, model_path]
     require_apart(spark, [history_path, active_path], outputs)
 
-    sales = eligibility.COMPLETE_SALES.prepare(history.records(), codes)
+    sales = with_side(eligibility.COMPLETE_SALES.prepare(history.records(), codes), split)
     with _trained(sales, Forest(n_trees, max_depth), FEATURES, model_path) as (model, holdout):
         for listings, entry, path in (
             (holdout, formats.LABELLED_ENTRY, holdout_output_path),
             (active, formats.ENTRY, active_output_path),
         ):
             forecasts = _forecast(model, listings, run_date)
-            write_lines(formats.key_value_lines(forecasts, entry=entry, prefix=key_prefix), path)
+            write_lines(formats.key_value_lines(forecasts, (), entry, key_prefix, ordered), path)
     return JobReport(model.metrics, verify_key_values(active, active_output_path))
 
 
+def row_split_backtest_job(
+    spark: SparkSession,
+    data_dir: str,
+    path: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    split_unit: str = "record",
+    train_percent: int = Split.train_percent,
+    split_seed: int = Split.seed,
+) -> DataFrame:
+    """Backtest boosted trees on a split of records, and mark test records of trained-on vehicles.
+
+    The model, with its metrics, goes to ``model`` under ``path``, and the test side's documents to
+    ``documents``.
+    """
+    path = path or scratch_folder(spark, "row-split-backtest")
+    sales = Warehouse(spark, data_dir).sales(eligibility.SALES_OF_ANY_YEAR)
+    split = Split(split_unit, train_percent, split_seed)
+    sales = split.assign(sales.select("line_id", "vehicle_id", *FEATURES, "days"))
+    with _trained(sales, BACKTEST_TREES, FEATURES, f"{path}/model") as (model, holdout):
+        forecasts = _forecast(model, holdout, run_date)
+        write_lines(formats.document_lines(forecasts), f"{path}/documents")
+        on_both_sides = (F.bool_or(F.col("side") == name) for name in ("train", "test"))
+        shared = sales.groupBy("vehicle_id").agg(F.least(*on_both_sides).alias("shared"))
+        leaked = F.expr("side = 'test' AND shared IS TRUE").alias("leaked")
+        marked = lookup(model.ensemble.score(sales), shared.where("shared"), ["vehicle_id"])
+    return marked.select("line_id", "vehicle_id", "days", "side", leaked, "prediction")
+
+
 @contextmanager
 def _trained(
     sales: DataFrame, learner: Learner, features: Sequence[str], model_path: str
 ) -> Iterator[tuple[Model, DataFrame]]:
     """Train, assess and save a model. Yields it with the test side, parsed only once."""
-    with cached(with_side(sales)) as rows:
+    with cached(sales) as rows:
         train_side, test_side = train_and_test(rows)
-        model = train(train_side, learner, features)
-        metrics = {
-            name: assess(side, [model.ensemble])[0]
-            for name, side in (("train", train_side), ("test", test_side))
-        }
-        model = replace(model, metrics=metrics)
+        model = train_on_cached(train_side, learner, features)
+        model = replace(model, metrics=assess_sides(rows, model.ensemble))
+        logger.info("test metrics: %s", model.metrics["test"])
         save_model(sales.sparkSession, model, model_path)
         yield model, test_side
 

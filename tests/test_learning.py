@@ -1,5 +1,10 @@
 """The tree learners, judged by their structure and by their error on held-out sales."""
 
+from collections import Counter
+from datetime import date
+from itertools import groupby
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,12 +14,27 @@ from lotclock.errors import InputError
 from lotclock.features.encoding import VectorEncoder, assemble_features, assemble_scoring_features
 from lotclock.features.vocabulary import category_vocabularies, index_categories
 from lotclock.fields import CATEGORIES, FEATURES, MEASURES
+from lotclock.functions.holdout import Split, side
 from lotclock.models import experiments, inspection
 from lotclock.models.learners import Boosting, Forest, train, training_set
+from lotclock.models.node_table import export_trained_trees, verify_same_scores
+from lotclock.models.store import load_model
+from lotclock.operators.eligibility import SALES_OF_ANY_YEAR
+from lotclock.plans.departures import sale_probability_job
+from lotclock.plans.training import row_split_backtest_job
 from lotclock.scoring.active import forecast_active_listings
 from lotclock.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, rmse, sql_frame, write_warehouse
+from tests.support import (
+    LISTING,
+    assert_matches_sql,
+    assert_same_rows,
+    land,
+    rmse,
+    sql_frame,
+    write_warehouse,
+    written_lines,
+)
 
 
 @pytest.fixture(scope="module")
@@ -160,3 +180,95 @@ def test_every_complete_active_listing_gets_a_forecast(spark, awkward_dir):
     in_range = forecasts.where(F.col("predicted_days").between(1, 180)).select("vehicle_id")
     expected = sql_frame(awkward_dir, "SELECT vehicle_id FROM eligible_active WHERE complete")
     assert_same_rows(in_range.collect(), expected.to_numpy())
+
+
+def test_the_flagship_beats_the_mean_on_unseen_sales(spark, medium_dir, sales, tmp_path):
+    test = sales[sales.side == "test"].reset_index()
+    listings = test[list(FEATURES)].astype(dict.fromkeys(MEASURES, int))
+    listings = listings.assign(vehicle_id=test.index.astype(str), total_vehicles=1)
+    land(tmp_path, active_listings=listings.to_dict("records"))
+    for name in ("history_feed.parquet", "allowed_codes.parquet"):
+        (tmp_path / name).symlink_to(Path(medium_dir, name))
+
+    found = forecast_active_listings(spark, str(tmp_path)).toPandas()
+    actual = test.days[found.vehicle_id.astype(int)]
+    assert rmse(found.predicted_days, actual) < 0.9 * rmse(actual.mean(), actual)
+
+
+def test_models_cut_from_larger_ones_predict_like_fitted_ones(spark, awkward_dir):
+    sales = Warehouse(spark, awkward_dir).sales()
+    learners = {Forest(3, 5): Forest(3, 3), Boosting(5, 3, 0.1): Boosting(3, 3, 0.1)}
+    with training_set(sales) as prepared:
+        for large, small in learners.items():
+            cut = prepared.fit(large).ensemble.first(small.n_trees).pruned(small.max_depth)
+            verify_same_scores(prepared.fit(small).ensemble, cut, sales)
+
+
+def test_published_nodes_hold_the_mean_target_of_the_sales_that_visit_them(spark, medium_dir):
+    nodes = export_trained_trees(spark, medium_dir).orderBy("tree_no", "node_no").collect()
+    rows = Warehouse(spark, medium_dir).sales(SALES_OF_ANY_YEAR).withColumn("side", side())
+    rows = rows.select("side", "days", *FEATURES).toPandas().assign(prediction=0.0)
+    for tree_no, tree in groupby(nodes, lambda node: node.tree_no):
+        target = 2 * (rows.days - rows.prediction) if tree_no else rows.days
+        at = np.ones(len(rows), int)
+        for node in tree:
+            here = at == node.node_no
+            trained = target[here & (rows.side == "train")]
+            assert (node.n_records, node.tree_weight) == (len(trained), 0.001 if tree_no else 1)
+            assert node.node_value == pytest.approx(trained.mean(), abs=1e-6)
+            if node.feature is None:
+                rows.prediction += here * node.tree_weight * node.node_value
+                continue
+            tested = rows[node.feature]
+            passed = tested == node.category if node.category else tested <= node.threshold
+            at = np.where(here, 2 * at + ~passed, at)
+    assert tree_no == 4 and error_ratio(rows) <= 0.9
+
+
+def test_a_split_of_records_marks_the_vehicles_on_both_sides(spark, medium_dir, tmp_path):
+    rows = row_split_backtest_job(spark, medium_dir, str(tmp_path)).toPandas()
+    trained = rows.side == "train"
+    assert abs(trained.sum() - 0.7 * len(rows)) < 2.5 * len(rows) ** 0.5
+    assert rows.leaked.any() and error_ratio(rows) <= 0.9
+    assert rows.leaked.equals(~trained & rows.vehicle_id.isin(rows.vehicle_id[trained]))
+    assert len(written_lines(tmp_path / "documents")) == rows.vehicle_id[~trained].nunique()
+    reported = load_model(spark, str(tmp_path / "model")).metrics["test"]["rmse"]
+    assert reported == pytest.approx(rmse(rows.prediction[~trained], rows.days[~trained]))
+
+
+def test_equal_records_without_ids_are_drawn_separately_on_any_partitioning(spark):
+    sales = spark.range(4_000).selectExpr("string(id % 2) AS vehicle_id")
+    first, again, reseeded = (
+        Counter(Split("record", 25, seed).assign(rows).collect())
+        for rows, seed in ((sales, 1), (sales.repartition(3), 1), (sales, 2))
+    )
+    assert first == again != reseeded and first.total() == 4_000
+    assert abs(first["0", "train"] - 500) < 60
+    with pytest.raises(InputError, match="split by"):
+        Split("market")
+
+
+def test_listings_that_leave_the_market_get_higher_probabilities(spark, medium_dir, tmp_path):
+    rows = sale_probability_job(spark, medium_dir, str(tmp_path)).toPandas()
+    newest = "FROM active_listings QUALIFY snapshot_date = max(snapshot_date) OVER ()"
+    is_last = rows.snapshot_date == rows.snapshot_date.max()
+    judged = rows[~is_last].astype({"gone": bool})
+    assert judged.gone.equals(~judged.vehicle_id.isin(sql_frame(medium_dir, newest).vehicle_id))
+    assert rows.gone[is_last].isna().all() and rows.probability.between(0, 1).all()
+
+    gone, stays = (judged.probability[kind].to_numpy() for kind in (judged.gone, ~judged.gone))
+    area = (np.sign(gone[:, None] - stays).mean() + 1) / 2
+    assert area >= 0.56 and abs(judged.probability.mean() - judged.gone.mean()) < 0.04
+    assert load_model(spark, str(tmp_path / "model")).metrics["test"]["auc"] == pytest.approx(area)
+    assert spark.read.parquet(str(tmp_path / "probabilities")).count() == is_last.sum()
+
+
+def test_two_extracts_give_labels_but_no_probabilities(spark, tmp_path):
+    sightings = [("sold", 5, 1), ("unsold", 5, 1), ("unsold", 12, None), ("new", 12, 1)]
+    listings = [
+        {**LISTING, "vehicle_id": name, "snapshot_date": date(2017, 6, day), "price": price}
+        for name, day, price in sightings
+    ]
+    rows = sale_probability_job(spark, write_warehouse(tmp_path, active_listings=listings))
+    expected = [("sold", True, None), ("unsold", False, None), ("new", None, None)]
+    assert_same_rows(rows.select("vehicle_id", "gone", "probability").collect(), expected)
