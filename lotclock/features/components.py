@@ -1,5 +1,7 @@
 """How much of the wide one-hot feature space a few principal components keep."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,19 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotclock.errors import ModelError
-from lotclock.features.cross_tabs import LocalTabs, cross_tabs
-from lotclock.fields import FEATURES, MEASURES
+from lotclock.features.cross_tabs import CrossTabs, cross_tabs
+from lotclock.fields import MEASURES
 from lotclock.operators.bounded import local_table
-from lotclock.storage.scratch import cached
 from lotclock.warehouse import Warehouse
 
 SCHEMA = """
     component_no int, component_variance double, variance_share double, cumulative_share double
 """
 
-# The pairs of category values that occur together have to fit in one process.
-MAX_CELLS = 10_000_000
-MAX_RESTARTS = 500
+MAX_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -30,72 +29,76 @@ class Covariance:
     """
 
     n: int
-    tabs: LocalTabs
+    tabs: CrossTabs
     with_measures: np.ndarray
     among_measures: np.ndarray
 
     def diagonal(self) -> np.ndarray:
         """The variance of each slot."""
-        counts = self.tabs.values.n_records.to_numpy(float)
+        counts = self.tabs.totals.n_records.to_numpy(float)
         return np.r_[counts * (1 - counts / self.n) / (self.n - 1), self.among_measures.diagonal()]
 
     def times(self, vectors: np.ndarray) -> np.ndarray:
         """The product of the matrix with the columns of ``vectors``."""
-        counts = self.tabs.values.n_records.to_numpy(float)[:, None]
+        counts = self.tabs.totals.n_records.to_numpy(float)[:, None]
         upper, lower = np.vsplit(vectors, [len(counts)])
-        together = counts * upper + np.column_stack([self.tabs.sum_over_others(v) for v in upper.T])
+        together = counts * upper + self.tabs.sum_over_others(upper)
         indicators = (together - counts * (counts.T @ upper) / self.n) / (self.n - 1)
         measures = self.with_measures.T @ upper + self.among_measures @ lower
         return np.vstack([indicators + self.with_measures @ lower, measures])
 
 
-def feature_covariance(listings: DataFrame) -> Covariance | None:
+@contextmanager
+def feature_covariance(listings: DataFrame) -> Iterator[Covariance | None]:
     """Reduce two or more listings to contingency tables and moments, without building vectors."""
-    with cached(listings.select(*FEATURES)) as rows:
-        n, means, varies, among_measures = rows.agg(
-            F.count("*"),
-            F.array(*map(F.avg, MEASURES)),
-            F.array(*(F.min(name) < F.max(name) for name in MEASURES)),
-            F.array(*(F.array(*(F.covar_samp(a, b) for b in MEASURES)) for a in MEASURES)),
-        ).first()
-        if n < 2:
-            return None
-        cells = cross_tabs(rows, MEASURES).where("category_value != '' AND other_value != ''")
-        tabs = LocalTabs.fetch(cells, MAX_CELLS)
-
+    n, means, varies, among_measures = listings.agg(
+        F.count("*"),
+        F.array(*map(F.avg, MEASURES)),
+        F.array(*(F.min(name) < F.max(name) for name in MEASURES)),
+        F.array(*(F.array(*(F.covar_samp(a, b) for b in MEASURES)) for a in MEASURES)),
+    ).first()
+    if n < 2:
+        yield None
+        return
     deviations = np.sqrt(np.diagonal(among_measures))
     scale = np.divide(1, deviations, out=np.zeros(len(MEASURES)), where=varies)
-    centred_sums = tabs.values[list(MEASURES)].to_numpy() - np.outer(tabs.values.n_records, means)
-    with_measures = centred_sums * scale / (n - 1)
-    return Covariance(n, tabs, with_measures, among_measures * np.outer(scale, scale))
+    with cross_tabs(listings, MEASURES, with_empty=False) as tabs:
+        centred = tabs.totals[list(MEASURES)].to_numpy() - np.outer(tabs.totals.n_records, means)
+        with_measures = centred * scale / (n - 1)
+        yield Covariance(n, tabs, with_measures, among_measures * np.outer(scale, scale))
 
 
-def leading_eigenvalues(covariance: Covariance, count: int, tolerance: float = 1e-7) -> np.ndarray:
-    """The greatest eigenvalues in descending order, by restarted block Krylov iteration.
+def leading_eigenvalues(covariance: Covariance, count: int, tolerance: float = 1e-6) -> np.ndarray:
+    """The greatest eigenvalues in descending order, by block Lanczos steps with thick restarts.
 
     Iterating on a block, rather than on one vector, finds equal eigenvalues as often as they occur.
+    A step takes one product with the matrix, and so one Spark job.
     """
-    vectors = np.random.default_rng(0).standard_normal((len(covariance.diagonal()), 2 * count))
-    for _ in range(MAX_RESTARTS):
-        images = covariance.times(vectors)
-        basis, _ = np.linalg.qr(np.hstack([vectors, images, covariance.times(images)]))
-        values, rotation = np.linalg.eigh(basis.T @ covariance.times(basis))
-        values, vectors = values[::-1][:count], basis @ rotation[:, ::-1][:, : 2 * count]
-        residuals = covariance.times(vectors[:, :count]) - vectors[:, :count] * values
-        if np.linalg.norm(residuals) <= tolerance:
-            return values.clip(min=0)
+    size = len(covariance.diagonal())
+    basis = images = np.zeros((size, 0))
+    directions = np.random.default_rng(0).standard_normal((size, 2 * count))
+    for _ in range(MAX_STEPS):
+        added = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, added]), np.hstack([images, covariance.times(added)])
+        values, rotation = np.linalg.eigh(basis.T @ images)
+        values, rotation = values[::-1][: 4 * count], rotation[:, ::-1][:, : 4 * count]
+        basis, images = basis @ rotation, images @ rotation
+        directions = (images - basis * values)[:, : 2 * count]
+        if np.linalg.norm(directions[:, :count]) <= tolerance:
+            return values[:count].clip(min=0)
     raise ModelError("the principal components didn't converge")
 
 
 def principal_components(listings: DataFrame, n_components: int = 10) -> DataFrame:
     """The variance along the leading components, and its share of the total."""
     rows = []
-    if covariance := feature_covariance(listings):
-        variances = leading_eigenvalues(covariance, n_components)
-        total = covariance.diagonal().sum()
-        for number, (variance, so_far) in enumerate(zip(variances, variances.cumsum()), start=1):
-            shares = (variance / total, so_far / total) if total else (None, None)
-            rows.append((number, variance, *shares))
+    with feature_covariance(listings) as covariance:
+        if covariance:
+            variances = leading_eigenvalues(covariance, n_components)
+            total = covariance.diagonal().sum()
+            for number, (variance, so_far) in enumerate(zip(variances, variances.cumsum()), 1):
+                shares = (variance / total, so_far / total) if total else (None, None)
+                rows.append((number, variance, *shares))
     return local_table(listings.sparkSession, rows, SCHEMA)
 
 

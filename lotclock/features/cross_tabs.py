@@ -1,68 +1,106 @@
-"""Contingency tables of the categories: all that linear methods need to know of one-hot data."""
+"""Contingency tables of the categories: all that linear methods need to know of one-hot data.
 
-from collections.abc import Sequence
+The pairs of values that occur together can grow with the product of the vocabularies, so they stay
+on the executors. An iterative method holds only vectors with an entry per value, and has Spark
+multiply them by the tables.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
-from typing import Self
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotclock.errors import SizeLimitError
 from lotclock.fields import CATEGORIES
+from lotclock.operators.bounded import broadcast_if_small
+from lotclock.operators.ranking import number_rows
 from lotclock.operators.reshape import rows_of
+from lotclock.storage.scratch import cached, checkpoint
 
 OWN = ["category_name", "category_value"]
 OTHER = ["other_name", "other_value"]
-CELL = [*OWN, *OTHER]
 
 
-def cross_tabs(listings: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """The two-way tables of the five categories, with ``n_records`` and the summed ``amounts``.
+@dataclass(frozen=True)
+class CrossTabs:
+    """The category values, numbered by ``place``, and how often each pair of them occurs.
 
-    Each table is given once, the earlier category first. Rows where both names are equal hold
-    the totals of one value. The result's size depends on the vocabularies, not on the listings.
+    ``values`` has their names and totals, and ``totals`` just the numbers, in order of place.
     """
-    sums = [F.sum(name).alias(name) for name in amounts]
-    combinations = listings.groupBy(*CATEGORIES).agg(F.count("*").alias("n_records"), *sums)
-    cells = rows_of(
-        dict(zip(CELL, (name, F.col(name), other, F.col(other))))
-        for name, other in combinations_with_replacement(CATEGORIES, 2)
-    )
-    return (
-        combinations.select(cells, "n_records", *amounts)
-        .groupBy(*CELL)
-        .agg(F.sum("n_records").alias("n_records"), *sums)
-    )
 
+    values: DataFrame
+    totals: pd.DataFrame
+    pairs: DataFrame
 
-@dataclass(frozen=True)
-class LocalTabs:
-    """Contingency tables as arrays.
+    def sum_over_others(self, amounts: np.ndarray, category: str | None = None) -> np.ndarray:
+        """For each value, the sum over its listings of the ``amounts`` of their other values.
+
+        ``amounts`` has a row per value and any number of columns. With ``category``, the values of
+        all other categories get zeros.
+        """
+        pairs = self.pairs.where(F.col("category_name") == category) if category else self.pairs
+        shared = pairs.sparkSession.sparkContext.broadcast(amounts)
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own, other, n_records = (column.to_numpy() for column in batch.columns)
+                starts = np.flatnonzero(np.diff(own, prepend=-1))
+                sums = np.add.reduceat(n_records[:, None] * shared.value[other], starts)
+                yield pa.record_batch([own[starts], list(sums)], ["place", "sums"])
 
-    ``values`` has the totals of each category value. ``n_records[k]`` listings have both the value
-    at position ``own[k]`` and that at ``other[k]``; every such pair is there in both orders.
+        found = (
+            pairs.select("own", "other", "n_records")
+            .mapInArrow(partial_sums, "place long, sums array<double>")
+            .toArrow()
+        )
+        shared.destroy()
+        result = np.zeros_like(amounts)
+        sums = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, amounts.shape[1])
+        np.add.at(result, found["place"].to_numpy(), sums)
+        return result
+
+
+@contextmanager
+def cross_tabs(
+    listings: DataFrame, amounts: Sequence[str], with_empty: bool = True
+) -> Iterator[CrossTabs]:
+    """The tables of ``listings``, with ``n_records`` and the summed ``amounts`` of each value.
+
+    Without ``with_empty``, the empty text is no value. The pairs are cached during the block.
     """
+    sums = [F.sum(name).alias(name) for name in ("n_records", *amounts)]
+    counted = listings.withColumn("n_records", F.lit(1))
+    combinations = checkpoint(counted.groupBy(*CATEGORIES).agg(*sums))
+
+    singles = rows_of(
+        {"category_no": no, "category_name": name, "category_value": F.col(name)}
+        for no, name in enumerate(CATEGORIES)
+    )
+    values = combinations.select(singles, "n_records", *amounts)
+    if not with_empty:
+        values = values.where("category_value != ''")
+    values = checkpoint(number_rows(values.groupBy("category_no", *OWN).agg(*sums), [], OWN))
+    totals = values.select("place", "category_no", "n_records", *amounts).toArrow().sort_by("place")
 
-    values: pd.DataFrame
-    own: np.ndarray
-    other: np.ndarray
-    n_records: np.ndarray
-
-    @classmethod
-    def fetch(cls, tabs: DataFrame, max_cells: int) -> Self:
-        """Collect the output of :func:`cross_tabs`, or raise if it has over ``max_cells`` rows."""
-        cells = tabs.limit(max_cells + 1).toArrow().to_pandas()
-        if len(cells) > max_cells:
-            raise SizeLimitError(f"expected at most {max_cells:,} table cells, found more")
-        is_total = cells.category_name == cells.other_name
-        values, pairs = cells[is_total], cells[~is_total]
-        positions = pd.MultiIndex.from_frame(values[OWN])
-        a, b = (positions.get_indexer(pd.MultiIndex.from_frame(pairs[key])) for key in (OWN, OTHER))
-        return cls(values, np.r_[a, b], np.r_[b, a], np.tile(pairs.n_records, 2))
-
-    def sum_over_others(self, amounts: np.ndarray) -> np.ndarray:
-        """For each value, the sum over its listings of the ``amounts`` of their other values."""
-        return np.bincount(self.own, self.n_records * amounts[self.other], len(self.values))
+    cells = rows_of(
+        dict(zip([*OWN, *OTHER], (name, F.col(name), other, F.col(other))))
+        for name, other in permutations(CATEGORIES, 2)
+    )
+    places = broadcast_if_small(values.select(*OWN, "place"))
+    # A value has at most one pair for each other value, and its pairs are summed in one place.
+    pairs = (
+        combinations.select(cells, "n_records")
+        .join(places.toDF(*OWN, "own"), OWN)
+        .join(places.toDF(*OTHER, "other"), OTHER)
+        .groupBy("category_name", "own", "other")
+        .agg(F.sum("n_records").alias("n_records"))
+        .hint("rebalance", "own")
+        .sortWithinPartitions("own", "other")
+    )
+    with cached(checkpoint(pairs)) as stored_pairs:
+        yield CrossTabs(values, totals.to_pandas(), stored_pairs)

@@ -6,64 +6,27 @@ so the sales are read once however many sweeps follow.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotclock.features.cross_tabs import OTHER, OWN, LocalTabs, cross_tabs
+from lotclock.features.cross_tabs import OWN, cross_tabs
 from lotclock.fields import CATEGORIES
-from lotclock.operators.bounded import local_table
-from lotclock.storage.scratch import checkpoint
 from lotclock.warehouse import Warehouse
 
-SCHEMA = "category_name string, category_value string, n_records bigint, effect_days double"
 
-# Up to this many table cells are swept as arrays; more than that, with joins.
-MAX_LOCAL_CELLS = 500_000
-
-
-def category_effects(
-    sales: DataFrame,
-    n_sweeps: int = 10,
-    shrinkage: float = 10,
-    max_local_cells: int = MAX_LOCAL_CELLS,
-) -> DataFrame:
+def category_effects(sales: DataFrame, n_sweeps: int = 10, shrinkage: float = 10) -> DataFrame:
     """Each category value's effect. ``shrinkage`` counts as that many sales with no effect."""
-    tabs = checkpoint(cross_tabs(sales, ["days"]))
-    n_cells, mean_days = tabs.agg(F.count("*"), F.sum("days") / F.sum("n_records")).first()
-    tabs = tabs.withColumn("excess", F.col("days") - F.col("n_records") * mean_days)
-    if n_cells > max_local_cells:
-        return _sweep_tables(tabs, n_sweeps, shrinkage)
-    rows = _sweep_arrays(LocalTabs.fetch(tabs, max_local_cells), n_sweeps, shrinkage)
-    return local_table(sales.sparkSession, rows, SCHEMA)
-
-
-def _sweep_arrays(tabs: LocalTabs, n_sweeps: int, shrinkage: float) -> list[tuple]:
-    values, effects = tabs.values, np.zeros(len(tabs.values))
-    for name in CATEGORIES * n_sweeps:
-        updated = (values.excess - tabs.sum_over_others(effects)) / (values.n_records + shrinkage)
-        effects = np.where(values.category_name == name, updated, effects)
-    return list(zip(values.category_name, values.category_value, values.n_records, effects))
-
-
-def _sweep_tables(tabs: DataFrame, n_sweeps: int, shrinkage: float) -> DataFrame:
-    values = tabs.where("category_name = other_name").select(*OWN, "n_records", "excess")
-    pairs = tabs.where("category_name != other_name")
-    links = pairs.select(*OWN, *OTHER, "n_records").union(pairs.select(*OTHER, *OWN, "n_records"))
-
-    effects = values.withColumn("effect_days", F.lit(0.0))
-    for name in CATEGORIES * n_sweeps:
-        in_turn = F.col("category_name") == name
-        others = effects.select(*OWN, "effect_days").toDF(*OTHER, "effect_days")
-        explained = (
-            links.where(in_turn)
-            .join(others, OTHER)
-            .groupBy(*OWN)
-            .agg(F.sum(F.col("n_records") * F.col("effect_days")).alias("explained"))
-        )
-        effect = (F.col("excess") - F.col("explained")) / (F.col("n_records") + shrinkage)
-        updated = values.join(explained, OWN).select(*values.columns, effect.alias("effect_days"))
-        effects = checkpoint(effects.where(~in_turn).unionByName(updated).repartition(*OWN))
-    return effects.drop("excess")
+    with cross_tabs(sales, ["days"]) as tabs:
+        totals = tabs.totals
+        excess = totals.days - totals.n_records * totals.days.sum() / totals.n_records.sum()
+        effects = np.zeros(len(totals))
+        for number, name in list(enumerate(CATEGORIES)) * n_sweeps:
+            explained = tabs.sum_over_others(effects[:, None], name)[:, 0]
+            updated = (excess - explained) / (totals.n_records + shrinkage)
+            effects = np.where(totals.category_no == number, updated, effects)
+    found = pa.table({"place": totals.place, "effect_days": effects})
+    named = tabs.values.join(sales.sparkSession.createDataFrame(found), "place")
+    return named.select(*OWN, "n_records", "effect_days")
 
 
 def category_effects_on_days(spark: SparkSession, data_dir: str) -> DataFrame:

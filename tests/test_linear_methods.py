@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotclock.features.components import feature_principal_components, principal_components
 from lotclock.fields import CATEGORIES, FEATURES, MEASURES
-from lotclock.models.baselines import ridge_days_baseline
+from lotclock.models.baselines import predict_ridge, ridge_days_baseline
 from lotclock.models.effects import category_effects, category_effects_on_days
 from lotclock.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -98,10 +98,21 @@ def test_effects_equal_backfitting_row_by_row(spark, data_dir):
     assert_same_rows(category_effects_on_days(spark, data_dir).collect(), expected)
 
 
-def test_effects_are_the_same_when_swept_with_joins(spark, awkward_dir):
-    sales = Warehouse(spark, awkward_dir).train_sales()
-    found = category_effects(sales, n_sweeps=2, max_local_cells=0).collect()
-    assert_same_rows(found, backfit(sides(awkward_dir)[0], n_sweeps=2))
+def test_effects_are_the_same_with_the_pairs_in_many_partitions(spark, awkward_dir):
+    with as_if_large(spark):
+        found = category_effects(Warehouse(spark, awkward_dir).train_sales()).collect()
+    assert_same_rows(found, backfit(sides(awkward_dir)[0], n_sweeps=10))
+
+
+def test_ridge_with_too_many_slots_for_the_exact_solver(spark):
+    # Every trim is sold equally often, so its weight is its mean excess shrunk by a known factor.
+    n_trims, penalty = 4_200, 1e-4
+    fields = {name: F.lit(1.0 if name in MEASURES else "") for name in FEATURES}
+    fields |= {"trim_id": F.expr("string(id div 2)"), "days": F.expr("20D + id div 2 % 3 * 40")}
+    sales = spark.range(2 * n_trims).withColumns(fields)
+    found = predict_ridge(sales, sales, penalty).toPandas()
+    expected = 60 + (found.days - 60) / (1 + n_trims * penalty)
+    assert found.prediction.to_numpy() == pytest.approx(expected, rel=1e-4)
 
 
 @pytest.mark.parametrize("query", [category_effects_on_days, feature_principal_components])
