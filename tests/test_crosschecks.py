@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 import lotclock
-from lotclock.catalog import warehouse_queries
-from lotclock.crosscheck import RELATIONS, crosscheck_sql
+from lotclock.catalog import QUERY_PACKAGES, warehouse_queries
+from lotclock.crosscheck import crosscheck_sql
 from tests.support import as_if_large, assert_matches_sql
 
 STATED = [query for query in warehouse_queries() if crosscheck_sql(query)]
@@ -35,7 +35,8 @@ def comparisons(request, spark, warehouse_name):
 
 
 def test_every_sql_file_belongs_to_a_query():
-    files = set(Path(lotclock.__file__).parent.rglob("*.sql")) - {RELATIONS}
+    library = Path(lotclock.__file__).parent
+    files = [file for package in QUERY_PACKAGES for file in (library / package).glob("*.sql")]
     assert {file.stem for file in files} == {query.__name__ for query in STATED}
 
 
