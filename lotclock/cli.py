@@ -30,11 +30,13 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for everything in the catalog."""
-    parser = argparse.ArgumentParser("lotclock", description="Forecast vehicles' days on sale.")
+def build_parser(
+    functions: Sequence[Callable] = (), purpose: str = "Forecast vehicles' days on sale."
+) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each function, by default for everything in the catalog."""
+    parser = argparse.ArgumentParser("lotclock", description=purpose)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in (*FILE_JOBS, *warehouse_queries()):
+    for function in functions or (*FILE_JOBS, *warehouse_queries()):
         text = inspect.getdoc(function).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(_dashed(function.__name__), help=summary, description=text)
@@ -62,9 +64,9 @@ def run(
         result.show(show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command. A failure that the library foresees is one line and exit status 1."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars((parser or build_parser()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lotclock").setLevel(logging.INFO)
     try:
