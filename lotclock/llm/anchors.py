@@ -119,7 +119,8 @@ def suspect_stretches(texts: DataFrame, n_bytes: int, length: int, work: Workspa
         runs = (entries for batch in batches for entries in _anchor_runs(batch, length))
         return to_batches(block for slab in slabs(runs) for block in sort.send(slab))
 
-    runs = sort.results(texts.mapInArrow(send, BLOCKS)).mapInArrow(_to_runs, "doc_id long, run long")
+    shared = sort.results(texts.mapInArrow(send, BLOCKS))
+    runs = shared.mapInArrow(_to_runs, "doc_id long, run long")
     runs = work.store(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs")))
     schema = "doc_id long, start long, content binary, likeness long"
     suspects = with_ids(texts, runs).join(runs, "doc_id")

@@ -19,7 +19,8 @@ def _are_stars(edges: DataFrame) -> bool:
         F.struct(F.col("component_id").alias("node"), F.lit(False).alias("points")),
     )
     unsettled = (F.bool_or("points") & (F.count("*") > 1)).alias("unsettled")
-    return not edges.select(F.inline(ends)).groupBy("node").agg(unsettled).where("unsettled").count()
+    nodes = edges.select(F.inline(ends)).groupBy("node").agg(unsettled)
+    return nodes.where("unsettled").count() == 0
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
@@ -36,7 +37,8 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
             parents.toDF("component_id", "its_parent"), "component_id", "left"
         )
         own_end = F.expr("if(component_id = parent, doc_id, parent)")
-        contracted = work.store(_oriented(lifted, own_end, F.coalesce("its_parent", "component_id")))
+        other_end = F.coalesce("its_parent", "component_id")
+        contracted = work.store(_oriented(lifted, own_end, other_end))
         work.discard(edges, parents)
         edges = contracted
     return edges

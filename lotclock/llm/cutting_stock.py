@@ -77,7 +77,7 @@ def solve_fractionally(
 
 
 def best_fit(bins: Counter, demand: np.ndarray) -> Counter:
-    """Add the items of ``demand``, longest first, each to the fullest bin with room or a new one."""
+    """Put each item of ``demand``, longest first, in the fullest bin with room or a new one."""
     capacity = len(demand) - 1
     by_room = [Counter() for _ in range(capacity + 1)]
     for configuration, count in bins.items():
@@ -115,7 +115,7 @@ def round_solution(usage: dict[Configuration, float], demand: np.ndarray) -> Cou
 
 
 def plan_bins(demand: np.ndarray) -> Counter:
-    """How many bins get each configuration. ``demand`` counts the items by length, 0 to capacity."""
+    """How many bins get each configuration. ``demand`` counts items by length, 0 to capacity."""
     capacity = len(demand) - 1
     fewest = -(-int(demand @ np.arange(capacity + 1)) // capacity)
     plans = []

@@ -29,7 +29,7 @@ def _with_company(outlines: DataFrame, *keys: str) -> DataFrame:
 
 
 def copy_groups(texts: DataFrame, ignore_case: bool) -> DataFrame:
-    """The ``keyed_texts`` that have a copy: ``doc_id``, ``first_id``, ``last_id``, ``group_size``."""
+    """The ``keyed_texts`` with a copy: ``doc_id``, ``first_id``, ``last_id``, ``group_size``."""
     normal = ascii_lower if ignore_case else (lambda text: text)
     length = F.octet_length("text").alias("length")
     prefix_hash = F.xxhash64(normal(F.substring("text", 1, PREFIX_CHARS))).alias("prefix_hash")

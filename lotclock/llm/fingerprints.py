@@ -46,7 +46,7 @@ class Fingerprinter:
 
     def __post_init__(self) -> None:
         if self.bits not in (1, 2, 4, 8) or self.n_bins < 1 or self.n_bins * self.bits % 32:
-            raise InputError("a fingerprint has 1, 2, 4 or 8 bits a bin, and a multiple of 32 in all")
+            raise InputError("a bin has 1, 2, 4 or 8 bits, and a fingerprint a multiple of 32")
 
     def pack(self, texts: pa.Array) -> pa.BinaryArray:
         """The fingerprints of a batch of texts."""

@@ -89,7 +89,7 @@ def to_batches(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
 def per_bucket(
     blocks: DataFrame, step: Callable[[int, Iterator[bytes]], Iterable[Block]]
 ) -> DataFrame:
-    """Shuffle blocks and stream each bucket's through ``step``, in an order that a retry repeats."""
+    """Shuffle blocks and stream each bucket's through ``step``, in an order that retries keep."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
@@ -99,7 +99,8 @@ def per_bucket(
             for result in step(bucket, (block.as_py() for _, block in group))
         )
 
-    return blocks.repartition("bucket").sortWithinPartitions("bucket", "block").mapInArrow(run, BLOCKS)
+    in_order = blocks.repartition("bucket").sortWithinPartitions("bucket", "block")
+    return in_order.mapInArrow(run, BLOCKS)
 
 
 def first_equal(left: np.ndarray, right: np.ndarray) -> np.ndarray:

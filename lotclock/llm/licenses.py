@@ -95,13 +95,12 @@ def _align(indexed: DataFrame, index: _NoticeIndex) -> DataFrame:
 
     Each pair tells the ``start``: where in the document the notice would have to begin.
     """
-    tried = F.lit([]).cast("array<int>")
-    filed = (
-        F.when(F.array_contains("hits.word", word), F.lit(numbers)).otherwise(tried)
-        for word, numbers in index.probes().items()
-    )
+    probes = index.probes()
+    filed_under = F.map_from_arrays(F.lit(list(probes)), F.lit(list(probes.values())))
+    rare_words = F.array_intersect(F.lit(list(probes)), "hits.word")
+    tried = F.flatten(F.transform(rare_words, lambda word: filed_under[word]))
     return (
-        indexed.select("row_key", "hits", F.concat(tried, *filed).alias("tried"))
+        indexed.select("row_key", "hits", tried.alias("tried"))
         .where(F.size("tried") > 0)
         .select("row_key", "tried", F.inline("hits"))
         .join(index.postings(), "word")

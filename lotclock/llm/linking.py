@@ -19,6 +19,7 @@ FIRST_PIVOTS = 4
 PIVOT_GROWTH = 8
 # A pivot meets the members of its bucket in parts of this size, which go to different tasks.
 MEMBERS_PER_PART = 64
+_MEMBER = ("bucket", "doc_id", "size", "n_common")
 
 
 def _enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -44,7 +45,7 @@ def _with_bounds(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     )
     sizes = sets.select("doc_id", F.size("shingles").alias("size")).join(private, "doc_id", "left")
     n_common = F.col("size") - F.zeroifnull(F.when(is_crowded, F.col("n_private")))
-    return buckets.join(sizes, "doc_id").select("bucket", "doc_id", "size", n_common.alias("n_common"))
+    return buckets.join(sizes, "doc_id").withColumn("n_common", n_common).select(*_MEMBER)
 
 
 def _open_buckets(members: DataFrame, percent: int) -> DataFrame:
@@ -73,7 +74,8 @@ def _line_up(members: DataFrame, open_buckets: DataFrame, percent: int) -> DataF
         .where(_enough(most_common, F.col("size"), F.col("min_size"), percent))
         .select(*members.columns, (F.col("component_id") == F.col("main_id")).alias("in_main"))
     )
-    return number_rows(hopeful, ["bucket"], ["in_main", F.col("size") - F.col("n_common"), "doc_id"])
+    n_private = F.col("size") - F.col("n_common")
+    return number_rows(hopeful, ["bucket"], ["in_main", n_private, "doc_id"])
 
 
 def _pivot_pairs(lined_up: DataFrame, n_pivots: int, percent: int) -> DataFrame:
@@ -124,5 +126,5 @@ def link_buckets(buckets: DataFrame, sets: DataFrame, percent: int, work: Worksp
         links = _verify(_pivot_pairs(lined_up, n_pivots, percent), sets, percent)
         components = connected_components(components.union(links), work)
         members = lined_up.where((F.col("place") >= n_pivots) | F.col("in_main"))
-        members = members.select("bucket", "doc_id", "size", "n_common")
+        members = members.select(*_MEMBER)
         n_pivots *= PIVOT_GROWTH

@@ -32,6 +32,25 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = "length long, first_place long, n_places long, each long, sequence long, at long"
 
 
+def _pieces(
+    docs: pa.RecordBatch, tokenizer: BatchTokenizer, capacity: int, end_id: int
+) -> pa.RecordBatch:
+    ids, offsets = tokenizer.encode(docs["text"])
+    sizes = np.diff(offsets) + 1
+    n_pieces = -(-sizes // capacity)
+    owner, piece = owners(n_pieces), ranges(0, n_pieces)
+    lengths = np.minimum(sizes[owner] - piece * capacity, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(owner),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": lengths,
+            "ids": to_binaries(np.insert(ids, offsets[1:], end_id), offsets_of(lengths)),
+        }
+    )
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
@@ -42,29 +61,17 @@ def cut_pieces(
     ``end_id``. Every row of ``docs`` is cut, whether its id is null or repeated, since a mix
     repeats documents on purpose. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_bytes()})
+    definition = Path(tokenizer_path).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast value, and so the words it has met, between tasks.
         if "tokenizer" not in shared.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared.value["tokenizer"] = BatchTokenizer(shared.value["definition"].decode())
+            shared.value["tokenizer"] = BatchTokenizer(shared.value["definition"])
         for batch in batches:
             for rows in slices(batch["text"]):
-                ids, offsets = shared.value["tokenizer"].encode(batch["text"][rows])
-                sizes = np.diff(offsets) + 1
-                n_pieces = -(-sizes // capacity)
-                owner, piece = owners(n_pieces), ranges(0, n_pieces)
-                lengths = np.minimum(sizes[owner] - piece * capacity, capacity)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows].take(owner),
-                        "piece": piece.astype(np.int32),
-                        "start": piece * capacity,
-                        "length": lengths,
-                        "ids": to_binaries(np.insert(ids, offsets[1:], end_id), offsets_of(lengths)),
-                    }
-                )
+                yield _pieces(batch[rows], shared.value["tokenizer"], capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, _PIECES)

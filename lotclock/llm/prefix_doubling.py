@@ -37,8 +37,8 @@ CHUNK_BYTES = 2**19
 # A position is its chunk's number followed by so many bits for its offset in the chunk.
 _OFFSET_BITS = 21
 # A chunk's number is its partition's followed by so many bits for its place in the partition.
-_CHUNK_BITS = 16
-# A block of ranks begins with its number of rows, 2. These sort before and after it.
+_CHUNK_BITS = 21
+# A block's first byte tells its kind: 0 for text, else its rows, 2 for ranks and 3 for the layout.
 _TEXT, _LAYOUT = 0, 3
 
 
@@ -122,7 +122,7 @@ def later_occurrences(stretches: DataFrame, length: int, work: Workspace) -> Dat
     strings of ``length`` bytes that also start earlier.
 
     ``stretches`` is a stored table of ``doc_id``, ``start`` and the ``content`` there, of at least
-    ``length`` and at most ``CHUNK_BYTES`` bytes. No string may be in two of them. Stretches with
+    ``length`` bytes and at most a megabyte. No string may be in two of them. Stretches with
     the same ``likeness`` share a chunk, where their pairs are merged before they are shuffled.
     """
     n_positions = stretches.agg(F.sum(F.length("content"))).first()[0] or 0

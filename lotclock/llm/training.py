@@ -26,8 +26,10 @@ def one_label_per_id(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, priority: Column, size: int) -> DataFrame:
-    """A stored table of ``doc_id``, ``label`` and ``text`` for ``size`` documents at most.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, priority: Column, size: int, columns: Sequence[str] = ()
+) -> DataFrame:
+    """A stored table of ``doc_id``, ``label``, ``text`` and ``columns`` for ``size`` documents.
 
     They are the first by ``priority`` among ``labels``, which has one row per id. The choice is
     made on ids alone, so that only the chosen texts move. Of texts that share an id the greatest
@@ -35,8 +37,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, priority: Column, size:
     """
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(priority, "doc_id").limit(size).select("doc_id", "label")
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return stored(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    content = F.struct(text_or_empty().alias("text"), *columns).alias("content")
+    return stored(
+        docs.select("doc_id", content)
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("content").alias("content"))
+        .select("doc_id", "label", "content.*")
+    )
 
 
 def verdicts(scored: DataFrame, threshold: float) -> DataFrame:
