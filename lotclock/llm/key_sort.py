@@ -150,7 +150,8 @@ class KeySort:
 
     Both sides of the shuffle apply ``combine`` slab by slab, so a frequent key is sent once per
     slab and held once per bucket. Results come back in the bucket that ``address`` gives them.
-    An entry that ``follow_first`` kept, and that has equals, yields itself as its own first.
+    With ``follow_first``, an entry names its slab's first, which in turn names the first of all;
+    that one names itself.
     """
 
     n_entries: int

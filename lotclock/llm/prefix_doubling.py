@@ -71,22 +71,30 @@ def _to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 class _Chunk:
     """A chunk's stretches, one byte apart, and the ranks of the positions that are still live."""
 
-    def __init__(self, blocks: Iterator[bytes]) -> None:
+    def __init__(self, number: int, blocks: Iterator[bytes]) -> None:
         *content, layout = blocks
         self.doc_ids, self.starts, lengths = unpack(layout)
         self.offsets = offsets_of(lengths + 1)
         self.ranks = np.zeros(self.offsets[-1], np.int64)
         self.live = np.zeros(self.offsets[-1], bool)
-        for block in content:
-            if block[0] == _TEXT:
-                self.ranks[:-SEED_BYTES] = seed_ranks(block[1:])
-                # No string that covers a gap is live, so no later pair can cover one either.
-                self.live[:] = True
-                self.live[self.offsets[1:, None] - np.arange(1, SEED_BYTES + 1)] = False
-            else:
-                positions, ranks = unpack(block)
-                positions &= 2**_OFFSET_BITS - 1
-                self.ranks[positions], self.live[positions] = ranks, True
+        if content and content[0][0] == _TEXT:
+            self._seed(content[0][1:])
+        else:
+            self._gather(number, content)
+
+    def _seed(self, text: bytes) -> None:
+        self.ranks[:-SEED_BYTES] = seed_ranks(text)
+        # No string that covers a gap is live, so no later pair can cover one either.
+        self.live[:] = True
+        self.live[self.offsets[1:, None] - np.arange(1, SEED_BYTES + 1)] = False
+
+    def _gather(self, number: int, blocks: list[bytes]) -> None:
+        base = number << _OFFSET_BITS
+        for positions, leaders in map(unpack, blocks):
+            self.ranks[positions - base], self.live[positions - base] = leaders, True
+        # A pair that was merged before the shuffle names the one that was sent on its behalf.
+        merged = np.flatnonzero(self.live & (self.ranks >> _OFFSET_BITS == number))
+        self.ranks[merged] = self.ranks[self.ranks[merged] - base]
 
     def origins(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document of each of these ascending positions, and its place there."""
@@ -99,7 +107,7 @@ def _pair_ranks(
     sort: KeySort, offset: int, is_last: bool, number: int, blocks: Iterator[bytes]
 ) -> Iterator[Block]:
     """Send off the rank pair of each position of a chunk that has two live halves."""
-    chunk = _Chunk(blocks)
+    chunk = _Chunk(number, blocks)
     at = np.flatnonzero(chunk.live[:-offset] & chunk.live[offset:])
     values = chunk.origins(at) if is_last else [at + (number << _OFFSET_BITS)]
     return sort.send(np.stack([chunk.ranks[at], chunk.ranks[at + offset], *values, 0 * at]))

@@ -1,6 +1,5 @@
 import random
 from collections import Counter
-from itertools import groupby
 from unittest import mock
 
 import numpy as np
@@ -107,5 +106,6 @@ def test_a_sort_in_several_hops_gives_equal_keys_one_leader(spark):
 
     counts = Counter(keys)
     assert sorted(members) == [at for at, key in enumerate(keys) if counts[key] > 1]
+    leaders = list(map(dict(zip(members, leaders)).get, leaders))
     assert (keys[members] == keys[leaders]).all()
-    assert all(len(list(same)) == 1 for _, same in groupby(sorted(keys[np.unique(leaders)])))
+    assert len(set(leaders)) == len(set(keys[members]))
