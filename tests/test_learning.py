@@ -269,6 +269,7 @@ def test_two_extracts_give_labels_but_no_probabilities(spark, tmp_path):
         {**LISTING, "vehicle_id": name, "snapshot_date": date(2017, 6, day), "price": price}
         for name, day, price in sightings
     ]
-    rows = sale_probability_job(spark, write_warehouse(tmp_path, active_listings=listings))
+    data_dir = write_warehouse(tmp_path, **{**awkward_tables(), "active_listings": listings})
+    rows = sale_probability_job(spark, data_dir)
     expected = [("sold", True, None), ("unsold", False, None), ("new", None, None)]
     assert_same_rows(rows.select("vehicle_id", "gone", "probability").collect(), expected)

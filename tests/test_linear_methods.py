@@ -11,7 +11,14 @@ from lotclock.models.baselines import predict_ridge, ridge_days_baseline
 from lotclock.models.effects import category_effects, category_effects_on_days
 from lotclock.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import HISTORY_HEADER, assert_same_rows, history_line, sql_frame, write_warehouse
+from tests.support import (
+    HISTORY_HEADER,
+    as_if_large,
+    assert_same_rows,
+    history_line,
+    sql_frame,
+    write_warehouse,
+)
 
 
 @pytest.fixture(scope="module")
