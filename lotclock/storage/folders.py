@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,36 +28,36 @@ def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[
         taken.append(folder)
 
 
+def _require_earlier_output(spark: SparkSession, path: str) -> bool:
+    """Whether an earlier run left anything in a folder. One that holds anything else is refused."""
+    names = files.list_names(spark, path)
+    for name in names:
+        if not name.startswith(("part-", "_", ".")):
+            raise ExportError(f"{path} holds {name!r}, so it isn't the output of an earlier run")
+    return bool(names)
+
+
 def replace_folder(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write ``rows`` in place of an earlier run's. A folder that holds anything else is refused.
+    """Write ``rows`` in place of an earlier run's.
 
-    The new files are written beside the folder first, so a job that fails leaves it as it was.
+    The new files are written beside the folder, so a job that fails leaves it as it was. On success
+    the two are swapped, and the earlier files stay in a ``_replaced-`` folder to roll back to.
     """
     spark = rows.sparkSession
-    earlier = files.list_names(spark, path)
-    for name in earlier:
-        if not name.startswith(("part-", "_", ".")):
-            raise ExportError(f"{path} holds {name!r}, so it isn't the output of an earlier run")
-    if earlier:
-        draft = files.make_temporary_folder(spark, files.parent(spark, path), "_draft")
-        rows.write.mode("append").format(file_format).save(draft)
-        _overwrite_with_nothing(spark, path)
+    writer = rows.write.mode("append").format(file_format)
+    if _require_earlier_output(spark, path):
+        beside = files.parent(spark, path)
+        draft = files.make_temporary_folder(spark, beside, "_draft")
+        writer.save(draft)
+        replaced = f"{beside}/_replaced-{uuid.uuid4().hex}"
+        files.rename_over(spark, path, replaced)
         files.rename_over(spark, draft, path)
+        logger.info("the earlier content of %s is now in %s", path, replaced)
     else:
-        rows.write.mode("append").format(file_format).save(path)
+        writer.save(path)
     logger.info("wrote %s", path)
 
 
-def _overwrite_with_nothing(spark: SparkSession, path: str) -> None:
-    """Spark's overwrite mode with no rows, no partitions and no marker leaves an empty folder."""
-    no_files = {
-        "partitionOverwriteMode": "static",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    }
-    writer = spark.range(0).selectExpr("id", "id AS key").write.partitionBy("key")
-    writer.options(**no_files).mode("overwrite").parquet(path)
-
-
 def partition_path(path: str, keys: Sequence[str], values: Sequence[object]) -> str:
     """The folder under ``path`` that holds the rows with these key values."""
     names = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values)
@@ -89,5 +90,5 @@ def replace_partitions(
     writer.partitionBy(*keys).format(file_format).save(path)
 
     for folder, names in earlier.items():
-        if names & data_files(folder):
-            replace_folder(rows.drop(*keys).limit(0), folder, file_format)
+        if names & data_files(folder) and _require_earlier_output(spark, folder):
+            rows.drop(*keys).limit(0).write.mode("overwrite").format(file_format).save(folder)
