@@ -20,6 +20,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     DAILY_HEADER,
     Stop,
+    as_if_large,
     assert_matches_sql,
     daily_line,
     land,
@@ -119,6 +120,23 @@ def test_one_model_scores_active_listings_and_the_daily_feed(
     assert scored == vehicle_counts(medium_dir, "daily_listings")
 
 
+def test_a_job_can_split_by_record_and_order_its_exports(
+    spark, history, active, out, model_path, tmp_path
+):
+    holdout = str(tmp_path / "holdout")
+    options = {"split_unit": "record", "train_percent": 50, "split_seed": 7, "ordered": True}
+    with as_if_large(spark):
+        report = forest_train_and_score(
+            spark, history, active, holdout, out, model_path, RUN_DATE, **options
+        )
+    n_train, n_test = (report.metrics[side]["n_rows"] for side in ("train", "test"))
+    assert n_train == pytest.approx(n_test, rel=0.1)
+    for folder in (holdout, out):
+        lines = b"".join(file.read_bytes() for file in part_files(folder)).splitlines()
+        ids = [line.split(b"\t")[0][:-1] for line in lines]
+        assert len(part_files(folder)) > 1 and ids == sorted(set(ids))
+
+
 def test_forest_job_writes_both_exports(
     spark, medium_dir, history, active, baseline_rmse, out, model_path, tmp_path
 ):

@@ -58,8 +58,72 @@ DAILY = [
     (june(2), daily_line(vehicle_id="c", days=2, price=700)),
     (june(9), daily_line(vehicle_id="c", days=9, price=600)),
 ]
+ACTIVE = [
+    {"vehicle_id": "a", "snapshot_date": june(5), "price": 900},
+    {"vehicle_id": "a", "snapshot_date": june(12), "price": 700},
+    {"vehicle_id": "b", "snapshot_date": june(12), "price": None},
+    {"vehicle_id": "c", "snapshot_date": june(5), "price": 1, "make_id": "200010"},
+    {"vehicle_id": "d", "snapshot_date": june(12), "price": 800, "dma_code": ""},
+]
+NODE_FIELDS = ("model_name", "node_no", "feature", "threshold", "node_value")
+NODES = [
+    ("gbt", 1, "price", 750.0, 5.0),
+    ("gbt", 2, None, None, 3.9),
+    ("gbt", 3, None, None, 20.5),
+    ("forest", 1, None, None, 10.0),
+]
 
 EXPECTED = {
+    "eligibility_funnel": [
+        *((f"{job}_history", 5, 1, 0, 0, 0, 0, 4) for job in ("backtest", "gbt", "forest")),
+        ("daily", 6, 0, 0, 0, 0, 0, 6),
+        *((f"{job}_active", 5, 0, 1, 1, 0, 0, 3) for job in ("gbt", "forest")),
+    ],
+    "unlisted_code_report": [("active", "make_id", "200010", 1, 1, MAKE)],
+    "market_supply_from_views": [("501", MAKE, 2, 35.0, 2, 1.0), ("", MAKE, 2, 5.0, 1, 0.5)],
+    "upsert_current_listings": [
+        ("a", june(5), june(12), 2, 700, 42000, "501", True),
+        ("b", june(12), june(12), 1, None, 42000, "501", True),
+        ("c", june(5), june(5), 1, 1, 42000, "501", False),
+        ("d", june(12), june(12), 1, 800, 42000, "", True),
+    ],
+    "score_active_with_saved_trees": [
+        ("gbt", "a", june(5), "501", 20.5, 20, date(2017, 7, 2)),
+        ("gbt", "a", june(12), "501", 3.9, 3, june(15)),
+        ("gbt", "d", june(12), "", 20.5, 20, date(2017, 7, 2)),
+        ("forest", "a", june(5), "501", 10.0, 10, june(22)),
+        ("forest", "a", june(12), "501", 10.0, 10, june(22)),
+        ("forest", "d", june(12), "", 10.0, 10, june(22)),
+    ],
+    "soonest_to_sell_by_market": [("501", 1, "a", 10, june(22)), ("", 1, "d", 10, june(22))],
+    "overdue_listings": [("c", "501", 9.0, 3, 6.0, 1)],
+    "price_cut_what_if": [
+        ("a", 2, 784.0, 20, 20, 0),
+        ("a", 5, 760.0, 20, 20, 0),
+        ("a", 10, 720.0, 20, 3, 17),
+        *(("c", cut, price, 3, 3, 0) for cut, price in ((2, 588.0), (5, 570.0), (10, 540.0))),
+    ],
+    "explain_predictions": [
+        *((name, "base", 5.0) for name in "abc"),
+        ("a", "price", 15.5),
+        ("b", "price", -1.1),
+        ("c", "price", -1.1),
+    ],
+    "stream_score_daily_feed": [
+        ("a", 3, june(2), 20, june(22)),
+        ("b", 4, june(1), 3, june(4)),
+        ("c", 6, june(9), 3, june(12)),
+    ],
+    "upsert_latest_predictions": [
+        ("champion", "a", 9, NEXT_RUN, RUN, 35, june(26)),
+        ("champion", "0", 8, RUN, RUN, 5, date(2017, 5, 20)),
+        ("champion", "b", 10, NEXT_RUN, NEXT_RUN, -2, date(2017, 5, 20)),
+    ],
+    "reconcile_export_counts": [
+        (RUN, "champion", "test", 4, 0, 3, 0, 3, 4),
+        (RUN, "challenger", "test", 2, 0, 2, 0, 2, 2),
+        *((run, "champion", "active", 2, 0, 2, 0, 2, 2) for run in (RUN, NEXT_RUN)),
+    ],
     "regression_metrics_by_split": [
         (RUN, "champion", "test", 3, 138.0, sqrt(138), 10.0, 1 - 414 / 1400),
         (RUN, "challenger", "test", 2, 202.0, sqrt(202), 11.0, 1 - 202 / 625),
@@ -159,6 +223,8 @@ def data_dir(tmp_path_factory):
         score_log=[{"score_id": n, **dict(zip(SCORE_FIELDS, row))} for n, row in enumerate(SCORES)],
         history_feed=archived(HISTORY),
         daily_feed=archived(DAILY),
+        active_listings=[{**LISTING, **listing} for listing in ACTIVE],
+        saved_trees=[dict(zip(NODE_FIELDS, node), tree_no=0, tree_weight=1.0) for node in NODES],
         allowed_codes=awkward_tables()["allowed_codes"],
     )
 
