@@ -18,15 +18,7 @@ from pyspark.sql import functions as F
 from lotclock.llm.arrays import offsets_of, owners, ranges, raw_bytes, row_sums
 from lotclock.llm.batches import per_text
 from lotclock.llm.documents import read_documents
-from lotclock.llm.training import (
-    Adam,
-    draw,
-    held_out,
-    labelled_sample,
-    minibatches,
-    one_label_per_id,
-)
-from lotclock.operators.bounded import lookup
+from lotclock.llm.training import Adam, held_out, labelled_sample, minibatches
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -129,9 +121,8 @@ class LanguageModel:
 
 def _training_excerpts(docs: DataFrame, max_docs: int, seed: int) -> pa.Table:
     """Window-sized excerpts from all over the texts of a sample that evens out the languages."""
-    labels = one_label_per_id(docs.select("doc_id", F.col("lang").cast("string").alias("label")))
-    labels = lookup(labels, labels.groupBy("label").count(), ["label"])
-    sample = labelled_sample(docs, labels, draw(seed) * F.col("count"), max_docs)
+    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
+    sample = labelled_sample(docs, labels, max_docs, seed, even_out=True)
     size = F.octet_length("text")
     stride = F.greatest(F.lit(WINDOW), F.ceil(size / EXCERPTS_PER_DOC)).cast("int")
     excerpt = F.substring(F.col("text").cast("binary"), "start", WINDOW).alias("excerpt")

@@ -19,16 +19,7 @@ from lotclock.llm.arrays import from_lists, offsets_of, owners, ranges, row_sums
 from lotclock.llm.batches import per_text
 from lotclock.llm.documents import read_documents, read_labels
 from lotclock.llm.structure import structure_statistics
-from lotclock.llm.training import (
-    Adam,
-    draw,
-    held_out,
-    labelled_sample,
-    minibatches,
-    one_label_per_id,
-    sigmoid,
-    verdicts,
-)
+from lotclock.llm.training import Adam, held_out, labelled_sample, minibatches, sigmoid, verdicts
 from lotclock.llm.words import Words, distinct_per_row
 
 THRESHOLD = 0.5
@@ -122,7 +113,8 @@ class QualityModel:
 
     def score(self) -> Column:
         """The same as a column."""
-        return per_text(self.probabilities, "double", "text", *_as_numbers(self.metadata))
+        text = F.make_valid_utf8("text")
+        return per_text(self.probabilities, "double", text, *_as_numbers(self.metadata))
 
 
 def _as_numbers(columns: Sequence[str]) -> list[Column]:
@@ -143,7 +135,7 @@ def train_quality_model(
     ``metadata`` names numeric columns of ``docs`` to use beside the text. Null labels teach
     nothing, and without any label every text scores 0.5.
     """
-    sample = labelled_sample(docs, one_label_per_id(labels), draw(seed), max_docs, metadata)
+    sample = labelled_sample(docs, labels, max_docs, seed, metadata)
     description = per_text(_describe, _DESCRIPTION, "text", *_as_numbers(metadata))
     table = sample.select("doc_id", "label", description.alias("about")).toArrow().sort_by("doc_id")
     blank = _describe(pa.array([""]), *(pa.array([0.0]) for _ in metadata))

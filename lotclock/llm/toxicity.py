@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 from lotclock.llm.arrays import from_lists, offsets_of, owners, row_sums, scramble, to_lists
 from lotclock.llm.batches import per_text
 from lotclock.llm.documents import read_documents, read_labels
-from lotclock.llm.training import (
-    draw,
-    held_out,
-    labelled_sample,
-    one_label_per_id,
-    sigmoid,
-    verdicts,
-)
+from lotclock.llm.training import held_out, labelled_sample, sigmoid, verdicts
 from lotclock.llm.words import Words, distinct_per_row, hash_strings
 
 THRESHOLD = 0.7
@@ -79,7 +72,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """The same as a column."""
-        return per_text(self.probabilities, "double", text)
+        return per_text(self.probabilities, "double", F.make_valid_utf8(text))
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
@@ -226,7 +219,7 @@ def train_toxicity_model(
     ``swap_penalty`` weighs the counterfactual pairs against the mean log loss. Null labels teach
     nothing, and without any label every text scores 0.5.
     """
-    sample = labelled_sample(docs, one_label_per_id(labels), draw(seed), max_docs)
+    sample = labelled_sample(docs, labels, max_docs, seed)
     terms = pa.array([term for group in identities for term in group], pa.string())
     identity_features = np.unique(_features(terms)[0])
     telling = np.setdiff1d(_telling_features(sample, max_features), identity_features)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotclock.llm.documents import text_or_empty
+from lotclock.operators.bounded import lookup
 from lotclock.storage.scratch import stored
 
 
@@ -15,29 +16,38 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
 
 
-def draw(seed: int) -> Column:
-    """A number from 0 to 1 that depends on the ``doc_id`` and the seed alone."""
-    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), 11) / 2**53
-
-
-def one_label_per_id(labels: DataFrame) -> DataFrame:
-    """``doc_id`` and ``label`` without nulls. Of labels that disagree, the greatest counts."""
-    known = labels.select("doc_id", "label").dropna()
-    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+def _choose(labels: DataFrame, size: int, seed: int, even_out: bool) -> DataFrame:
+    """A seeded sample of labels; with ``even_out``, about equally many of each that has enough."""
+    stratified = labels.withColumn("stratum", F.col("label") if even_out else F.lit(0))
+    lot = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), 11) / 2**53
+    expected_place = lot * F.col("count")
+    return (
+        lookup(stratified, stratified.groupBy("stratum").count(), ["stratum"])
+        # Only rows with a real chance of being chosen go to the one task that picks them.
+        .where(expected_place < 2 * size + 100)
+        .orderBy(expected_place, "doc_id")
+        .limit(size)
+        .select("doc_id", "label")
+    )
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, priority: Column, size: int, columns: Sequence[str] = ()
+    docs: DataFrame,
+    labels: DataFrame,
+    size: int,
+    seed: int,
+    columns: Sequence[str] = (),
+    even_out: bool = False,
 ) -> DataFrame:
     """A stored table of ``doc_id``, ``label``, ``text`` and ``columns`` for ``size`` documents.
 
-    They are the first by ``priority`` among ``labels``, which has one row per id. The choice is
-    made on ids alone, so that only the chosen texts move. Of texts that share an id the greatest
-    is used.
+    The choice is made on ids alone, so that only the chosen texts move. Null labels are ignored.
+    Of labels or texts that share an id, the greatest is used.
     """
-    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(priority, "doc_id").limit(size).select("doc_id", "label")
-    content = F.struct(text_or_empty().alias("text"), *columns).alias("content")
+    known = labels.select("doc_id", "label").dropna()
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = _choose(known.join(docs.select("doc_id"), "doc_id", "left_semi"), size, seed, even_out)
+    content = F.struct(F.make_valid_utf8(text_or_empty()).alias("text"), *columns).alias("content")
     return stored(
         docs.select("doc_id", content)
         .join(F.broadcast(chosen), "doc_id")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from lotclock.llm import language, quality, toxicity
-from lotclock.llm.training import draw, labelled_sample, one_label_per_id, sigmoid
+from lotclock.llm.training import labelled_sample, sigmoid
 from lotclock.operators.bounded import local_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, corpus, prose
 
@@ -40,9 +40,9 @@ def assert_gradients(loss, parameters, gradients, step: float = 1e-3) -> None:
 
 def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     docs = corpus(spark, [*ODD_ROWS, *((n, f"text {n}") for n in range(50))])
-    labels = one_label_per_id(labels_of(spark, [(n // 2, n % 2) for n in range(-20, 400)]))
+    labels = labels_of(spark, [(n // 2, n % 2) for n in range(-20, 400)])
     first, again = (
-        sorted(labelled_sample(rows, labels, draw(0), 20).collect())
+        sorted(labelled_sample(rows, labels, size=20, seed=0).collect())
         for rows in (docs, docs.repartition(7))
     )
     assert first == again and len({row.doc_id for row in first}) == len(first) == 20
