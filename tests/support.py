@@ -101,12 +101,11 @@ def write_warehouse(folder, **tables) -> str:
 
 @contextmanager
 def duck(data_dir: str):
-    """A DuckDB connection with a view for each warehouse table."""
+    """A DuckDB connection with a view for each table in the folder."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         yield connection
 
 
