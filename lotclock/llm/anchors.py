@@ -5,7 +5,7 @@ Equal strings have equal anchors, so a string whose anchor occurs once in the co
 Neighbouring strings share their anchor, which makes this far cheaper than ranking every position.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,6 +26,7 @@ from lotclock.llm.batches import slices
 from lotclock.llm.documents import with_ids
 from lotclock.llm.key_sort import (
     BLOCKS,
+    Block,
     KeySort,
     anywhere,
     follow_first,
@@ -82,9 +83,16 @@ def _anchor_runs(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
         yield entries.compress(counts > 0, 1)
 
 
-def _to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (block.as_py() for batch in batches for block in batch["block"])
-    for doc_ids, starts, counts, _ in slabs(map(unpack, blocks)):
+def _join_runs(owner: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Join the runs that follow each other directly and start in the same step of a document."""
+    begins = run_starts(owner) | run_starts(starts >> _STEP_BITS)
+    begins[1:] |= starts[1:] != (starts + counts)[:-1]
+    return [owner[begins], starts[begins], np.add.reduceat(counts, np.flatnonzero(begins))]
+
+
+def _to_runs(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+    for slab in slabs(unpack(block) for _, block in blocks):
+        doc_ids, starts, counts = _join_runs(*slab[:3])
         yield pa.record_batch([doc_ids, starts << 32 | counts], ["doc_id", "run"])
 
 
@@ -94,12 +102,10 @@ def _cut_stretches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         data, offsets = raw_bytes(part["text"])
         owner = part["runs"].value_parent_indices().to_numpy()
-        starts, counts = np.divmod(part["runs"].flatten().to_numpy(), 2**32)
-        begins = run_starts(owner) | run_starts(starts >> _STEP_BITS)
-        begins[1:] |= starts[1:] != (starts + counts)[:-1]
-        sizes = np.add.reduceat(counts, np.flatnonzero(begins)) + length - 1
-        owner, starts, borders = owner[begins], starts[begins], offsets_of(sizes)
-        content = data[ranges(offsets[owner] + starts, sizes)]
+        runs = np.divmod(part["runs"].flatten().to_numpy(), 2**32)
+        owner, starts, counts = _join_runs(owner, *runs)
+        sizes = counts + length - 1
+        content, borders = data[ranges(offsets[owner] + starts, sizes)], offsets_of(sizes)
         own_grams = np.column_stack([borders[:-1], borders[1:] - n_bytes]).ravel()
         likeness = np.minimum.reduceat(_gram_hashes(content, n_bytes), own_grams)[::2]
         columns = [part["doc_id"].take(owner), starts, to_binaries(content, borders), likeness]
@@ -119,8 +125,7 @@ def suspect_stretches(texts: DataFrame, n_bytes: int, length: int, work: Workspa
         runs = (entries for batch in batches for entries in _anchor_runs(batch, length))
         return to_batches(block for slab in slabs(runs) for block in sort.send(slab))
 
-    shared = sort.results(texts.mapInArrow(send, BLOCKS))
-    runs = shared.mapInArrow(_to_runs, "doc_id long, run long")
+    runs = sort.results(texts.mapInArrow(send, BLOCKS), _to_runs, "doc_id long, run long")
     runs = work.store(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs")))
     schema = "doc_id long, start long, content binary, likeness long"
     suspects = with_ids(texts, runs).join(runs, "doc_id")

@@ -10,6 +10,7 @@ entry is already known to have an equal, and the rows between are its values.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -23,30 +24,42 @@ from lotclock.llm.arrays import GOLDEN, run_starts, scramble
 BLOCKS = "bucket long, block binary"
 # About so many entries are held and sorted at once.
 SLAB_ENTRIES = 2**19
+# A bucket is for so many entries, of which it holds one for each key.
+BUCKET_ENTRIES = 2**21
 # The most buckets that one shuffle deals a slab into. More are reached in several hops, which
-# keeps the blocks large enough to compress at any scale.
-FAN_OUT = 1_024
+# keeps the blocks few and large enough to compress at any scale.
+FAN_OUT = 256
 _BATCH_BYTES = 2**22
 
 Block = tuple[int, bytes]
 # Splits entries into one for each key, and the results for those that are thereby settled.
 Combiner = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Gives each column of a matrix its bucket.
+Route = Callable[[np.ndarray], np.ndarray]
+# Turns a task's blocks into the rows that it returns.
+Output = Callable[[Iterable[Block]], Iterator[pa.RecordBatch]]
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix. Rows that count upwards, as they do along a repeat, almost vanish."""
-    steps = np.diff(matrix, axis=1, prepend=0).astype("<i8", "C", copy=False)
-    planes = steps.view(np.uint8).reshape(len(matrix), -1, 8).transpose(0, 2, 1)
-    return bytes([len(matrix)]) + zstandard.compress(np.ascontiguousarray(planes), 1)
+    """Compress a matrix, byte plane by byte plane.
+
+    A row of positions is stored as steps, which almost vanish along a repeat. A row of text or
+    hashes has steps that are mostly huge, and is left as it is.
+    """
+    values = np.diff(matrix, axis=1, prepend=0).astype("<i8", "C", copy=False)
+    as_is = (np.abs(values[:, :32]) >= 2**48).mean(axis=1) > 0.75
+    values[as_is] = matrix[as_is]
+    planes = values.view(np.uint8).reshape(len(matrix), -1, 8).transpose(0, 2, 1)
+    return bytes([len(matrix), *as_is.tolist()]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(block: bytes) -> np.ndarray:
     """The matrix that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(block[1:]), np.uint8).reshape(block[0], 8, -1)
-    steps = np.empty((block[0], planes.shape[2], 8), np.uint8)
-    for byte in range(8):
-        steps[:, :, byte] = planes[:, byte]
-    return steps.view("<i8")[:, :, 0].cumsum(axis=1)
+    n_rows = block[0]
+    planes = np.frombuffer(zstandard.decompress(block[1 + n_rows :]), np.uint8)
+    values = np.stack(list(planes.reshape(n_rows, 8, -1).swapaxes(0, 1)), 2).view("<i8")[:, :, 0]
+    as_is = np.frombuffer(block, bool, n_rows, 1)
+    return np.where(as_is[:, None], values, values.cumsum(axis=1))
 
 
 def deal(matrix: np.ndarray, buckets: np.ndarray) -> Iterator[Block]:
@@ -87,20 +100,23 @@ def to_batches(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
 
 
 def per_bucket(
-    blocks: DataFrame, step: Callable[[int, Iterator[bytes]], Iterable[Block]]
+    blocks: DataFrame,
+    step: Callable[[int, Iterator[bytes]], Iterable[Block]],
+    output: Output = to_batches,
+    schema: str = BLOCKS,
 ) -> DataFrame:
     """Shuffle blocks and stream each bucket's through ``step``, in an order that retries keep."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
-        return to_batches(
+        return output(
             result
             for bucket, group in groupby(rows, itemgetter(0))
             for result in step(bucket, (block.as_py() for _, block in group))
         )
 
     in_order = blocks.repartition("bucket").sortWithinPartitions("bucket", "block")
-    return in_order.mapInArrow(run, BLOCKS)
+    return in_order.mapInArrow(run, schema)
 
 
 def first_equal(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -156,8 +172,8 @@ class KeySort:
 
     n_entries: int
     combine: Combiner
-    address: Callable[[np.ndarray], np.ndarray]
-    bucket_entries: int = SLAB_ENTRIES
+    address: Route
+    bucket_entries: int = BUCKET_ENTRIES
     fan_out: int = FAN_OUT
 
     @property
@@ -167,42 +183,63 @@ class KeySort:
 
     @property
     def n_hops(self) -> int:
-        """The number of shuffles that take an entry to its bucket."""
+        """The number of shuffles that take an entry to its bucket, or a result to its address."""
         return max(1, math.ceil(math.log(self.n_buckets, self.fan_out)))
 
     def send(self, entries: np.ndarray) -> Iterator[Block]:
-        """The blocks for a slab. Those of settled results are told apart by negative buckets."""
+        """The blocks for a slab."""
         kept, results = self.combine(entries)
-        yield from self._route(kept, self.n_hops - 1)
-        yield from deal(results, ~self.address(results))
+        yield from deal(kept, self._outward(self.n_hops - 1, kept))
+        yield from deal(results, self._homeward(0, results))
 
-    def results(self, sent: DataFrame) -> DataFrame:
+    def results(
+        self, sent: DataFrame, output: Output = to_batches, schema: str = BLOCKS
+    ) -> DataFrame:
         """Finish the sort of the blocks from ``send``."""
-        for hops_left in reversed(range(self.n_hops - 1)):
-            sent = per_bucket(sent, lambda *bucket, left=hops_left: self._relay(*bucket, left))
-        return per_bucket(sent, self._receive)
+        later_hops = range(self.n_hops - 1)[::-1]
+        hops_home = range(0) if self.address is anywhere else later_hops
+        *earlier, last = (
+            *(partial(_relay, partial(self._outward, left), iter) for left in later_hops),
+            partial(_relay, partial(self._homeward, len(hops_home)), self._settle),
+            *(partial(_relay, partial(self._homeward, left), iter) for left in hops_home),
+        )
+        for step in earlier:
+            sent = per_bucket(sent, step)
+
+        def deliver(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+            return output((~bucket, block) for bucket, block in blocks)
+
+        return per_bucket(sent, last, deliver, schema)
 
-    def _route(self, entries: np.ndarray, hops_left: int) -> Iterator[Block]:
+    def _bucket(self, values: np.ndarray, hops_left: int) -> np.ndarray:
+        return (scramble(values) % self.n_buckets).view(np.int64) // self.fan_out**hops_left
+
+    def _outward(self, hops_left: int, entries: np.ndarray) -> np.ndarray:
         """Keys that count upwards in both halves stay together, 256 at a time."""
         left, right = entries[:2].view(np.uint64)
-        bucket = scramble((left >> 8) * GOLDEN + right - left) % self.n_buckets
-        return deal(entries, bucket.view(np.int64) // self.fan_out**hops_left)
-
-    def _relay(self, bucket: int, blocks: Iterator[bytes], hops_left: int) -> Iterator[Block]:
-        if bucket < 0:
-            yield from ((bucket, block) for block in blocks)
-            return
-        for slab in slabs(map(unpack, blocks)):
-            yield from self._route(slab, hops_left)
-
-    def _receive(self, bucket: int, blocks: Iterator[bytes]) -> Iterator[Block]:
-        if bucket < 0:
-            yield from ((~bucket, block) for block in blocks)
-            return
+        return self._bucket((left >> 8) * GOLDEN + right - left, hops_left)
+
+    def _homeward(self, hops_left: int, results: np.ndarray) -> np.ndarray:
+        """A negative bucket marks a block that has its final address."""
+        address = self.address(results)
+        return self._bucket(address, hops_left) if hops_left else ~address
+
+    def _settle(self, arrivals: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         kept = None
-        for slab in slabs(map(unpack, blocks)):
+        for slab in arrivals:
             kept, results = self.combine(slab if kept is None else np.hstack([kept, slab]))
-            yield from deal(results, self.address(results))
-        leaders = kept.compress(kept[-1] == 1, 1)
-        results = np.vstack([leaders[2:-1], leaders[2]])
-        yield from deal(results, self.address(results))
+            yield results
+        if kept[-1].any():
+            leaders = kept.compress(kept[-1] == 1, 1)
+            yield np.vstack([leaders[2:-1], leaders[2]])
+
+
+def _relay(
+    route: Route, process: Callable, bucket: int, blocks: Iterator[bytes]
+) -> Iterator[Block]:
+    """Deal out again what ``process`` makes of a bucket's slabs. Addressed blocks pass through."""
+    if bucket < 0:
+        yield from ((bucket, block) for block in blocks)
+        return
+    for matrix in slabs(process(slabs(map(unpack, blocks)))):
+        yield from deal(matrix, route(matrix))

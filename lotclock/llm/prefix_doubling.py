@@ -7,7 +7,7 @@ that would pair with it (Dementiev et al. 2008). Only equality matters here, so
 position of one suffix of its group, not the group's place in the alphabet. No hash decides a match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count
 
@@ -27,6 +27,7 @@ from lotclock.llm.key_sort import (
     follow_smallest,
     pack,
     per_bucket,
+    slabs,
     to_batches,
     unpack,
 )
@@ -113,16 +114,17 @@ def _pair_ranks(
     return sort.send(np.stack([chunk.ranks[at], chunk.ranks[at + offset], *values, 0 * at]))
 
 
-def _to_spans(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that the repeated strings cover, with neighbours in a block joined."""
-    for batch in batches:
-        spans = []
-        for block in batch["block"]:
-            doc_ids, starts = unpack(block.as_py())
-            apart = (np.diff(doc_ids) != 0) | (np.diff(starts) > length)
-            first, last = np.append(True, apart), np.append(apart, True)
-            spans.append([doc_ids[first], starts[first], starts[last] + length])
-        yield pa.record_batch(list(np.hstack(spans)), ["doc_id", "start", "stop"])
+def _spans(length: int, block: bytes) -> np.ndarray:
+    """The bytes that a block's repeated strings cover, with neighbours joined."""
+    doc_ids, starts = unpack(block)
+    apart = (np.diff(doc_ids) != 0) | (np.diff(starts) > length)
+    first, last = np.append(True, apart), np.append(apart, True)
+    return np.stack([doc_ids[first], starts[first], starts[last] + length])
+
+
+def _to_spans(length: int, blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+    for spans in slabs(_spans(length, block) for _, block in blocks):
+        yield pa.record_batch(list(spans), ["doc_id", "start", "stop"])
 
 
 def later_occurrences(stretches: DataFrame, length: int, work: Workspace) -> DataFrame:
@@ -156,5 +158,4 @@ def later_occurrences(stretches: DataFrame, length: int, work: Workspace) -> Dat
 
     earliest = KeySort(n_positions, follow_smallest, anywhere)
     pairs = per_bucket(state, partial(_pair_ranks, earliest, length - ranked_bytes, True))
-    spans = earliest.results(pairs)
-    return spans.mapInArrow(partial(_to_spans, length), "doc_id long, start long, stop long")
+    return earliest.results(pairs, partial(_to_spans, length), "doc_id long, start long, stop long")

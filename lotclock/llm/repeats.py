@@ -16,7 +16,6 @@ from lotclock.llm.batches import per_text
 from lotclock.llm.documents import keyed_texts, read_documents, without_ids
 from lotclock.llm.exact_dedup import copy_groups
 from lotclock.llm.prefix_doubling import SEED_BYTES, later_occurrences
-from lotclock.operators.bounded import broadcast_if_small
 from lotclock.storage.scratch import Workspace, stored
 
 MAX_MIN_BYTES = 2**16
@@ -75,7 +74,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     texts = keyed_texts(docs)
     cut = per_text(_cut_out, _CUT, "text", F.coalesce("covered", F.array()))
     return (
-        texts.join(broadcast_if_small(_covered_spans(texts, min_bytes)), "doc_id", "left")
+        texts.join(_covered_spans(texts, min_bytes), "doc_id", "left")
         .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut.alias("cut"))
         .select("doc_id", "n_bytes", "cut.*")
     )

@@ -72,7 +72,8 @@ def test_removed_bytes_equal_brute_force_over_many_chunks(spark):
 def test_a_two_letter_alphabet_full_of_partial_matches(spark, length):
     rng = random.Random(length)
     rows = [(n, "".join(rng.choices("ab", [9, 1], k=rng.randrange(120)))) for n in range(60)]
-    assert found(spark, rows, length) == brute_force(rows, length)
+    with mock.patch.object(prefix_doubling, "CHUNK_BYTES", 500):
+        assert found(spark, rows, length) == brute_force(rows, length)
 
 
 def test_no_documents(spark):
