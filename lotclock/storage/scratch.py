@@ -11,7 +11,13 @@ from lotclock.errors import InputError
 from lotclock.storage import files
 
 SETTING = "spark.checkpoint.dir"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force only while a table is stored.
+_WHILE_STORING = {
+    # The table replaces the shuffles that led to it, so Spark may free them as the write ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap, several at once, in the JVM and in each worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,14 +57,15 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
-    """The table replaces the shuffles that led to it, so Spark may free them as the write ends."""
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _WHILE_STORING}
     try:
+        for key, value in _WHILE_STORING.items():
+            spark.conf.set(key, value)
         rows.write.mode("append").parquet(folder)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
