@@ -26,6 +26,7 @@ from lotclock.llm.batches import slices
 from lotclock.llm.documents import with_ids
 from lotclock.llm.key_sort import (
     BLOCKS,
+    SLAB_ENTRIES,
     Block,
     KeySort,
     anywhere,
@@ -119,7 +120,8 @@ def suspect_stretches(texts: DataFrame, n_bytes: int, length: int, work: Workspa
     hash. ``n_bytes`` is the size of the texts, or a bound on it.
     """
     n_anchors = 2 * n_bytes // (length - _anchor_bytes(length) + 2)
-    sort = KeySort(n_anchors, follow_first, anywhere)
+    # Most anchors are unique and all of those are held, so their buckets are small.
+    sort = KeySort(n_anchors, follow_first, anywhere, bucket_entries=SLAB_ENTRIES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (entries for batch in batches for entries in _anchor_runs(batch, length))

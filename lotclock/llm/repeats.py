@@ -6,55 +6,60 @@ a later copy of a whole document goes entirely, and ``anchors`` sets aside what
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotclock.errors import InputError
 from lotclock.llm.anchors import suspect_stretches
-from lotclock.llm.arrays import offsets_of, ranges, raw_bytes, run_starts, to_binaries, to_lists
-from lotclock.llm.batches import per_text
+from lotclock.llm.arrays import to_lists
 from lotclock.llm.documents import keyed_texts, read_documents, without_ids
 from lotclock.llm.exact_dedup import copy_groups
 from lotclock.llm.prefix_doubling import SEED_BYTES, later_occurrences
 from lotclock.storage.scratch import Workspace, stored
 
 MAX_MIN_BYTES = 2**16
-_CUT = "struct<spans: array<struct<start: long, stop: long>>, kept: binary>"
+_SPANS = "array<struct<start: long, stop: long>>"
 _WHOLE_TEXT = 2**31
 
 
-def _cut_out(texts: pa.Array, covered: pa.ListArray) -> pa.StructArray:
-    """Merge each text's sorted spans into maximal runs, and take those bytes out."""
-    data, offsets = raw_bytes(texts)
+def _merge_spans(covered: pa.Array) -> pa.Array:
+    """Merge each document's sorted spans into maximal runs."""
     owner, spans = covered.value_parent_indices().to_numpy(), covered.flatten()
-    starts = offsets[owner] + spans.field("start").to_numpy()
-    stops = np.minimum(offsets[owner] + spans.field("stop").to_numpy(), offsets[owner + 1])
+    starts, stops = (owner << 32 | spans.field(end).to_numpy() for end in ("start", "stop"))
     reach = np.maximum.accumulate(stops)
-    begins = run_starts(owner)
-    begins[1:] |= starts[1:] > reach[:-1]
-    owner, starts, stops = owner[begins], starts[begins], reach[np.roll(begins, -1)]
+    begins = np.append(True, starts[1:] > reach[:-1])
+    runs = [starts[begins] % 2**32, reach[np.roll(begins, -1)] % 2**32]
+    offsets = owner[begins].searchsorted(np.arange(len(covered) + 1))
+    return to_lists(pa.StructArray.from_arrays(runs, ["start", "stop"]), offsets)
 
-    run_offsets = owner.searchsorted(np.arange(len(texts) + 1))
-    runs = [starts - offsets[owner], stops - offsets[owner]]
-    merged = to_lists(pa.StructArray.from_arrays(runs, ["start", "stop"]), run_offsets)
-    remaining = np.delete(data, ranges(starts, stops - starts))
-    kept = to_binaries(remaining, offsets - offsets_of(stops - starts)[run_offsets])
-    return pa.StructArray.from_arrays([merged, kept], ["spans", "kept"])
+
+def _without_spans(data: Column, spans: Column) -> Column:
+    """The bytes between ordered spans. Casts and ``concat_ws`` keep even halves of characters."""
+
+    def join_gaps(whole: Column) -> Column:
+        starts = F.array_prepend(spans["stop"].cast("array<int>"), 0)
+        stops = F.array_append(spans["start"].cast("array<int>"), F.length(whole))
+        gaps = F.zip_with(starts, stops, lambda a, b: F.substring(whole, a + 1, b - a))
+        return F.concat_ws("", gaps.cast("array<string>")).cast("binary")
+
+    # As a lambda's variable the bytes are copied out of the row once, not once for each gap.
+    return F.transform(F.array(data), join_gaps)[0]
 
 
 def _covered_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """A stored table of ``doc_id`` and ``covered``, its repeated spans by start."""
+    """A stored table of ``doc_id`` and ``covered``, its maximal repeated spans."""
     texts = texts.where(F.octet_length("text") >= min_bytes)
     copies = copy_groups(texts, ignore_case=False).where("doc_id != first_id")
     originals = without_ids(texts, copies)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
     with Workspace() as work:
         stretches = suspect_stretches(originals, n_bytes, min_bytes, work)
         return stored(
             later_occurrences(stretches, min_bytes, work)
             .union(copies.select("doc_id", F.lit(0), F.lit(_WHOLE_TEXT)))
             .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("covered"))
+            .agg(F.arrow_udf(_merge_spans, _SPANS)(in_order).alias("covered"))
         )
 
 
@@ -72,11 +77,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     if not SEED_BYTES < min_bytes <= MAX_MIN_BYTES:
         raise InputError(f"min_bytes must be from {SEED_BYTES + 1} to {MAX_MIN_BYTES}")
     texts = keyed_texts(docs)
-    cut = per_text(_cut_out, _CUT, "text", F.coalesce("covered", F.array()))
+    data, n_bytes = F.col("text").cast("binary"), F.octet_length("text").cast("long")
+
+    def within_text(span: Column) -> Column:
+        return span.withField("stop", F.least(span["stop"], n_bytes))
+
     return (
         texts.join(_covered_spans(texts, min_bytes), "doc_id", "left")
-        .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut.alias("cut"))
-        .select("doc_id", "n_bytes", "cut.*")
+        .withColumn("spans", F.transform(F.coalesce("covered", F.array()), within_text))
+        .withColumn("kept", _without_spans(data, F.col("spans")))
+        .select("doc_id", n_bytes.alias("n_bytes"), "spans", "kept")
     )
 
 
