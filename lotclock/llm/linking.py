@@ -3,19 +3,22 @@
 In each round a few pivots of every bucket are compared with those members that aren't yet in their
 component, and then leave the bucket. A bucket is finished once its members share a component, so
 one round usually settles a group of copies of any size. The pivots multiply from round to round,
-and no possible link is skipped: the result is that of verifying every candidate pair.
+so no candidate pair that could join two components is skipped.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotclock.llm.components import connected_components
 from lotclock.llm.documents import with_ids
+from lotclock.llm.groups import in_shared_groups
 from lotclock.operators.bounded import broadcast_if_small, local_table
 from lotclock.operators.ranking import number_rows
 from lotclock.storage.scratch import Workspace
 
 FIRST_PIVOTS = 4
+# The largest bucket that the first round is sure to finish. A larger one is crowded.
+MAX_UNCROWDED = FIRST_PIVOTS + 1
 PIVOT_GROWTH = 8
 # A pivot meets the members of its bucket in parts of this size, which go to different tasks.
 MEMBERS_PER_PART = 64
@@ -27,25 +30,29 @@ def _enough(overlap: Column, size: Column, other_size: Column, percent: int) ->
     return (100 + percent) * overlap.cast("long") >= percent * (size.cast("long") + other_size)
 
 
-def _with_bounds(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add each member's ``size``, and ``n_common``: the most it can share with another member.
+def _regroup_by_prefix(sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets for crowded documents, one for each of their rarest shingles.
 
-    Documents that only quote the same passage crowd into buckets without being similar. Counting
-    the shingles that no other crowded document has rules most of them out without a comparison.
+    With the shingles ordered from rare to frequent, the first that two documents share leaves at
+    most ``n_common`` to overlap, so similar ones must share an early one (Xiao et al. 2008). That
+    loses no link, and separates the documents that only quote the same passage.
     """
-    is_crowded = F.col("group_size") > FIRST_PIVOTS + 1
-    private = (
-        with_ids(sets, buckets.where(is_crowded))
-        .select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"))
-        .where("n_docs = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_private"))
+    shingles = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles"))
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("group_size"), "bucket")
+    return (
+        in_shared_groups(shingles.withColumnRenamed("col", "bucket"), "bucket")
+        .withColumn("n_common", F.row_number().over(frequent_first))
+        .where(_enough(F.col("n_common"), F.col("size"), F.col("n_common"), percent))
+        .select(*_MEMBER)
     )
-    sizes = sets.select("doc_id", F.size("shingles").alias("size")).join(private, "doc_id", "left")
-    n_common = F.col("size") - F.zeroifnull(F.when(is_crowded, F.col("n_private")))
-    return buckets.join(sizes, "doc_id").withColumn("n_common", n_common).select(*_MEMBER)
+
+
+def _members(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each member's ``size``, and ``n_common``: the most it can share through this bucket."""
+    sizes = sets.select("doc_id", *(F.size("shingles").alias(n) for n in ("size", "n_common")))
+    plain = buckets.where(F.isnotnull("bucket")).join(sizes, "doc_id").select(*_MEMBER)
+    crowded = with_ids(sets, buckets.where(F.isnull("bucket")))
+    return plain.union(_regroup_by_prefix(crowded, percent))
 
 
 def _open_buckets(members: DataFrame, percent: int) -> DataFrame:
@@ -110,10 +117,10 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def link_buckets(buckets: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """``doc_id`` and ``component_id`` of each document that is linked with a smaller one.
 
-    ``buckets`` has ``bucket``, ``group_size`` and ``doc_id``; ``sets`` has those documents'
-    ``doc_id`` and ``shingles``. Both are stored tables.
+    ``buckets`` has ``doc_id`` and ``bucket``, which is null where that bucket is crowded; ``sets``
+    has those documents' ``doc_id`` and ``shingles``. Both are stored tables.
     """
-    members = work.store(_with_bounds(buckets, sets).where(f"100 * n_common >= {percent}L * size"))
+    members = work.store(_members(buckets, sets, percent))
     components = local_table(buckets.sparkSession, [], "doc_id long, component_id long")
     n_pivots = FIRST_PIVOTS
     while True:

@@ -25,7 +25,7 @@ from lotclock.llm.documents import (
     without_ids,
 )
 from lotclock.llm.groups import in_shared_groups
-from lotclock.llm.linking import link_buckets
+from lotclock.llm.linking import MAX_UNCROWDED, link_buckets
 from lotclock.llm.words import distinct_per_row, shingles
 from lotclock.storage.scratch import Workspace, stored
 
@@ -84,14 +84,15 @@ def _buckets(sketches: DataFrame, work: Workspace) -> DataFrame:
     """``bucket`` and ``doc_id`` for every group of documents that meet in a table.
 
     A half key that no other document has can't be part of a shared key, so most documents never
-    form their table keys at all. Documents that meet in many tables make one bucket.
+    form their table keys at all. Documents that meet in many tables make one bucket, and
+    all crowded buckets are null.
     """
     halves = in_shared_groups(sketches.select("doc_id", F.explode("half_keys").alias("key")), "key")
     shared = halves.groupBy("doc_id").agg(F.sort_array(F.collect_list("key")).alias("halves"))
     shared = work.store(shared.where(F.size("halves") > 1))
     keys = shared.select("doc_id", F.explode(_table_keys(F.col("halves"))).alias("key"))
-    members = in_shared_groups(keys, "key").withColumnRenamed("members_hash", "bucket")
-    return work.store(members.select("bucket", "group_size", "doc_id").distinct())
+    bucket = F.when(F.col("group_size") <= MAX_UNCROWDED, F.col("members_hash")).alias("bucket")
+    return work.store(in_shared_groups(keys, "key").select(bucket, "doc_id").distinct())
 
 
 def _mark(texts: DataFrame, method: TensoredMinHash) -> DataFrame:

@@ -75,7 +75,7 @@ def test_no_documents(spark):
 
 def test_links_far_from_a_buckets_first_pivots_are_found(spark):
     sets = [(n, [*range(100 * (n % 12), 100 * (n % 12) + 30), -1 - n]) for n in range(24)]
-    buckets = spark.range(24).selectExpr("0L AS bucket", "24L AS group_size", "id AS doc_id")
+    buckets = spark.range(24).selectExpr("0L AS bucket", "id AS doc_id")
     shingles = local_table(spark, sets, "doc_id long, shingles array<long>")
     with Workspace() as work:
         found = link_buckets(buckets, shingles, 85, work).collect()
