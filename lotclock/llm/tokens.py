@@ -1,7 +1,7 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 from collections.abc import Sequence
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,18 @@ from lotclock.llm.arrays import offsets_of, ranges, raw_bytes, to_binaries
 from lotclock.llm.words import Words
 
 TOKEN = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+# A worker remembers the ids of the first words it meets, up to about so many bytes.
+CACHE_BYTES = 2**25
+_MAX_CHUNKS = 128
 _WORDS_PER_CALL = 256
+_NO_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 _PROBE = "It's  a Probe,\tof ÉTÉ and 12.5%...\n\nWhat's next?! e.g. x,y  "
 _CLOSING_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
-def _join(encodings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, encodings), np.int64, len(encodings)) // TOKEN.itemsize
-    return np.frombuffer(b"".join(encodings), TOKEN), offsets_of(counts)
+def _as_ids(encodings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = raw_bytes(encodings)
+    return data.view(TOKEN), offsets // TOKEN.itemsize
 
 
 def _bare_words(texts: pa.Array) -> Words:
@@ -43,7 +46,7 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _NO_WORDS
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
@@ -55,7 +58,8 @@ class BatchTokenizer:
         """All texts' ids, and the offsets at which each text's begin."""
         if self._words_suffice and not self._spells_added_token(texts):
             return self._encode_by_word(texts)
-        return _join([self._encode(text) for text in texts.cast(pa.large_binary()).to_pylist()])
+        whole_texts = texts.cast(pa.large_binary()).to_pylist()
+        return _as_ids(pa.array(list(map(self._encode, whole_texts)), pa.large_binary()))
 
     def _spells_added_token(self, texts: pa.Array) -> bool:
         """Added tokens are matched before a text is normalised, so there its case does matter."""
@@ -70,26 +74,32 @@ class BatchTokenizer:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = _bare_words(texts)
-        spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        encodings = np.fromiter(map(self._known.get, spellings), object, len(spellings))
-        unseen = np.flatnonzero(np.equal(encodings, None))
-        alphabetic = np.array([w.decode(errors="replace").isalpha() for w in spellings[unseen]])
-        for together in (True, False):
-            for places in map(list, batched(unseen[alphabetic == together], _WORDS_PER_CALL)):
-                encodings[places] = self._learn(spellings[places], together)
-
-        ids, starts = _join(encodings)
-        counts = np.diff(starts)[words.codes]
-        return ids[ranges(starts[words.codes], counts)], offsets_of(counts)[words.offsets]
-
-    def _learn(self, words: Sequence[bytes], together: bool) -> list[bytes]:
-        """Encode new words. Those of letters alone can share a call if their ends are marked."""
-        joined = self._encode(b" ".join(words)) if together else b""
+        spellings = words.vocabulary.cast(pa.binary())
+        found = self._known.filter(pc.is_in(self._known["word"], spellings))
+        learnt = self._learn(spellings.filter(pc.invert(pc.is_in(spellings, found["word"]))))
+        if len(learnt) and self._known.nbytes < CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, learnt])
+            if self._known["word"].num_chunks > _MAX_CHUNKS:
+                self._known = self._known.combine_chunks()
+
+        found = pa.concat_tables([found, learnt])
+        codes = pc.index_in(spellings, found["word"]).to_numpy()[words.codes]
+        ids, starts = _as_ids(found["ids"].combine_chunks())
+        counts = np.diff(starts)[codes]
+        return ids[ranges(starts[codes], counts)], offsets_of(counts)[words.offsets]
+
+    def _learn(self, unseen: pa.Array) -> pa.Table:
+        letters, others = [], []
+        for word in unseen.to_numpy(zero_copy_only=False):
+            (letters if word.decode(errors="replace").isalpha() else others).append(word)
+        together = chain.from_iterable(map(self._encode_all, batched(letters, _WORDS_PER_CALL)))
+        encodings = [*together, *map(self._encode, others)]
+        return pa.table([letters + others, encodings], schema=_NO_WORDS.schema)
+
+    def _encode_all(self, words: Sequence[bytes]) -> list[bytes]:
+        """Words of letters alone can share a call, if the tokenizer marks where each ends."""
+        joined = self._encode(b" ".join(words))
         ends = TOKEN.itemsize * (np.flatnonzero(self._ends_word[np.frombuffer(joined, TOKEN)]) + 1)
-        if len(ends) == len(words):
-            encodings = [joined[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
-        else:
-            encodings = list(map(self._encode, words))
-        if len(self._known) < CACHED_WORDS:
-            self._known.update((word, ids) for word, ids in zip(words, encodings) if len(word) < 64)
-        return encodings
+        if len(ends) != len(words):
+            return list(map(self._encode, words))
+        return [joined[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
