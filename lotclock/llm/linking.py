@@ -86,7 +86,11 @@ def _line_up(members: DataFrame, open_buckets: DataFrame, percent: int) -> DataF
 
 
 def _pivot_pairs(lined_up: DataFrame, n_pivots: int, percent: int) -> DataFrame:
-    """Each pivot with the later members of its bucket that it could newly link with."""
+    """Each ``pivot`` with every later ``member`` of its buckets that it could newly link with.
+
+    The ``salt`` deals the parts of a large bucket over the partitions. A small bucket has only one.
+    """
+    n_salts = int(lined_up.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = F.sequence(
         F.expr(f"place div {MEMBERS_PER_PART}"), F.expr(f"(group_size - 1) div {MEMBERS_PER_PART}")
     )
@@ -98,17 +102,22 @@ def _pivot_pairs(lined_up: DataFrame, n_pivots: int, percent: int) -> DataFrame:
         pivots.join(others, ["bucket", "part"])
         .where("a.place < b.place AND a.component_id != b.component_id")
         .where(_enough(most_common, F.col("a.size"), F.col("b.size"), percent))
-        .select(F.col("a.doc_id").alias("pivot"), F.col("b.doc_id").alias("member"))
-        .distinct()
+        .groupBy(F.col("a.doc_id").alias("pivot"), F.col("b.doc_id").alias("member"))
+        .agg((F.max("part") % n_salts).alias("salt"))
     )
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """The stored pairs whose full sets are similar enough.
+
+    A pivot's set travels once per salt. Joined by id alone, one task would copy it for every member
+    of its group, and adaptive execution wouldn't notice, as the pairs themselves are so small.
+    """
     overlap = F.size(F.array_intersect("pivot_set", "member_set"))
+    salts = pairs.select("pivot", "salt").distinct()
     return (
-        pairs.join(sets.toDF("pivot", "pivot_set"), "pivot")
-        .join(sets.toDF("member", "member_set"), "member")
+        pairs.join(sets.toDF("member", "member_set"), "member")
+        .join(salts.join(sets.toDF("pivot", "pivot_set"), "pivot"), ["pivot", "salt"])
         .where(_enough(overlap, F.size("pivot_set"), F.size("member_set"), percent))
         .select("pivot", "member")
     )
@@ -130,8 +139,9 @@ def link_buckets(buckets: DataFrame, sets: DataFrame, percent: int, work: Worksp
         if open_buckets.isEmpty():
             return components
         lined_up = work.store(_line_up(placed, open_buckets, percent))
-        links = _verify(_pivot_pairs(lined_up, n_pivots, percent), sets, percent)
-        components = connected_components(components.union(links), work)
+        pairs = work.store(_pivot_pairs(lined_up, n_pivots, percent))
+        components = connected_components(components.union(_verify(pairs, sets, percent)), work)
+        work.discard(open_buckets, pairs)
         members = lined_up.where((F.col("place") >= n_pivots) | F.col("in_main"))
         members = members.select(*_MEMBER)
         n_pivots *= PIVOT_GROWTH
