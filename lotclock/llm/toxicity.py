@@ -40,21 +40,34 @@ IDENTITY_TERMS = (
 Identities = Sequence[Sequence[str]]
 
 
+def _word_features(words: pa.Array) -> np.ndarray:
+    """Two hashes for each word: its own and its stem's, or its own twice if it is short."""
+    whole = hash_strings(words)
+    stems = pc.utf8_slice_codeunits(words, 0, STEM_CHARS).dictionary_encode()
+    stems = hash_strings(stems.dictionary)[stems.indices.to_numpy()]
+    both = np.stack([whole, np.where(stems == whole, whole, scramble(stems))], axis=1)
+    return both.view(np.int64)
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and offsets of each text's different words and of the stems of the longer ones."""
     words = Words.plain(texts)
     codes, offsets = distinct_per_row(words.codes, words.offsets)
-    whole = hash_strings(words.vocabulary)
-    stems = hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_CHARS))
-    both = np.stack([whole, np.where(stems == whole, whole, scramble(stems))], axis=1)
-    return distinct_per_row(both.view(np.int64)[codes].ravel(), 2 * offsets)
+    return distinct_per_row(_word_features(words.vocabulary)[codes].ravel(), 2 * offsets)
 
 
 def _known_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``vocabulary`` of each text's features, and the offsets."""
-    features, offsets = _features(texts)
-    places = pc.index_in(features, value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return places[places >= 0], offsets_of(places >= 0)[offsets]
+    """The places in ``vocabulary`` of each text's features, and the offsets.
+
+    Few words have any, so the others are left out before a text's features are made distinct.
+    """
+    words = Words.plain(texts)
+    places = pc.index_in(_word_features(words.vocabulary).ravel(), value_set=pa.array(vocabulary))
+    places = places.fill_null(-1).to_numpy().reshape(-1, 2)
+    hits = np.flatnonzero((places >= 0).any(axis=1)[words.codes])
+    found = places[words.codes[hits]].ravel()
+    offsets = offsets_of(found >= 0)[2 * hits.searchsorted(words.offsets)]
+    return distinct_per_row(found[found >= 0], offsets)
 
 
 @dataclass(frozen=True)

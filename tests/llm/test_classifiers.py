@@ -126,6 +126,18 @@ def test_toxicity_of_held_out_documents(spark, medium_dir):
     assert flagged[0] < 0.02 and flagged[1] > 0.5
 
 
+@pytest.mark.parametrize("n_known", [0, 1, 300])
+def test_a_toxicity_score_counts_each_known_word_and_stem_once(n_known):
+    texts = ["", "abcdefg abcdeh ABCDEFG! abcde", *(prose(n, n, "abé") for n in range(40)), ""]
+    features = [set(toxicity._features(pa.array([text]))[0]) for text in texts]
+    rng = np.random.default_rng(0)
+    known, weights = rng.permutation(sorted(set().union(*features)))[:n_known], rng.random(n_known)
+    logits = [sum(weights[np.isin(known, list(present))]) - 3.0 for present in features]
+
+    scores = toxicity.ToxicityModel(known, weights, -3.0).probabilities(pa.array(texts))
+    assert scores.to_numpy() == pytest.approx(sigmoid(np.array(logits)))
+
+
 def test_swapping_identities_spares_neutral_mentions_of_a_group(spark):
     # Made up for the test: labels so biased that one group appears only in toxic sentences.
     rng, others = random.Random(0), ["catholic", "hindu", "atheist", "sikh", "buddhist"]
