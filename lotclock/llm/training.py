@@ -18,13 +18,15 @@ def held_out() -> Column:
 
 def _choose(labels: DataFrame, size: int, seed: int, even_out: bool) -> DataFrame:
     """A seeded sample of labels; with ``even_out``, about equally many of each that has enough."""
-    stratified = labels.withColumn("stratum", F.col("label") if even_out else F.lit(0))
+    if even_out:
+        counted = lookup(labels, labels.groupBy("label").count(), ["label"])
+    else:
+        counted = labels.withColumn("count", F.lit(labels.count()))
     lot = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), 11) / 2**53
     expected_place = lot * F.col("count")
+    # Only rows with a real chance of being chosen go to the one task that picks them.
     return (
-        lookup(stratified, stratified.groupBy("stratum").count(), ["stratum"])
-        # Only rows with a real chance of being chosen go to the one task that picks them.
-        .where(expected_place < 2 * size + 100)
+        counted.where(expected_place < 2 * size + 100)
         .orderBy(expected_place, "doc_id")
         .limit(size)
         .select("doc_id", "label")
