@@ -117,7 +117,9 @@ def _pair_ranks(
 def _spans(length: int, block: bytes) -> np.ndarray:
     """The bytes that a block's repeated strings cover, with neighbours joined."""
     doc_ids, starts = unpack(block)
-    apart = (np.diff(doc_ids) != 0) | (np.diff(starts) > length)
+    # A block may hold the results of several slabs, each sorted on its own.
+    steps = np.diff(starts)
+    apart = (np.diff(doc_ids) != 0) | (steps < 0) | (steps > length)
     first, last = np.append(True, apart), np.append(apart, True)
     return np.stack([doc_ids[first], starts[first], starts[last] + length])
 

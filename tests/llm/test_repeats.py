@@ -68,6 +68,21 @@ def test_removed_bytes_equal_brute_force_over_many_chunks(spark):
         assert found(spark, rows, 100) == brute_force(rows, 100)
 
 
+def test_a_shifted_copy_that_fills_several_slabs_goes_whole(spark):
+    # Random letters, made up for the test.
+    letters = "".join(random.Random(0).choices("abcdefghijklmnop ", k=1_030_000))
+    rows = [(1, letters[30_000:]), (2, letters)]
+    assert len(rows[0][1]) > key_sort.SLAB_ENTRIES
+    result = found(spark, rows, 100)
+    assert result[2][1] == [(30_000, 1_030_000)]
+    assert result == brute_force(rows, 100)
+
+
+def test_a_step_back_within_a_document_begins_a_new_span():
+    block = pack(np.array([[7, 7, 7, 7], [500, 501, 20, 21]]))
+    assert sorted(prefix_doubling._spans(100, block).T.tolist()) == [[7, 20, 121], [7, 500, 601]]
+
+
 @pytest.mark.parametrize("length", [9, 32])
 def test_a_two_letter_alphabet_full_of_partial_matches(spark, length):
     rng = random.Random(length)
