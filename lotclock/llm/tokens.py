@@ -1,5 +1,6 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import string
 from collections.abc import Sequence
 from itertools import batched, chain, pairwise
 
@@ -19,6 +20,7 @@ _WORDS_PER_CALL = 256
 _NO_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 _PROBE = "It's  a Probe,\tof ÉTÉ and 12.5%...\n\nWhat's next?! e.g. x,y  "
 _CLOSING_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+_ASCII_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def _as_ids(encodings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,12 +29,18 @@ def _as_ids(encodings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bare_words(texts: pa.Array) -> Words:
-    """The words with A-Z in lower case, and apart from a closing mark that follows a-z."""
-    data, offsets = raw_bytes(pc.ascii_lower(texts))
+    """The words, apart from a closing mark that follows A-Z or a-z. ASCII ones are in lower case.
+
+    The others keep their case, which can decide whether a letter composes with a combining mark.
+    """
+    data, offsets = raw_bytes(texts)
     marks = np.flatnonzero(_CLOSING_MARKS[data[1:]]) + 1
-    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    marks = marks[_ASCII_LETTERS[data[marks - 1]]]
     spaced = to_binaries(np.insert(data, marks, ord(" ")), offsets + marks.searchsorted(offsets))
-    return Words.split(spaced.view(pa.string()))
+    words = Words.split(spaced.view(pa.string()))
+    spelt = words.vocabulary
+    folded = pc.if_else(pc.string_is_ascii(spelt), pc.ascii_lower(spelt), spelt).dictionary_encode()
+    return Words(folded.dictionary, folded.indices.to_numpy()[words.codes], words.offsets)
 
 
 class BatchTokenizer:

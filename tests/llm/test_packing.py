@@ -26,6 +26,9 @@ from tests.support import as_if_large, assert_same_rows
 
 AWKWARD = ["a", "Z", "É", "é", "́", "ΑΣ", "İ", "'s", "'", ".", ",!", "7", "中", "😀", "ǅ"]
 AWKWARD += [" ", "\n", " ", " ", "\x1c", "\x00", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+# Made up for the tests: capitals with a mark that composes with the letter in only one of its cases.
+MARKED_CAPITALS = ["J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a", "I\u0307"]
+AWKWARD += MARKED_CAPITALS
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
@@ -60,6 +63,15 @@ def test_batches_get_exactly_the_tokenizers_ids(name):
     check()
 
 
+@pytest.mark.parametrize("capital", MARKED_CAPITALS)
+def test_a_capital_with_a_combining_mark_keeps_its_own_ids(capital):
+    plain = Tokenizer.from_file(tokenizer_path())
+    batched = BatchTokenizer(Path(tokenizer_path()).read_text("utf-8"))
+    for text in (capital.lower(), capital, f"The {capital}AB, the {capital.lower()}ab. END."):
+        ids, _ = batched.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_the_knapsack_reuses_lengths_and_may_leave_room():
     worth, choice = knapsack(np.array([0, 0, 0, 4.0, 0, 7.0, 0, 0, 0, 0]))
     assert worth.tolist() == [0, 0, 0, 4, 4, 7, 8, 8, 11, 12]
