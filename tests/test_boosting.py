@@ -88,6 +88,15 @@ def test_cross_validation_on_many_sales_keeps_its_results(sales):
     assert list(map(tuple, found)) == nearly(expected)
 
 
+def test_feature_sets_on_many_sales_keep_their_errors(sales):
+    learner = Boosting(n_trees=2, max_depth=3, step=0.1)
+    expected = experiments.compare_feature_sets(sales, learner).collect()
+    with as_if_many():
+        found = experiments.compare_feature_sets(sales, learner).collect()
+    assert len({row.rmse for row in expected}) == 3
+    assert list(map(tuple, found)) == nearly(expected)
+
+
 def test_sales_that_no_test_tells_apart_give_bare_roots(sales):
     with as_if_many():
         model = learners.train(sales.where("vehicle_id = '1'"), Boosting(2, 3, step=0.1))
