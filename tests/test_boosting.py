@@ -6,12 +6,16 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml import Predictor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
 from lotclock.errors import InputError
+from lotclock.fields import CATEGORIES, MEASURES
 from lotclock.models import boosting, experiments, learners
 from lotclock.models.ensemble import ROOT, Node
 from lotclock.models.learners import Boosting, training_set
+from lotclock.models.thresholds import candidate_thresholds
 from tests.support import lose_executors
 
 
@@ -107,3 +111,39 @@ def test_sales_that_no_test_tells_apart_give_bare_roots(sales):
 def test_a_missing_label_is_refused(sales):
     with as_if_many(), pytest.raises(InputError, match="finite label"):
         learners.train(sales.replace(90.0, None, "days"), Boosting(1, 1, step=0.1), ["make_id"])
+
+
+@pytest.mark.parametrize("value", [None, float("nan"), float("inf")])
+def test_a_measure_that_is_no_finite_number_is_refused(spark, value):
+    rows = spark.createDataFrame([(5.0, 1.0), (9.0, value)], "days double, price double")
+    with as_if_many(), pytest.raises(Exception, match="needs a finite price"):
+        learners.train(rows, Boosting(1, 1, step=0.1), ["price"])
+
+
+def test_no_feature_set_has_mllib_pass_over_many_sales(spark):
+    # Sales made up for the test: the views alone decide the days.
+    rows = spark.range(300_000).selectExpr(
+        "string(id) AS vehicle_id",
+        *(f"string(id % 3) AS {name}" for name in CATEGORIES),
+        *(f"double(id % {n}) AS {name}" for name, n in zip(MEASURES, (997, 101, 7, 10))),
+        "if(id % 10 < 4, 60D, 20D) AS days",
+    )
+    with mock.patch.object(Predictor, "fit", side_effect=AssertionError("fitted on vectors")):
+        found = experiments.compare_feature_sets(rows, Boosting(1, 1, step=0.1)).collect()
+    errors = {row.feature_set: row.rmse / row.baseline_rmse for row in found}
+    assert errors == pytest.approx({"all": 0, "no_views": 1, "measures_only": 0}, rel=1e-3)
+
+
+@pytest.mark.parametrize("size, seed", [(33, 42), (25_000, -3), (25_000, 2**40)])
+def test_thresholds_are_those_that_mllib_chooses_from(spark, size, seed):
+    # Prices made up for the test, with zeros and negative ones among them.
+    prices = pd.Series(np.random.default_rng(3).normal(500, 900, size).round())
+    prices[::40] = 0
+    rows = spark.createDataFrame(pd.DataFrame({"price": prices, "label": prices.rank()}))
+    # A fully grown tree uses every threshold if its label rises with the measure.
+    vectors = VectorAssembler(inputCols=["price"], outputCol="features").transform(rows)
+    fitted = DecisionTreeRegressor(maxDepth=30, seed=seed).fit(vectors)
+    tree = learners._named_tree(fitted._java_obj.rootNode(), [("price", None)], 1.0)
+    expected = sorted(node.threshold for node in tree.values() if node.feature)
+    assert len(expected) >= 31
+    assert candidate_thresholds(rows, size, ["price"], seed) == {"price": expected}
